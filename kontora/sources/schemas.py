@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -9,8 +11,23 @@ MONEY_TOTAL = T.DecimalType(28, 2)
 OVERDRAFT = T.DecimalType(10, 3)
 
 
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "smallint": T.ShortType(),
+    "tinyint": T.ByteType(), "string": T.StringType(), "date": T.DateType(),
+    "boolean": T.BooleanType(), "timestamp": T.TimestampType(), "double": T.DoubleType(),
+}
+_FIELD = re.compile(r"\s*(\w+)\s+(decimal\((\d+),(\d+)\)|\w+)\s*(?:,|$)")
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """Schema from a column list such as ``"ID bigint, Amount decimal(18,2)"``."""
+    fields = []
+    for m in _FIELD.finditer(spec):
+        name, type_name, precision, scale = m.groups()
+        dt = (T.DecimalType(int(precision), int(scale)) if precision is not None
+              else _SIMPLE_TYPES[type_name])
+        fields.append(T.StructField(name, dt, True))
+    return T.StructType(fields)
 
 
 # Operational tables as the warehouse load reads them.
