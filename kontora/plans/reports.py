@@ -1065,3 +1065,48 @@ def enriched_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return (src.ledger.join(accounts, "AccountId").join(employees, "EmployeeId").join(locations, "LocationId")
             .select("ID", "AccountId", "CustomerId", "CurrencyId", "EmployeeId", "TransactionDate", "Amount",
                     "TransactionType"))
+
+
+UNUSUAL_TRANSACTIONS_SQL = LEDGER_CTE + """,
+v AS (SELECT * FROM l WHERE Amount IS NOT NULL AND Amount <> 0),
+n AS (SELECT AccountId, count(*) AS n FROM v GROUP BY 1),
+r AS (SELECT v.*, n.n, row_number() OVER (PARTITION BY v.AccountId ORDER BY v.Amount) AS rn
+      FROM v JOIN n USING (AccountId)),
+m AS (SELECT AccountId, max(Amount) FILTER (WHERE rn = (n + 1) // 2) AS med, max(n) AS n FROM r GROUP BY 1),
+d AS (SELECT v.*, abs(v.Amount - m.med) AS dev, m.med, m.n FROM v JOIN m USING (AccountId)),
+dr AS (SELECT *, row_number() OVER (PARTITION BY AccountId ORDER BY dev) AS drn FROM d),
+mad AS (SELECT AccountId, max(dev) FILTER (WHERE drn = (n + 1) // 2) AS mad FROM dr GROUP BY 1)
+SELECT d.ID, d.AccountId, d.TransactionDate, d.Amount, CAST(d.med AS DECIMAL(18,2)) AS median,
+  CAST(mad.mad AS DECIMAL(18,2)) AS mad
+FROM d JOIN mad USING (AccountId)
+WHERE d.n >= 20 AND mad.mad > 0 AND d.dev > 10 * mad.mad
+"""
+
+
+def unusual_transactions(spark: SparkSession, source_dir: str, min_rows: int = 20,
+                         factor: int = 10) -> DataFrame:
+    """Transactions far from their account's median by a median-absolute-deviation rule.
+
+    Median and MAD are exact lower medians (the ceil(n/2)-th smallest value),
+    found with the distributed order-statistic operator, so an account holding
+    a large share of the ledger is still split across many tasks.
+    """
+    from kontora.operators.ranks import kth_smallest
+
+    _, l = _ledger(spark, source_dir)
+    amount = _amount()
+    values = l.where(amount.isNotNull() & (amount != 0)).select("ID", "AccountId", "TransactionDate", "Amount")
+    counts = values.groupBy("AccountId").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    targets = counts.select("AccountId", F.lit("median").alias("_target"),
+                            F.expr("(_n + 1) div 2").alias("_k"))
+    eligible = values.join(counts.select("AccountId"), "AccountId", "left_semi")
+    medians = kth_smallest(eligible.select("AccountId", "Amount"), ["AccountId"], "Amount", targets).select(
+        "AccountId", F.col("Amount").alias("median"))
+    deviations = eligible.join(medians, "AccountId").withColumn(
+        "_dev", F.abs(F.col("Amount") - F.col("median")))
+    mads = kth_smallest(deviations.select("AccountId", "_dev"), ["AccountId"], "_dev", targets).select(
+        "AccountId", F.col("_dev").alias("mad"))
+    return (deviations.join(mads, "AccountId")
+            .where((F.col("mad") > 0) & (F.col("_dev") > F.lit(factor) * F.col("mad")))
+            .select("ID", "AccountId", "TransactionDate", "Amount", F.col("median").cast(MONEY),
+                    F.col("mad").cast(MONEY)))
