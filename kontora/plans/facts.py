@@ -113,7 +113,7 @@ def incremental_fact_rows(ledger: DataFrame, account: DataFrame, customer: DataF
                           currency: DataFrame, employee: DataFrame, location: DataFrame,
                           location_type: DataFrame, dims: dict[str, DataFrame],
                           loaded: DataFrame, start: _dt.date = CALENDAR_START,
-                          end: _dt.date = CALENDAR_END) -> DataFrame:
+                          end: _dt.date = CALENDAR_END, extra_keys: list[str] | None = None) -> DataFrame:
     """Per-day fact rows for (AccountKey, DateKey) pairs not yet in ``loaded``.
 
     A ledger row is used only when its account, the account's customer and
@@ -122,8 +122,11 @@ def incremental_fact_rows(ledger: DataFrame, account: DataFrame, customer: DataF
     grouped by keys, date, amount and type name (case and trailing blanks
     ignored). The balance is the running sum of the groups' amounts per
     natural account id, each group once, computed from per-day totals so the
-    window never holds more than one row per account and day.
+    window never holds more than one row per account and day. With
+    ``extra_keys`` the rows are also grouped by those columns and returned
+    without a balance.
     """
+    extra = list(extra_keys or [])
     acct = (account.select(F.col("ID").alias("AccountId"), "CustomerId", "CurrencyId")
             .join(customer.select(F.col("ID").alias("CustomerId")), "CustomerId")
             .join(F.broadcast(currency.select(F.col("ID").alias("CurrencyId"))), "CurrencyId")
@@ -143,15 +146,27 @@ def incremental_fact_rows(ledger: DataFrame, account: DataFrame, customer: DataF
            .select("LocationId", "TransactionType"))
     rows = (ledger.where(F.col("TransactionDate").between(F.lit(start), F.lit(end)))
             .select("AccountId", F.col("TransactionDate").alias("DateKey"), "Amount",
-                    "LocationId", "EmployeeId")
+                    "LocationId", "EmployeeId", *extra)
             .join(acct, "AccountId").join(emp, "EmployeeId").join(loc, "LocationId"))
     pairs = loaded.select("AccountKey", "DateKey")
     unloaded = rows.join(pairs, ["AccountKey", "DateKey"], "left_anti")
-    groups = (unloaded.groupBy(*KEY_COLUMNS, "DateKey", "AccountId", "Amount", "TransactionType")
+    groups = (unloaded.groupBy(*KEY_COLUMNS, "DateKey", "AccountId", "Amount", "TransactionType", *extra)
               .agg(*fact_measures(F.col("Amount"), F.col("TransactionType") == "ATM")))
-    days = groups.groupBy("AccountId", "DateKey").agg(F.sum("Amount").alias("_day"))
-    balances = running_sum(days, ["AccountId"], "DateKey", "_day", "CurrentBalance").drop("_day")
-    return groups.join(balances, ["AccountId", "DateKey"])
+    if extra:
+        return groups
+    return with_group_balance(groups)
+
+
+def with_group_balance(groups: DataFrame, run_keys: list[str] | None = None) -> DataFrame:
+    """Running sum of group amounts per natural account (and run), each group once.
+
+    Groups are first summed per account and day, so the window holds at most
+    one row per account and day however many groups a busy account has.
+    """
+    run = list(run_keys or [])
+    days = groups.groupBy("AccountId", *run, "DateKey").agg(F.sum("Amount").alias("_day"))
+    balances = running_sum(days, ["AccountId", *run], "DateKey", "_day", "CurrentBalance").drop("_day")
+    return groups.join(balances, ["AccountId", *run, "DateKey"])
 
 
 def number_incremental_rows(rows: DataFrame, after: int) -> DataFrame:
