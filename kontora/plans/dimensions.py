@@ -72,23 +72,34 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
-def checked(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Freeze the rows, then fail on NULL required columns or over-long strings."""
-    frozen = stage(conform(df, spec))
-    require_columns(frozen, spec.name, spec.required, spec.widths)
-    return frozen
+def checked(df: DataFrame, spec: TableSpec, freeze: bool = False) -> DataFrame:
+    """Fail on NULL required columns or over-long strings, then return the rows.
+
+    Keyed dimensions are already frozen by key assignment, so the check and
+    the later write read the same rows; ``freeze`` stages other inputs first.
+    """
+    rows = conform(df, spec)
+    if freeze:
+        rows = stage(rows)
+    require_columns(rows, spec.name, spec.required, spec.widths)
+    return rows
 
 
 def build_dimensions(src: Source, start_year: int = DEFAULT_START_YEAR,
-                     years: int = DEFAULT_YEARS) -> dict[str, DataFrame]:
-    """All five dimensions, checked, keyed by table name (not yet written)."""
-    return {
-        DIM_DATE.name: checked(date_dimension(src.spark, start_year, years), DIM_DATE),
-        DIM_CURRENCY.name: checked(currency_dimension(src.currency), DIM_CURRENCY),
-        DIM_EMPLOYEE.name: checked(employee_dimension(src.employee, src.city), DIM_EMPLOYEE),
-        DIM_CUSTOMER.name: checked(customer_dimension(src.customer, src.city), DIM_CUSTOMER),
-        DIM_ACCOUNT.name: checked(account_dimension(src.account), DIM_ACCOUNT),
+                     years: int = DEFAULT_YEARS, check: bool = True) -> dict[str, DataFrame]:
+    """All five dimensions keyed by table name (not yet written).
+
+    With ``check`` each is checked for its NOT NULL and width rules, as a load
+    must before writing; lookups of keys alone can skip it.
+    """
+    built = {
+        DIM_DATE.name: (date_dimension(src.spark, start_year, years), DIM_DATE),
+        DIM_CURRENCY.name: (currency_dimension(src.currency), DIM_CURRENCY),
+        DIM_EMPLOYEE.name: (employee_dimension(src.employee, src.city), DIM_EMPLOYEE),
+        DIM_CUSTOMER.name: (customer_dimension(src.customer, src.city), DIM_CUSTOMER),
+        DIM_ACCOUNT.name: (account_dimension(src.account), DIM_ACCOUNT),
     }
+    return {name: checked(df, spec) if check else conform(df, spec) for name, (df, spec) in built.items()}
 
 
 def _load_one(spark: SparkSession, source_dir: str, spec: TableSpec, build) -> DataFrame:
@@ -120,3 +131,32 @@ def load_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_account_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Initial account dimension: id, number and overdraft with surrogate keys."""
     return _load_one(spark, source_dir, DIM_ACCOUNT, lambda s: account_dimension(s.account))
+
+
+# ---- reference SQL (DuckDB dialect); keys follow the same order as the loads ----------------
+
+DIM_CURRENCY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ID, Code, Name) AS INTEGER) AS CurrencyKey, ID AS Currencyid,
+  Code, Name, ShortName, CountryName
+FROM bank_currency
+"""
+
+DIM_EMPLOYEE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY e.ID) AS INTEGER) AS EmployeeKey, e.ID AS EmployeeID, e.FirstName,
+  e.LastName, e.NationalIDNumber, e.JobTitle, e.DateOfBirth, e.MaritalStatus, e.Gender, e.HireDate,
+  c.CityName, c.Region, c.Population, c.EastWest
+FROM bank_employee e JOIN bank_city c ON c.ID = e.CityId
+"""
+
+DIM_CUSTOMER_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY cu.ID) AS INTEGER) AS CustomerKey, cu.ID AS CustomerId, cu.FirstName,
+  cu.LastName, cu.Gender, cu.NationalIDNumber, cu.DateOfBirth, CAST(NULL AS VARCHAR) AS RegionName,
+  cu.PhoneNumber, cu.isActive, c.CityName, c.Region, c.Population, c.EastWest
+FROM bank_customer cu JOIN bank_city c ON c.ID = cu.CityId
+"""
+
+DIM_ACCOUNT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ID, AccountNumber NULLS FIRST) AS INTEGER) AS AccountKey,
+  ID AS AccountID, AccountNumber, AllowedOverdraft
+FROM bank_account
+"""

@@ -102,7 +102,7 @@ def build_monthly_fact(src, dims: dict[str, DataFrame], start: _dt.date = CALEND
     """The monthly account fact, frozen and checked; raises ConstraintViolation on bad rows."""
     measures = monthly_measures(src.ledger, src.account, src.location_table, src.location_type,
                                 start, end)
-    fact = stage(monthly_snapshot_fact(measures, src.account, dims))
+    fact = monthly_snapshot_fact(measures, src.account, dims)
     check_fact(fact)
     return fact
 

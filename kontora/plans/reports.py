@@ -1110,3 +1110,30 @@ def unusual_transactions(spark: SparkSession, source_dir: str, min_rows: int = 2
             .where((F.col("mad") > 0) & (F.col("_dev") > F.lit(factor) * F.col("mad")))
             .select("ID", "AccountId", "TransactionDate", "Amount", F.col("median").cast(MONEY),
                     F.col("mad").cast(MONEY)))
+
+
+ATM_OUTFLOWS_MONTHLY_SQL = LEDGER_CTE + """
+SELECT l.AccountId, CAST(date_trunc('month', l.TransactionDate) AS DATE) AS month_start, count(*) AS atm_count,
+  CAST(sum(l.Amount) AS DECIMAL(18,2)) AS atm_amount
+FROM l JOIN bank_location loc ON loc.ID = l.LocationId JOIN location_type lt ON lt.ID = loc.LocationTypeId
+WHERE l.Amount < 0 AND upper(rtrim(lt.Name)) = 'ATM'
+GROUP BY 1, 2
+"""
+
+
+def atm_outflows_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account and month: number and sum of cash withdrawals at ATM locations.
+
+    Outflows are first counted per (location, account, month), so the
+    location filter meets one row per combination, not one per withdrawal.
+    """
+    from kontora.operators.ledger import atm_location_ids
+
+    src, l = _ledger(spark, source_dir)
+    per_location = (l.where(is_outflow(_amount()) & F.col("LocationId").isNotNull())
+                    .groupBy("LocationId", "AccountId", month_start(F.col("TransactionDate")).alias("month_start"))
+                    .agg(F.count(F.lit(1)).alias("_n"), F.sum(_amount()).alias("_s")))
+    atm = atm_location_ids(src.location_table, src.location_type)
+    return (per_location.join(atm, "LocationId", "left_semi")
+            .groupBy("AccountId", "month_start")
+            .agg(F.sum("_n").cast("bigint").alias("atm_count"), F.sum("_s").cast(MONEY).alias("atm_amount")))

@@ -7,7 +7,7 @@ overwrites a folder that its own plan reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontora.functions.dates import DEFAULT_START_YEAR, DEFAULT_YEARS, calendar_bounds
@@ -104,7 +104,7 @@ def fact_monthly_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, default_warehouse(spark, source_dir))
     store.create_tables([FACT_ACCOUNT_DETAILS])
     src = Source(spark, source_dir)
-    dims = build_dimensions(src)
+    dims = build_dimensions(src, check=False)
     fact = build_monthly_fact(src, dims)
     with store.transaction() as tx:
         tx.replace(FACT_ACCOUNT_DETAILS.name, fact, sort_within=["AccountKey", "DateKey"])
@@ -134,7 +134,7 @@ def fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     with store.transaction() as tx:
         tx.replace(FACT_ACCOUNT_DETAILS.name, empty_fact(spark))
     src = Source(spark, source_dir)
-    dims = build_dimensions(src)
+    dims = build_dimensions(src, check=False)
     load_incremental_fact(spark, src, store, dims)
     return store.read(FACT_ACCOUNT_DETAILS.name)
 
@@ -186,8 +186,90 @@ def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFram
     return report
 
 
+def reconciliation(fact: DataFrame) -> DataFrame:
+    """Per fact row: the balance implied by the previous row plus the month's flows.
+
+    The first row of an account has no expectation. A NULL balance reads as 0.
+    """
+    w = Window.partitionBy("AccountKey").orderBy("DateKey")
+    previous = F.lag("CurrentBalance").over(w)
+    first = F.row_number().over(w) == 1
+    expected = F.when(first, F.lit(None)).otherwise(
+        F.coalesce(previous, F.lit(0)) + F.col("InflowAmount") + F.col("OutflowAmount")).cast("decimal(20,2)")
+    return (fact.select("AccountKey", "DateKey", "CurrentBalance", "InflowAmount", "OutflowAmount")
+            .withColumn("expected_balance", expected)
+            .select("AccountKey", "DateKey", "expected_balance",
+                    (F.col("expected_balance").isNull()
+                     | (F.col("expected_balance") == F.coalesce(F.col("CurrentBalance"), F.lit(0)))).alias("ok")))
+
+
+def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the monthly fact's arithmetic row by row; fail after reporting if any row is off."""
+    src = Source(spark, source_dir)
+    fact = build_monthly_fact(src, build_dimensions(src, check=False))
+    report = stage(reconciliation(fact))
+    if report.where(~F.col("ok")).limit(1).count():
+        raise ConstraintViolation("monthly fact: a closing balance does not follow from the previous one")
+    return report
+
+
+# ---- reference SQL (DuckDB dialect) --------------------------------------------------------
+
+_FACT_CTES = """
+WITH atm AS (SELECT loc.ID FROM bank_location loc JOIN location_type lt ON lt.ID = loc.LocationTypeId
+             WHERE upper(rtrim(lt.Name)) = 'ATM'),
+l AS (SELECT ad.*, coalesce(ad.LocationId IN (SELECT ID FROM atm), false) AS is_atm FROM account_details ad
+      WHERE ad.AccountId IN (SELECT ID FROM bank_account)),
+m AS (SELECT AccountId, last_day(TransactionDate) AS DateKey,
+        count(*) FILTER (WHERE Amount > 0) AS ic, coalesce(sum(Amount) FILTER (WHERE Amount > 0), 0) AS ia,
+        count(*) FILTER (WHERE Amount < 0) AS oc, coalesce(sum(Amount) FILTER (WHERE Amount < 0), 0) AS oa,
+        count(*) FILTER (WHERE Amount < 0 AND is_atm) AS ac,
+        coalesce(sum(Amount) FILTER (WHERE Amount < 0 AND is_atm), 0) AS aa
+      FROM l WHERE TransactionDate BETWEEN DATE '2000-01-01' AND DATE '2029-12-31' GROUP BY 1, 2),
+b AS (SELECT m.*, (SELECT sum(Amount) FROM l WHERE l.AccountId = m.AccountId AND l.TransactionDate <= m.DateKey)
+        AS bal FROM m),
+dcu AS (SELECT row_number() OVER (ORDER BY cu.ID) AS k, cu.ID FROM bank_customer cu
+        JOIN bank_city c ON c.ID = cu.CityId),
+dcr AS (SELECT row_number() OVER (ORDER BY ID, Code, Name) AS k, ID FROM bank_currency),
+dem AS (SELECT row_number() OVER (ORDER BY e.ID) AS k, e.ID FROM bank_employee e JOIN bank_city c ON c.ID = e.CityId),
+dac AS (SELECT row_number() OVER (ORDER BY ID, AccountNumber NULLS FIRST) AS k, ID FROM bank_account),
+f AS (SELECT CAST(row_number() OVER (ORDER BY dac.k, b.DateKey) AS BIGINT) AS AccountDetailsKey,
+        CAST(dcu.k AS INTEGER) AS CustomerKey, CAST(dcr.k AS INTEGER) AS CurrencyKey,
+        CAST(dem.k AS INTEGER) AS EmployeeKey, CAST(dac.k AS INTEGER) AS AccountKey, b.DateKey,
+        CAST(b.bal AS DECIMAL(18,2)) AS CurrentBalance, CAST(b.ic AS INTEGER) AS InflowTransactionsQuantity,
+        CAST(b.ia AS DECIMAL(18,2)) AS InflowAmount, CAST(b.oc AS INTEGER) AS OutflowTransactionsQuantity,
+        CAST(b.oa AS DECIMAL(18,2)) AS OutflowAmount, CAST(b.ac AS INTEGER) AS OutflowTransactionsQuantityATM,
+        CAST(b.aa AS DECIMAL(18,2)) AS OutflowAmountATM
+      FROM b JOIN bank_account a ON a.ID = b.AccountId
+      LEFT JOIN dcu ON dcu.ID = a.CustomerId LEFT JOIN dcr ON dcr.ID = a.CurrencyId
+      LEFT JOIN dem ON dem.ID = a.EmployeeId LEFT JOIN dac ON dac.ID = a.ID)
+"""
+
+FACT_MONTHLY_SNAPSHOT_SQL = _FACT_CTES + "SELECT * FROM f"
+
+FACT_IN_KEY_ORDER_SQL = _FACT_CTES + "SELECT * FROM f ORDER BY AccountDetailsKey"
+
+SNAPSHOT_RECONCILIATION_SQL = _FACT_CTES + """
+SELECT AccountKey, DateKey,
+  CAST(CASE WHEN row_number() OVER w = 1 THEN NULL
+            ELSE coalesce(lag(CurrentBalance) OVER w, 0) + InflowAmount + OutflowAmount END AS DECIMAL(20,2))
+    AS expected_balance,
+  true AS ok
+FROM f WINDOW w AS (PARTITION BY AccountKey ORDER BY DateKey)
+"""
+
+WAREHOUSE_INITIAL_BUILD_SQL = _FACT_CTES + """
+SELECT 'dimension.Date' AS table_name, CAST(10958 AS BIGINT) AS row_count
+UNION ALL SELECT 'dimension.Currency', count(*) FROM bank_currency
+UNION ALL SELECT 'dimension.Employee', count(*) FROM bank_employee e JOIN bank_city c ON c.ID = e.CityId
+UNION ALL SELECT 'dimension.Customer', count(*) FROM bank_customer cu JOIN bank_city c ON c.ID = cu.CityId
+UNION ALL SELECT 'dimension.Account', count(*) FROM bank_account
+UNION ALL SELECT 'fact.AccountDetails', count(*) FROM f
+"""
+
+
 __all__ = [
-    "ConstraintViolation", "constraint_report", "fact_in_key_order", "fact_incremental",
+    "ConstraintViolation", "constraint_report", "reconciliation", "snapshot_reconciliation", "fact_in_key_order", "fact_incremental",
     "fact_monthly_snapshot", "incremental_refresh", "initial_build", "load_incremental_fact",
     "warehouse_constraint_check", "warehouse_incremental_refresh", "warehouse_initial_build",
 ]

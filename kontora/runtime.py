@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +22,13 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
-            return current
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-        )
+            return current.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor can reach")
+        # A single-machine session has no shared folder; its own scratch folder serves.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kontora-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -45,11 +50,14 @@ def default_warehouse(spark: SparkSession, source_location: str) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Freeze a DataFrame: write it once to the reliable checkpoint folder.
+    """Freeze a DataFrame: write it once to the shared checkpoint folder and read it back.
 
-    Later steps then see exactly the same rows, and recomputing a lost
-    partition reads the copy instead of re-running (possibly
-    nondeterministic) upstream stages.
+    Later steps then see exactly the same rows, and a lost partition is
+    re-read from the copy instead of re-running (possibly nondeterministic)
+    upstream stages. One write job, where ``checkpoint(eager=True)`` would
+    compute the rows twice.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "stage", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

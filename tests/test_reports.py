@@ -82,6 +82,8 @@ CASES = {
                             "AccountId year " + " ".join(f"m{m:02d}" for m in range(1, 13)) + " year_net"),
     "account_lifetime": (R.account_lifetime, R.ACCOUNT_LIFETIME_SQL,
                          "AccountID in_first_state in_latest_extract first_date last_date transactions"),
+    "atm_outflows_monthly": (R.atm_outflows_monthly, R.ATM_OUTFLOWS_MONTHLY_SQL,
+                             "AccountId month_start atm_count atm_amount"),
     "enriched_ledger": (R.enriched_ledger, R.ENRICHED_LEDGER_SQL,
                         "ID AccountId CustomerId CurrencyId EmployeeId TransactionDate Amount TransactionType"),
 }
