@@ -218,3 +218,84 @@ def assign_surrogate_keys(spark: SparkSession, source_dir: str,
     m = src.account.count()
     extract = src.extract.where(F.col("ExtractDate") == F.lit(extract_date))
     return new_member_keys(src.account, extract, m)
+
+
+# ---- reference SQL (DuckDB dialect); keys follow the same order as the jobs -------------------
+
+_STATES = """
+WITH s AS (SELECT DISTINCT ID, AccountNumber, AllowedOverdraft, CustomerId, CurrencyId, EmployeeId,
+             DATE '2024-12-31' AS d FROM bank_account
+           UNION
+           SELECT DISTINCT ID, AccountNumber, AllowedOverdraft, CustomerId, CurrencyId, EmployeeId,
+             ExtractDate AS d FROM account_extract)"""
+
+ACCOUNT_CHANGES_BETWEEN_STATES_SQL = """
+WITH n AS (SELECT DISTINCT ID, AccountNumber, AllowedOverdraft, EmployeeId FROM account_extract
+           WHERE ExtractDate = DATE '2025-01-06'),
+o AS (SELECT ID, AccountNumber, AllowedOverdraft, EmployeeId FROM bank_account)
+SELECT ID AS AccountID, 'new' AS change_kind, CAST(NULL AS VARCHAR) AS old_value, CAST(NULL AS VARCHAR) AS new_value
+FROM n WHERE ID NOT IN (SELECT ID FROM o)
+UNION ALL SELECT ID, 'missing', NULL, NULL FROM o WHERE ID NOT IN (SELECT ID FROM n)
+UNION ALL SELECT ID, 'number', o.AccountNumber, n.AccountNumber FROM o JOIN n USING (ID)
+  WHERE o.AccountNumber IS DISTINCT FROM n.AccountNumber
+UNION ALL SELECT ID, 'overdraft', CAST(o.AllowedOverdraft AS VARCHAR), CAST(n.AllowedOverdraft AS VARCHAR)
+  FROM o JOIN n USING (ID) WHERE o.AllowedOverdraft IS DISTINCT FROM n.AllowedOverdraft
+UNION ALL SELECT ID, 'manager', CAST(o.EmployeeId AS VARCHAR), CAST(n.EmployeeId AS VARCHAR)
+  FROM o JOIN n USING (ID) WHERE o.EmployeeId IS DISTINCT FROM n.EmployeeId
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+SELECT ID AS AccountID,
+  CAST((SELECT count(*) FROM bank_account) + row_number() OVER (ORDER BY ID) AS INTEGER) AS AccountKey
+FROM (SELECT DISTINCT ID FROM account_extract
+      WHERE ExtractDate = DATE '2025-01-06' AND ID NOT IN (SELECT ID FROM bank_account))
+"""
+
+ACCOUNT_MIRROR_UPSERT_SQL = _STATES + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY ID ORDER BY d DESC) AS rn FROM s)
+SELECT ID, AccountNumber, AllowedOverdraft, CustomerId, CurrencyId, EmployeeId,
+  d < (SELECT max(d) FROM s) AS closed, d AS last_seen
+FROM r WHERE rn = 1
+"""
+
+ACCOUNT_HISTORY_CTES = _STATES + """,
+w AS (SELECT *, lag(AllowedOverdraft) OVER p AS po, lag(upper(rtrim(AccountNumber))) OVER p AS pn,
+        row_number() OVER p AS rn FROM s WINDOW p AS (PARTITION BY ID ORDER BY d)),
+v AS (SELECT ID, AllowedOverdraft, d AS valid_from FROM w
+      WHERE rn = 1 OR po IS DISTINCT FROM AllowedOverdraft),
+num AS (SELECT ID, AccountNumber FROM (
+          SELECT ID, AccountNumber, row_number() OVER (PARTITION BY ID ORDER BY d DESC) AS r FROM w
+          WHERE rn = 1 OR pn IS DISTINCT FROM upper(rtrim(AccountNumber))) WHERE r = 1),
+h AS (SELECT CAST(row_number() OVER (ORDER BY v.ID, v.valid_from) AS INTEGER) AS AccountKey, v.ID AS AccountID,
+        num.AccountNumber, v.AllowedOverdraft, v.valid_from,
+        lead(v.valid_from) OVER (PARTITION BY v.ID ORDER BY v.valid_from) AS valid_to
+      FROM v JOIN num USING (ID))"""
+
+DIM_ACCOUNT_HISTORY_SQL = ACCOUNT_HISTORY_CTES + """
+SELECT AccountKey, AccountID, AccountNumber, AllowedOverdraft, valid_from, valid_to, valid_to IS NULL AS is_current
+FROM h
+"""
+
+DIM_ACCOUNT_INCREMENTAL_SQL = """
+WITH d AS (SELECT CAST(row_number() OVER (ORDER BY ID, AccountNumber NULLS FIRST) AS INTEGER) AS AccountKey,
+             ID AS AccountID, AccountNumber, AllowedOverdraft FROM bank_account),
+s AS (SELECT ID AS AccountID, AccountNumber AS sn, AllowedOverdraft AS so FROM account_extract
+      WHERE ExtractDate = DATE '2025-01-06'),
+s1 AS (SELECT DISTINCT * FROM s),
+upd AS (SELECT d.AccountKey, d.AccountID,
+          CASE WHEN s1.sn IS NOT NULL AND d.AccountNumber IS NOT NULL
+                    AND upper(rtrim(d.AccountNumber)) <> upper(rtrim(s1.sn)) THEN s1.sn
+               ELSE d.AccountNumber END AS AccountNumber, d.AllowedOverdraft
+        FROM d LEFT JOIN s1 USING (AccountID)),
+ins AS (SELECT 1 AS step, AccountID, CAST(NULL AS INTEGER) AS old, sn, so FROM s
+        WHERE AccountID NOT IN (SELECT AccountID FROM d)),
+ver AS (SELECT 2 AS step, s.AccountID, d.AccountKey AS old, s.sn, s.so FROM s JOIN d USING (AccountID)
+        WHERE s.so IS NOT NULL AND d.AllowedOverdraft IS NOT NULL AND s.so <> d.AllowedOverdraft),
+n AS (SELECT * FROM ins UNION ALL SELECT * FROM ver)
+SELECT * FROM upd
+UNION ALL
+SELECT CAST((SELECT max(AccountKey) FROM d)
+            + row_number() OVER (ORDER BY step, AccountID, old NULLS FIRST, sn NULLS FIRST, so NULLS FIRST)
+            AS INTEGER), AccountID, sn, so
+FROM n
+"""

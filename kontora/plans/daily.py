@@ -284,3 +284,84 @@ def incremental_fact_daily_replay(spark: SparkSession, source_dir: str) -> DataF
     with store.transaction() as tx:
         tx.replace(FACT_ACCOUNT_DETAILS.name, fact, sort_within=["AccountKey", "DateKey"])
     return store.read(FACT_ACCOUNT_DETAILS.name)
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+def daily_measures_sql(rows: str, p: str = "") -> str:
+    """CTE text ending in ``{p}dmc``: daily snapshot measures over the ledger rows ``rows`` selects."""
+    return f"""
+{p}atm AS (SELECT loc.ID FROM bank_location loc JOIN location_type lt ON lt.ID = loc.LocationTypeId
+        WHERE upper(rtrim(lt.Name)) = 'ATM'),
+{p}x AS (SELECT r.*, coalesce(r.LocationId IN (SELECT ID FROM {p}atm), false) AS is_atm FROM ({rows}) r
+      WHERE r.AccountId IN (SELECT ID FROM bank_account)),
+{p}dd AS (SELECT AccountId, TransactionDate AS DateKey, sum(Amount) AS net,
+         count(*) FILTER (WHERE Amount > 0) AS ic, coalesce(sum(Amount) FILTER (WHERE Amount > 0), 0) AS ia,
+         count(*) FILTER (WHERE Amount < 0) AS oc, coalesce(sum(Amount) FILTER (WHERE Amount < 0), 0) AS oa,
+         count(*) FILTER (WHERE Amount < 0 AND is_atm) AS ac,
+         coalesce(sum(Amount) FILTER (WHERE Amount < 0 AND is_atm), 0) AS aa
+       FROM {p}x GROUP BY 1, 2),
+{p}dm AS (SELECT AccountId AS AccountID, DateKey,
+         CAST(sum(net) OVER (PARTITION BY AccountId ORDER BY DateKey) AS DECIMAL(18,2)) AS CurrentBalance,
+         CAST(ic AS INTEGER) AS InflowTransactionsQuantity, CAST(ia AS DECIMAL(18,2)) AS InflowAmount,
+         CAST(oc AS INTEGER) AS OutflowTransactionsQuantity, CAST(oa AS DECIMAL(18,2)) AS OutflowAmount,
+         CAST(ac AS INTEGER) AS OutflowTransactionsQuantityATM, CAST(aa AS DECIMAL(18,2)) AS OutflowAmountATM
+       FROM {p}dd),
+{p}dmc AS (SELECT * FROM {p}dm WHERE DateKey BETWEEN DATE '2000-01-01' AND DATE '2029-12-31')"""
+
+
+def _daily_snapshot_sql() -> str:
+    from kontora.plans.changes import ACCOUNT_HISTORY_CTES
+
+    return ACCOUNT_HISTORY_CTES + ",\n" + daily_measures_sql("SELECT DISTINCT * FROM account_details") + """
+SELECT coalesce(
+         (SELECT min_by(h.AccountKey, h.valid_from) FROM h WHERE h.AccountID = dmc.AccountID
+            AND h.valid_from <= dmc.DateKey AND (h.valid_to IS NULL OR dmc.DateKey < h.valid_to)),
+         (SELECT min_by(h.AccountKey, h.valid_from) FROM h WHERE h.AccountID = dmc.AccountID)) AS AccountKey,
+  dmc.*
+FROM dmc
+"""
+
+
+DAILY_SNAPSHOT_SQL = _daily_snapshot_sql()
+
+STREAM_DAILY_SNAPSHOT_UPSERT_SQL = "WITH " + daily_measures_sql(
+    "SELECT DISTINCT * FROM account_details") + "\nSELECT * FROM dmc\n"
+
+MONTHLY_SNAPSHOT_BACKFILL_BY_MONTH_SQL = """
+WITH atm AS (SELECT loc.ID FROM bank_location loc JOIN location_type lt ON lt.ID = loc.LocationTypeId
+             WHERE upper(rtrim(lt.Name)) = 'ATM'),
+x AS (SELECT r.*, coalesce(r.LocationId IN (SELECT ID FROM atm), false) AS is_atm FROM account_details r
+      WHERE r.AccountId IN (SELECT ID FROM bank_account)),
+mm AS (SELECT AccountId, last_day(TransactionDate) AS DateKey, sum(Amount) AS net,
+         count(*) FILTER (WHERE Amount > 0) AS ic, coalesce(sum(Amount) FILTER (WHERE Amount > 0), 0) AS ia,
+         count(*) FILTER (WHERE Amount < 0) AS oc, coalesce(sum(Amount) FILTER (WHERE Amount < 0), 0) AS oa,
+         count(*) FILTER (WHERE Amount < 0 AND is_atm) AS ac,
+         coalesce(sum(Amount) FILTER (WHERE Amount < 0 AND is_atm), 0) AS aa
+       FROM x WHERE TransactionDate <= DATE '2029-12-31' GROUP BY 1, 2),
+b AS (SELECT *, sum(net) OVER (PARTITION BY AccountId ORDER BY DateKey) AS bal FROM mm)
+SELECT AccountId AS AccountID, DateKey, CAST(bal AS DECIMAL(18,2)) AS CurrentBalance,
+  CAST(ic AS INTEGER) AS InflowTransactionsQuantity, CAST(ia AS DECIMAL(18,2)) AS InflowAmount,
+  CAST(oc AS INTEGER) AS OutflowTransactionsQuantity, CAST(oa AS DECIMAL(18,2)) AS OutflowAmount,
+  CAST(ac AS INTEGER) AS OutflowTransactionsQuantityATM, CAST(aa AS DECIMAL(18,2)) AS OutflowAmountATM
+FROM b WHERE DateKey >= DATE '2000-01-01'
+"""
+
+_LATE_CUT = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
+
+DAILY_SNAPSHOT_LATE_RESTATEMENT_SQL = "WITH " + daily_measures_sql(
+    "SELECT DISTINCT * FROM account_details") + ",\n" + daily_measures_sql(
+    "SELECT DISTINCT * FROM account_details WHERE RecordedAt < " + _LATE_CUT, "first_") + """
+SELECT f.AccountID, f.DateKey, CASE WHEN p.AccountID IS NULL THEN 'added' ELSE 'changed' END AS change_kind,
+  f.CurrentBalance, f.InflowTransactionsQuantity, f.InflowAmount, f.OutflowTransactionsQuantity, f.OutflowAmount,
+  f.OutflowTransactionsQuantityATM, f.OutflowAmountATM
+FROM dmc f LEFT JOIN first_dmc p USING (AccountID, DateKey)
+WHERE p.AccountID IS NULL
+   OR f.CurrentBalance IS DISTINCT FROM p.CurrentBalance
+   OR f.InflowTransactionsQuantity IS DISTINCT FROM p.InflowTransactionsQuantity
+   OR f.InflowAmount IS DISTINCT FROM p.InflowAmount
+   OR f.OutflowTransactionsQuantity IS DISTINCT FROM p.OutflowTransactionsQuantity
+   OR f.OutflowAmount IS DISTINCT FROM p.OutflowAmount
+   OR f.OutflowTransactionsQuantityATM IS DISTINCT FROM p.OutflowTransactionsQuantityATM
+   OR f.OutflowAmountATM IS DISTINCT FROM p.OutflowAmountATM
+"""

@@ -268,6 +268,47 @@ UNION ALL SELECT 'fact.AccountDetails', count(*) FROM f
 """
 
 
+FACT_INCREMENTAL_SQL = """
+WITH dcu AS (SELECT row_number() OVER (ORDER BY cu.ID) AS k, cu.ID FROM bank_customer cu
+             JOIN bank_city c ON c.ID = cu.CityId),
+dcr AS (SELECT row_number() OVER (ORDER BY ID, Code, Name) AS k, ID FROM bank_currency),
+dem AS (SELECT row_number() OVER (ORDER BY e.ID) AS k, e.ID FROM bank_employee e JOIN bank_city c ON c.ID = e.CityId),
+dac AS (SELECT row_number() OVER (ORDER BY ID, AccountNumber NULLS FIRST) AS k, ID FROM bank_account),
+r AS (SELECT ad.AccountId, ad.TransactionDate AS DateKey, ad.Amount, dcu.k AS CustomerKey, dcr.k AS CurrencyKey,
+        dem.k AS EmployeeKey, dac.k AS AccountKey, upper(rtrim(lt.Name)) AS TransactionType
+      FROM account_details ad JOIN bank_account a ON a.ID = ad.AccountId
+      JOIN bank_customer c ON c.ID = a.CustomerId JOIN bank_currency cu ON cu.ID = a.CurrencyId
+      JOIN bank_employee e ON e.ID = ad.EmployeeId JOIN bank_location l ON l.ID = ad.LocationId
+      JOIN location_type lt ON lt.ID = l.LocationTypeId
+      JOIN dcu ON dcu.ID = a.CustomerId JOIN dcr ON dcr.ID = a.CurrencyId JOIN dem ON dem.ID = ad.EmployeeId
+      JOIN dac ON dac.ID = a.ID
+      WHERE ad.TransactionDate BETWEEN DATE '2000-01-01' AND DATE '2029-12-31'),
+g AS (SELECT CustomerKey, CurrencyKey, EmployeeKey, AccountKey, DateKey, AccountId, Amount, TransactionType,
+        count(*) FILTER (WHERE Amount > 0) AS ic, coalesce(sum(Amount) FILTER (WHERE Amount > 0), 0) AS ia,
+        count(*) FILTER (WHERE Amount < 0) AS oc, coalesce(sum(Amount) FILTER (WHERE Amount < 0), 0) AS oa,
+        count(*) FILTER (WHERE Amount < 0 AND TransactionType = 'ATM') AS ac,
+        coalesce(sum(Amount) FILTER (WHERE Amount < 0 AND TransactionType = 'ATM'), 0) AS aa
+      FROM r GROUP BY ALL),
+ds AS (SELECT AccountId, DateKey, sum(Amount) AS s FROM g GROUP BY 1, 2),
+b AS (SELECT AccountId, DateKey, sum(s) OVER (PARTITION BY AccountId ORDER BY DateKey) AS bal FROM ds)
+SELECT CAST(row_number() OVER (ORDER BY AccountKey, DateKey, EmployeeKey, TransactionType NULLS FIRST,
+                                        Amount NULLS FIRST) AS BIGINT) AS AccountDetailsKey,
+  CAST(CustomerKey AS INTEGER) AS CustomerKey, CAST(CurrencyKey AS INTEGER) AS CurrencyKey,
+  CAST(EmployeeKey AS INTEGER) AS EmployeeKey, CAST(AccountKey AS INTEGER) AS AccountKey, DateKey,
+  CAST(b.bal AS DECIMAL(18,2)) AS CurrentBalance, CAST(ic AS INTEGER) AS InflowTransactionsQuantity,
+  CAST(ia AS DECIMAL(18,2)) AS InflowAmount, CAST(oc AS INTEGER) AS OutflowTransactionsQuantity,
+  CAST(oa AS DECIMAL(18,2)) AS OutflowAmount, CAST(ac AS INTEGER) AS OutflowTransactionsQuantityATM,
+  CAST(aa AS DECIMAL(18,2)) AS OutflowAmountATM
+FROM g JOIN b USING (AccountId, DateKey)
+"""
+
+WAREHOUSE_CONSTRAINT_CHECK_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    [f"('{spec.name}', '{rule}', CAST(0 AS BIGINT))" for spec in WAREHOUSE_TABLES
+     for rule in ("primary_key", "not_null", "width")]
+    + [f"('{FACT_ACCOUNT_DETAILS.name}', 'foreign_key:{col}', CAST(0 AS BIGINT))" for col in FACT_FOREIGN_KEYS]
+) + ") AS t(table_name, rule, violations)"
+
+
 __all__ = [
     "ConstraintViolation", "constraint_report", "reconciliation", "snapshot_reconciliation", "fact_in_key_order", "fact_incremental",
     "fact_monthly_snapshot", "incremental_refresh", "initial_build", "load_incremental_fact",
