@@ -161,71 +161,72 @@ def daily_snapshot_late_restatement(spark: SparkSession, source_dir: str,
 
 BACKFILL_FACT = "backfill.MonthlySnapshot"
 BACKFILL_BALANCES = "backfill.ClosingBalances"
-BACKFILL_PROGRESS = "backfill.Progress"
-BALANCE_SCHEMA = "AccountID bigint, balance decimal(18,2)"
+BACKFILL_LEDGER = "backfill.LedgerByMonth"
+DONE_THROUGH = "backfill.done_through"
 
 
 class StopRequested(RuntimeError):
     """Raised to stop a backfill after a given month (used to test restarts)."""
 
 
-def _month_rows(ledger: DataFrame, account: DataFrame, location: DataFrame, location_type: DataFrame,
-                first: _dt.date, last: _dt.date) -> DataFrame:
-    rows = (ledger.where(F.col("TransactionDate").between(F.lit(first), F.lit(last)))
-            .join(account.select(F.col("ID").alias("AccountId")), "AccountId", "left_semi"))
-    flagged = flag_channel(rows.select("AccountId", "TransactionDate", "Amount", "LocationId"),
-                           location, location_type, "is_atm")
-    return flagged.groupBy(F.col("AccountId").alias("AccountID")).agg(
-        F.sum("Amount").alias("_net"), *fact_measures(F.col("Amount"), F.col("is_atm")))
+def _month_end(month: _dt.date) -> _dt.date:
+    following = (month.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
+    return following - _dt.timedelta(days=1)
+
+
+def _prepare_backfill(src: Source, store: TableStore) -> None:
+    """Stage the source accounts' ledger rows once, partitioned by month, with the ATM
+    flag already attached, and the opening balances of rows dated before the calendar."""
+    rows = (src.ledger.join(src.account.select(F.col("ID").alias("AccountId")), "AccountId", "left_semi")
+            .select("AccountId", "TransactionDate", "Amount", "LocationId"))
+    flagged = flag_channel(rows, src.location_table, src.location_type, "is_atm").select(
+        "AccountId", "Amount", "is_atm", F.trunc("TransactionDate", "month").alias("month"))
+    in_calendar = flagged.where(F.col("month").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)))
+    opening = (flagged.where(F.col("month") < F.lit(CALENDAR_START))
+               .groupBy(F.col("AccountId").alias("AccountID"))
+               .agg(F.sum("Amount").cast(MONEY).alias("balance")))
+    with store.transaction() as tx:
+        tx.replace(BACKFILL_LEDGER, in_calendar.repartition("month"), partition_by=["month"])
+        tx.replace(BACKFILL_BALANCES, opening)
+        tx.set(BACKFILL_FACT, [], src.spark.createDataFrame([], _snapshot_schema()).schema)
+        tx.set_property(DONE_THROUGH, (CALENDAR_START - _dt.timedelta(days=1)).isoformat())
 
 
 def backfill_monthly_snapshot(spark: SparkSession, source_dir: str, store: TableStore,
                               stop_after: _dt.date | None = None) -> None:
     """Load the monthly snapshot month by month, resumable after a stop.
 
-    Each step reads one month of ledger rows and the closing balances stored
-    by the previous step, then publishes that month's fact rows, the new
-    closing balances and the month as completed in one commit. A restart reads
-    the last completed month and continues with the next month that has
-    rows; rows dated before the calendar enter once, as opening balances.
+    The ledger is staged once, partitioned by month, so each step reads only
+    its own month's rows (partition pruning) and the closing balances stored
+    by the previous step. A step publishes that month's fact rows, the new
+    closing balances and the month as completed in one commit; a restart
+    reads the last completed month and continues with the next month that
+    has rows. Rows dated before the calendar enter once, as opening balances.
     """
     src = Source(spark, source_dir)
-    schema_tables = {BACKFILL_FACT, BACKFILL_BALANCES, BACKFILL_PROGRESS}
-    if not all(store.exists(t) for t in schema_tables):
-        with store.transaction() as tx:
-            tx.set(BACKFILL_FACT, [], spark.createDataFrame([], _snapshot_schema()).schema)
-            tx.set(BACKFILL_BALANCES, [], spark.createDataFrame([], BALANCE_SCHEMA).schema)
-            tx.set(BACKFILL_PROGRESS, [], spark.createDataFrame([], "month date").schema)
-    done = store.read(BACKFILL_PROGRESS).agg(F.max("month")).collect()[0][0]
-    if done is None:
-        opening = (src.ledger.where(F.col("TransactionDate") < F.lit(CALENDAR_START))
-                   .join(src.account.select(F.col("ID").alias("AccountId")), "AccountId", "left_semi")
-                   .groupBy(F.col("AccountId").alias("AccountID"))
-                   .agg(F.sum("Amount").cast(MONEY).alias("balance")))
-        with store.transaction() as tx:
-            tx.replace(BACKFILL_BALANCES, opening)
-            tx.replace(BACKFILL_PROGRESS, spark.createDataFrame([(_dt.date(1999, 12, 1),)], "month date"))
-        done = _dt.date(1999, 12, 1)
-    months = [r[0] for r in (src.ledger.where(F.col("TransactionDate").between(
-        F.lit(max(done, CALENDAR_START)), F.lit(CALENDAR_END)))
-        .select(F.trunc("TransactionDate", "month").alias("m")).distinct().orderBy("m").collect())
-        if r[0] > done]
+    if store.property(DONE_THROUGH) is None:
+        _prepare_backfill(src, store)
+    done = _dt.date.fromisoformat(store.property(DONE_THROUGH))
+    staged = store.read(BACKFILL_LEDGER)
+    months = [r[0] for r in staged.where(F.col("month") > F.lit(done)).select("month").distinct()
+              .orderBy("month").collect()]
     for month in months:
-        last = (month.replace(day=28) + _dt.timedelta(days=4))
-        last = last - _dt.timedelta(days=last.day)
-        flows = _month_rows(src.ledger, src.account, src.location_table, src.location_type, month, last)
-        prev = store.read(BACKFILL_BALANCES)
-        joined = flows.join(prev, "AccountID", "full_outer")
-        new_balance = _add_balances(F.col("balance"), F.col("_net"))
-        step = stage(joined.select("AccountID", "balance", "_net", new_balance.alias("_new"),
-                                   *FACT_MEASURE_COLUMNS))
-        fact_rows = step.where(F.col("_net").isNotNull() | F.col("InflowTransactionsQuantity").isNotNull()).select(
-            "AccountID", F.lit(last).alias("DateKey"), F.col("_new").alias("CurrentBalance"), *FACT_MEASURE_COLUMNS)
-        balances = step.select("AccountID", F.col("_new").alias("balance"))
+        last = _month_end(month)
+        flows = (store.read(BACKFILL_LEDGER).where(F.col("month") == F.lit(month))
+                 .groupBy(F.col("AccountId").alias("AccountID"))
+                 .agg(F.sum("Amount").alias("_net"), F.lit(True).alias("_active"),
+                      *fact_measures(F.col("Amount"), F.col("is_atm"))))
         with store.transaction() as tx:
-            tx.append(BACKFILL_FACT, fact_rows)
-            tx.replace(BACKFILL_BALANCES, balances)
-            tx.replace(BACKFILL_PROGRESS, spark.createDataFrame([(month,)], "month date"))
+            prev = tx.read(BACKFILL_BALANCES).select("AccountID", "balance")
+            step = flows.join(prev, "AccountID", "full_outer").select(
+                "AccountID", _add_balances(F.col("balance"), F.col("_net")).alias("balance"),
+                F.coalesce(F.col("_active"), F.lit(False)).alias("_active"), *FACT_MEASURE_COLUMNS)
+            seg = tx.replace(BACKFILL_BALANCES, step)
+            written = spark.read.schema(step.schema).parquet(f"{store.root}/{seg}")
+            tx.append(BACKFILL_FACT, written.where("_active").select(
+                "AccountID", F.lit(last).alias("DateKey"), F.col("balance").alias("CurrentBalance"),
+                *FACT_MEASURE_COLUMNS))
+            tx.set_property(DONE_THROUGH, last.isoformat())
         if stop_after is not None and month >= stop_after:
             raise StopRequested(f"stopped after {month}")
 
@@ -325,9 +326,6 @@ FROM dmc
 
 DAILY_SNAPSHOT_SQL = _daily_snapshot_sql()
 
-STREAM_DAILY_SNAPSHOT_UPSERT_SQL = "WITH " + daily_measures_sql(
-    "SELECT DISTINCT * FROM account_details") + "\nSELECT * FROM dmc\n"
-
 MONTHLY_SNAPSHOT_BACKFILL_BY_MONTH_SQL = """
 WITH atm AS (SELECT loc.ID FROM bank_location loc JOIN location_type lt ON lt.ID = loc.LocationTypeId
              WHERE upper(rtrim(lt.Name)) = 'ATM'),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from kontora.functions.dates import month_start, utc_date
 from kontora.functions.flows import count_where, is_inflow, is_outflow
-from kontora.plans.daily import SNAPSHOT_COLUMNS, restate
+from kontora.plans.daily import SNAPSHOT_COLUMNS, daily_measures_sql, restate
 from kontora.runtime import default_warehouse
 from kontora.sources.reader import Source, read_source
 from kontora.sources.schemas import MONEY, OVERDRAFT, SOURCE_SCHEMAS
@@ -409,3 +409,6 @@ SELECT ID, AccountId, Amount, RecordedAt,
                  RANGE BETWEEN 604800 PRECEDING AND CURRENT ROW) AS large_in_7_days
 FROM g
 """
+
+STREAM_DAILY_SNAPSHOT_UPSERT_SQL = "WITH " + daily_measures_sql(
+    "SELECT DISTINCT * FROM account_details") + "\nSELECT * FROM dmc\n"
