@@ -29,8 +29,10 @@ def kth_smallest(values: DataFrame, group_cols: list[str], value_col: str, targe
     spark = values.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     g = list(group_cols)
-    counted = values.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    # Freeze the range partitioning: partition ids must be the same in every later use.
+    # Freeze the counted values first (sampling for the range bounds then reads
+    # stored rows), and then the range partitioning: partition ids must be the
+    # same in every later use.
+    counted = stage(values.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c")))
     ranged = stage(counted.repartitionByRange(n, *g, value_col)
                    .withColumn("_p", F.spark_partition_id()))
     within = Window.partitionBy("_p", *g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)

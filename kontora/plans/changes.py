@@ -126,7 +126,7 @@ def account_history(states: DataFrame) -> DataFrame:
     versions = (versions.withColumn("valid_to", F.lead("valid_from").over(vw))
                 .withColumn("is_current", F.col("valid_to").isNull())
                 .join(number.withColumnRenamed("ID", "AccountID"), "AccountID"))
-    keyed = assign_keys(versions, "AccountKey", ["AccountID", "valid_from"])
+    keyed = assign_keys(versions, "AccountKey", ["AccountID", "valid_from"], bucket_by="AccountID")
     return keyed.select(F.col("AccountKey").cast("int"), "AccountID", "AccountNumber",
                         F.col("AllowedOverdraft").cast(OVERDRAFT), "valid_from", "valid_to",
                         "is_current")
@@ -208,7 +208,8 @@ def new_member_keys(existing_ids: DataFrame, candidates: DataFrame, after: int)
     """Keys ``after + rank`` for distinct candidate IDs absent from ``existing_ids``."""
     members = (candidates.select(F.col("ID").alias("AccountID")).dropDuplicates(["AccountID"])
                .join(existing_ids.select(F.col("ID").alias("AccountID")), "AccountID", "left_anti"))
-    return assign_keys(members, "AccountKey", ["AccountID"], start=after).select("AccountID", "AccountKey")
+    return assign_keys(members, "AccountKey", ["AccountID"], start=after, bucket_by="AccountID").select(
+        "AccountID", "AccountKey")
 
 
 def assign_surrogate_keys(spark: SparkSession, source_dir: str,

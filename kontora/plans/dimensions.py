@@ -37,7 +37,7 @@ def date_dimension(spark: SparkSession, start_year: int = DEFAULT_START_YEAR,
 def currency_dimension(currency: DataFrame) -> DataFrame:
     rows = currency.select(F.col("ID").alias("Currencyid"), "Code", "Name", "ShortName",
                            "CountryName")
-    return assign_keys(rows, "CurrencyKey", ["Currencyid", "Code", "Name"])
+    return assign_keys(rows, "CurrencyKey", ["Currencyid", "Code", "Name"], bucket_by="Currencyid")
 
 
 def _with_city(people: DataFrame, city: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def employee_dimension(employee: DataFrame, city: DataFrame) -> DataFrame:
     rows = _with_city(employee, city).select(
         F.col("ID").alias("EmployeeID"), "FirstName", "LastName", "NationalIDNumber",
         "JobTitle", "DateOfBirth", "MaritalStatus", "Gender", "HireDate", *CITY_ATTRIBUTES)
-    return assign_keys(rows, "EmployeeKey", ["EmployeeID"])
+    return assign_keys(rows, "EmployeeKey", ["EmployeeID"], bucket_by="EmployeeID")
 
 
 def customer_dimension(customer: DataFrame, city: DataFrame) -> DataFrame:
@@ -59,12 +59,12 @@ def customer_dimension(customer: DataFrame, city: DataFrame) -> DataFrame:
         F.col("ID").alias("CustomerId"), "FirstName", "LastName", "Gender",
         "NationalIDNumber", "DateOfBirth", F.lit(None).cast("string").alias("RegionName"),
         "PhoneNumber", "isActive", *CITY_ATTRIBUTES)
-    return assign_keys(rows, "CustomerKey", ["CustomerId"])
+    return assign_keys(rows, "CustomerKey", ["CustomerId"], bucket_by="CustomerId")
 
 
 def account_dimension(account: DataFrame) -> DataFrame:
     rows = account.select(F.col("ID").alias("AccountID"), "AccountNumber", "AllowedOverdraft")
-    return assign_keys(rows, "AccountKey", ["AccountID", "AccountNumber"])
+    return assign_keys(rows, "AccountKey", ["AccountID", "AccountNumber"], bucket_by="AccountID")
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

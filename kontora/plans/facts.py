@@ -78,7 +78,8 @@ def monthly_snapshot_fact(measures: DataFrame, account: DataFrame, dims: dict[st
             .join(emp, "EmployeeId", "left")
             .join(acc, "AccountID", "left"))
     rows = rows.select(*KEY_COLUMNS, "DateKey", "CurrentBalance", *FACT_MEASURE_COLUMNS)
-    keyed = assign_keys(rows, "AccountDetailsKey", ["AccountKey", "DateKey"], key_type="bigint")
+    keyed = assign_keys(rows, "AccountDetailsKey", ["AccountKey", "DateKey"], key_type="bigint",
+                        bucket_by="AccountKey")
     return conform_fact(keyed)
 
 
@@ -102,7 +103,7 @@ def build_monthly_fact(src, dims: dict[str, DataFrame], start: _dt.date = CALEND
     """The monthly account fact, frozen and checked; raises ConstraintViolation on bad rows."""
     measures = monthly_measures(src.ledger, src.account, src.location_table, src.location_type,
                                 start, end)
-    fact = monthly_snapshot_fact(measures, src.account, dims)
+    fact = stage(monthly_snapshot_fact(measures, src.account, dims))
     check_fact(fact)
     return fact
 
