@@ -102,12 +102,18 @@ def build_dimensions(src: Source, start_year: int = DEFAULT_START_YEAR,
     return {name: checked(df, spec) if check else conform(df, spec) for name, (df, spec) in built.items()}
 
 
+def column_check(spec: TableSpec):
+    """A check for rows as written: NOT NULL and width rules of ``spec``."""
+    def check(rows: DataFrame) -> None:
+        require_columns(rows, spec.name, spec.required, spec.widths)
+    return check
+
+
 def _load_one(spark: SparkSession, source_dir: str, spec: TableSpec, build) -> DataFrame:
     src = Source(spark, source_dir)
-    dim = checked(build(src), spec)
     store = TableStore(spark, default_warehouse(spark, source_dir))
     with store.transaction() as tx:
-        tx.replace(spec.name, dim)
+        tx.replace(spec.name, conform(build(src), spec), check=column_check(spec))
     return store.read(spec.name)
 
 

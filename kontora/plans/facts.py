@@ -98,12 +98,18 @@ def check_fact(fact: DataFrame) -> None:
     require_unique(fact, FACT_ACCOUNT_DETAILS.name, "AccountDetailsKey")
 
 
+def monthly_fact(src, dims: dict[str, DataFrame], start: _dt.date = CALENDAR_START,
+                 end: _dt.date = CALENDAR_END) -> DataFrame:
+    """The monthly account fact (not yet checked)."""
+    measures = monthly_measures(src.ledger, src.account, src.location_table, src.location_type,
+                                start, end)
+    return monthly_snapshot_fact(measures, src.account, dims)
+
+
 def build_monthly_fact(src, dims: dict[str, DataFrame], start: _dt.date = CALENDAR_START,
                        end: _dt.date = CALENDAR_END) -> DataFrame:
     """The monthly account fact, frozen and checked; raises ConstraintViolation on bad rows."""
-    measures = monthly_measures(src.ledger, src.account, src.location_table, src.location_type,
-                                start, end)
-    fact = stage(monthly_snapshot_fact(measures, src.account, dims))
+    fact = stage(monthly_fact(src, dims, start, end))
     check_fact(fact)
     return fact
 

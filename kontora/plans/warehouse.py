@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from kontora.functions.dates import DEFAULT_START_YEAR, DEFAULT_YEARS, calendar_bounds
 from kontora.operators.checks import ConstraintViolation, any_of, too_long
-from kontora.plans.dimensions import build_dimensions
+from kontora.plans.dimensions import build_dimensions, column_check
 from kontora.plans.facts import (
-    build_monthly_fact, empty_fact, incremental_fact_rows, max_key, number_incremental_rows,
+    build_monthly_fact, check_fact, empty_fact, incremental_fact_rows, max_key, monthly_fact,
+    number_incremental_rows,
 )
 from kontora.plans.changes import merge_account_dimension
 from kontora.runtime import default_warehouse, stage
@@ -39,15 +40,16 @@ def initial_build(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     src = Source(spark, source_dir)
     start, end = calendar_bounds(start_year, years)
     with store.transaction() as tx:
-        dims = build_dimensions(src, start_year, years)
+        dims = build_dimensions(src, start_year, years, check=False)
         for spec in WAREHOUSE_TABLES[:-1]:
-            tx.replace(spec.name, dims[spec.name])
+            tx.replace(spec.name, dims[spec.name], check=column_check(spec))
         written = {spec.name: tx.read(spec.name) for spec in WAREHOUSE_TABLES[:-1]}
-        fact = build_monthly_fact(src, written, start, end)
-        tx.replace(FACT_ACCOUNT_DETAILS.name, fact, sort_within=["AccountKey", "DateKey"])
+        tx.replace(FACT_ACCOUNT_DETAILS.name, monthly_fact(src, written, start, end),
+                   sort_within=["AccountKey", "DateKey"], check=check_fact)
     return store
 
 
+
 def warehouse_initial_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star schema and report each table's row count after the build."""
     store = initial_build(spark, source_dir)
@@ -78,10 +80,11 @@ def incremental_refresh(spark: SparkSession, source_dir: str, store: TableStore,
         rows = incremental_fact_rows(src.ledger, extract, src.customer, src.currency,
                                      src.employee, src.location_table, src.location_type,
                                      dims, old_fact, start, end)
-        new_rows = stage(number_incremental_rows(rows, max_key(old_fact, "AccountDetailsKey")))
-        tx.append(FACT_ACCOUNT_DETAILS.name, new_rows, sort_within=["AccountKey", "DateKey"])
+        new_rows = number_incremental_rows(rows, max_key(old_fact, "AccountDetailsKey"))
+        seg = tx.append(FACT_ACCOUNT_DETAILS.name, new_rows, sort_within=["AccountKey", "DateKey"],
+                        check=check_fact)
         dim_after = dims[DIM_ACCOUNT.name].count()
-        fact_after = fact_before + new_rows.count()
+        fact_after = fact_before + spark.read.parquet(f"{store.root}/{seg}").count()
     return [(DIM_ACCOUNT.name, dim_before, dim_after),
             (FACT_ACCOUNT_DETAILS.name, fact_before, fact_after)]
 
@@ -105,9 +108,9 @@ def fact_monthly_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     store.create_tables([FACT_ACCOUNT_DETAILS])
     src = Source(spark, source_dir)
     dims = build_dimensions(src, check=False)
-    fact = build_monthly_fact(src, dims)
     with store.transaction() as tx:
-        tx.replace(FACT_ACCOUNT_DETAILS.name, fact, sort_within=["AccountKey", "DateKey"])
+        tx.replace(FACT_ACCOUNT_DETAILS.name, monthly_fact(src, dims), sort_within=["AccountKey", "DateKey"],
+                   check=check_fact)
     return store.read(FACT_ACCOUNT_DETAILS.name)
 
 
@@ -120,10 +123,10 @@ def load_incremental_fact(spark: SparkSession, source: Source, store: TableStore
         rows = incremental_fact_rows(source.ledger, source.account, source.customer,
                                      source.currency, source.employee, source.location_table,
                                      source.location_type, dims, loaded, start, end)
-        new_rows = stage(number_incremental_rows(rows, max_key(loaded, "AccountDetailsKey")))
-        added = new_rows.count()
-        if added:
-            tx.append(FACT_ACCOUNT_DETAILS.name, new_rows, sort_within=["AccountKey", "DateKey"])
+        new_rows = number_incremental_rows(rows, max_key(loaded, "AccountDetailsKey"))
+        seg = tx.append(FACT_ACCOUNT_DETAILS.name, new_rows, sort_within=["AccountKey", "DateKey"],
+                        check=check_fact)
+        added = spark.read.parquet(f"{store.root}/{seg}").count()
     return added
 
 
