@@ -8,6 +8,8 @@ only side these loads broadcast.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,18 @@ from kontora.sources.store import TableStore
 CITY_ATTRIBUTES = ["CityName", "Region", "Population", "EastWest"]
 
 
+def date_spine(spark: SparkSession, start: _dt.date, end: _dt.date, name: str = "DateKey") -> DataFrame:
+    """Consecutive days from ``start`` up to, not including, ``end``; generated by
+    ``spark.range``, so the days are spread over partitions without any input."""
+    return spark.range(max((end - start).days, 0)).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
+
+
 def date_dimension(spark: SparkSession, start_year: int = DEFAULT_START_YEAR,
                    years: int = DEFAULT_YEARS) -> DataFrame:
     """One row per day of ``years`` whole years from 1 January of ``start_year``."""
     start, end = calendar_bounds(start_year, years)
-    days = spark.range((end - start).days + 1).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("DateKey"))
+    days = date_spine(spark, start, end + _dt.timedelta(days=1))
     attrs = calendar_columns(F.col("DateKey"))
     return days.select("DateKey", *[c.alias(k) for k, c in attrs.items()])
 
