@@ -312,6 +312,32 @@ WAREHOUSE_CONSTRAINT_CHECK_SQL = "SELECT * FROM (VALUES " + ", ".join(
 ) + ") AS t(table_name, rule, violations)"
 
 
+WAREHOUSE_INCREMENTAL_REFRESH_SQL = _FACT_CTES + """,
+ex AS (SELECT * FROM account_extract WHERE ExtractDate = DATE '2025-01-06'),
+s1 AS (SELECT DISTINCT ID AS AccountID, AccountNumber AS sn, AllowedOverdraft AS so FROM ex),
+ins AS (SELECT ex.ID AS AccountID FROM ex WHERE ex.ID NOT IN (SELECT ID FROM bank_account)),
+ver AS (SELECT ex.ID AS AccountID, ex.AllowedOverdraft AS so FROM ex JOIN bank_account a ON a.ID = ex.ID
+        WHERE ex.AllowedOverdraft IS NOT NULL AND a.AllowedOverdraft IS NOT NULL
+          AND ex.AllowedOverdraft <> a.AllowedOverdraft),
+n AS (SELECT 1 AS step, AccountID FROM ins UNION ALL SELECT 2, AccountID FROM ver),
+dn AS (SELECT dac.k AS AccountKey, dac.ID AS AccountID FROM dac
+       UNION ALL SELECT (SELECT max(k) FROM dac) + row_number() OVER (ORDER BY step, AccountID), AccountID FROM n),
+r AS (SELECT DISTINCT dcu.k AS CustomerKey, dcr.k AS CurrencyKey, dem.k AS EmployeeKey, dn.AccountKey,
+        ad.TransactionDate AS DateKey, ad.AccountId, ad.Amount, upper(rtrim(lt.Name)) AS TransactionType
+      FROM account_details ad JOIN ex a ON a.ID = ad.AccountId
+      JOIN bank_customer c ON c.ID = a.CustomerId JOIN bank_currency cu ON cu.ID = a.CurrencyId
+      JOIN bank_employee e ON e.ID = ad.EmployeeId JOIN bank_location l ON l.ID = ad.LocationId
+      JOIN location_type lt ON lt.ID = l.LocationTypeId
+      JOIN dcu ON dcu.ID = a.CustomerId JOIN dcr ON dcr.ID = a.CurrencyId JOIN dem ON dem.ID = ad.EmployeeId
+      JOIN dn ON dn.AccountID = a.ID
+      WHERE ad.TransactionDate BETWEEN DATE '2000-01-01' AND DATE '2029-12-31'
+        AND NOT EXISTS (SELECT 1 FROM f WHERE f.AccountKey = dn.AccountKey AND f.DateKey = ad.TransactionDate))
+SELECT 'dimension.Account' AS table_name, (SELECT count(*) FROM dac) AS rows_before,
+  (SELECT count(*) FROM dn) AS rows_after
+UNION ALL
+SELECT 'fact.AccountDetails', (SELECT count(*) FROM f), (SELECT count(*) FROM f) + (SELECT count(*) FROM r)
+"""
+
 __all__ = [
     "ConstraintViolation", "constraint_report", "reconciliation", "snapshot_reconciliation", "fact_in_key_order", "fact_incremental",
     "fact_monthly_snapshot", "incremental_refresh", "initial_build", "load_incremental_fact",
