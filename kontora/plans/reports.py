@@ -28,6 +28,7 @@ from kontora.functions.flows import count_where, flow_aggregates, is_inflow, is_
 from kontora.functions.text import squeeze_blanks_upper, text_equals
 from kontora.operators.ledger import distinct_transactions, running_sum, spread_over_grid
 from kontora.plans.dimensions import date_dimension
+from kontora.runtime import stage
 from kontora.sources.reader import Source
 from kontora.sources.schemas import MONEY, MONEY_TOTAL
 
@@ -716,8 +717,8 @@ def balance_percentiles_by_currency(spark: SparkSession, source_dir: str) -> Dat
     from kontora.operators.ranks import kth_smallest
 
     src, l = _ledger(spark, source_dir)
-    values = month_end_balances(src, l).where(F.col("balance").isNotNull()).select(
-        "CurrencyId", "month_end", "balance")
+    values = stage(month_end_balances(src, l).where(F.col("balance").isNotNull()).select(
+        "CurrencyId", "month_end", "balance"))
     counts = values.groupBy("CurrencyId", "month_end").agg(F.count(F.lit(1)).alias("accounts"))
     targets = counts.select("CurrencyId", "month_end", F.explode(F.array(
         F.struct(F.lit("p50").alias("_target"), F.expr("(5 * accounts + 9) div 10").alias("_k")),
@@ -1099,7 +1100,8 @@ def unusual_transactions(spark: SparkSession, source_dir: str, min_rows: int = 2
     counts = values.groupBy("AccountId").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
     targets = counts.select("AccountId", F.lit("median").alias("_target"),
                             F.expr("(_n + 1) div 2").alias("_k"))
-    eligible = values.join(counts.select("AccountId"), "AccountId", "left_semi")
+    # Four later steps read these rows; freeze them once instead of re-running the ID collapse.
+    eligible = stage(values.join(counts.select("AccountId"), "AccountId", "left_semi"))
     medians = kth_smallest(eligible.select("AccountId", "Amount"), ["AccountId"], "Amount", targets).select(
         "AccountId", F.col("Amount").alias("median"))
     deviations = eligible.join(medians, "AccountId").withColumn(

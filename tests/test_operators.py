@@ -2,12 +2,15 @@
 
 import random
 
+import pytest
+
 from kontora.operators.graph import connected_components
 from kontora.operators.keys import assign_keys
 from kontora.operators.ranks import kth_smallest
 
 
-def test_kth_smallest_with_a_hot_group(spark):
+@pytest.mark.parametrize("window_rows", [200_000, 50])
+def test_kth_smallest_with_a_hot_group(spark, window_rows):
     rng = random.Random(3)
     data = [(1, rng.randint(-50, 50)) for _ in range(3000)]
     data += [(g, rng.randint(-5, 5)) for g in range(2, 40) for _ in range(rng.randint(1, 30))]
@@ -18,7 +21,7 @@ def test_kth_smallest_with_a_hot_group(spark):
     targets = [(g, "m", (len(vs) + 1) // 2) for g, vs in by_group.items()]
     targets += [(g, "p90", (9 * len(vs) + 9) // 10) for g, vs in by_group.items()]
     got = kth_smallest(df, ["g"], "v", spark.createDataFrame(targets, "g int, _target string, _k int"),
-                       partitions=7)
+                       partitions=7, window_rows=window_rows)
     want = {(g, t): sorted(by_group[g])[k - 1] for g, t, k in targets}
     assert {(r.g, r._target): r.v for r in got.collect()} == want
 
