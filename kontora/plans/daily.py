@@ -27,6 +27,7 @@ from kontora.sources.schemas import FACT_ACCOUNT_DETAILS, MONEY
 from kontora.sources.store import TableStore
 
 DAILY_SNAPSHOT = "fact.DailyAccountSnapshot"
+MONTHLY_SNAPSHOT = "fact.MonthlyAccountSnapshot"
 SNAPSHOT_COLUMNS = ["AccountID", "DateKey", "CurrentBalance", *FACT_MEASURE_COLUMNS]
 
 
@@ -60,6 +61,25 @@ def version_key(rows: DataFrame, history: DataFrame, date_col: str = "DateKey")
     return rows.join(versions, "AccountID", "left").withColumn("AccountKey", key).drop("_v")
 
 
+def build_monthly_snapshot_versioned(src: Source) -> DataFrame:
+    ids = src.account.select(F.col("ID").alias("AccountID"))
+    measures = period_measures(distinct_transactions(src.ledger), ids, src.location_table,
+                               src.location_type, F.last_day("TransactionDate"))
+    history = account_history(account_states(src.account, src.extract))
+    return version_key(measures, history).select("AccountKey", *SNAPSHOT_COLUMNS)
+
+
+def monthly_snapshot_versioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrected monthly account fact in its own table: each transaction ID counted once,
+    rows without a location kept, and the account key of the version valid at month end
+    (else the earliest version)."""
+    src = Source(spark, source_dir)
+    store = TableStore(spark, default_warehouse(spark, source_dir) + "/daily")
+    with store.transaction() as tx:
+        tx.replace(MONTHLY_SNAPSHOT, build_monthly_snapshot_versioned(src), sort_within=["AccountID", "DateKey"])
+    return store.read(MONTHLY_SNAPSHOT)
+
+
 def build_daily_snapshot(src: Source) -> DataFrame:
     measures = daily_measures(src.ledger, src.account, src.location_table, src.location_type)
     history = account_history(account_states(src.account, src.extract))
@@ -289,14 +309,15 @@ def incremental_fact_daily_replay(spark: SparkSession, source_dir: str) -> DataF
 
 # ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
 
-def daily_measures_sql(rows: str, p: str = "") -> str:
-    """CTE text ending in ``{p}dmc``: daily snapshot measures over the ledger rows ``rows`` selects."""
+def daily_measures_sql(rows: str, p: str = "", period: str = "TransactionDate") -> str:
+    """CTE text ending in ``{p}dmc``: snapshot measures per account and ``period`` (an
+    expression of TransactionDate) over the ledger rows ``rows`` selects."""
     return f"""
 {p}atm AS (SELECT loc.ID FROM bank_location loc JOIN location_type lt ON lt.ID = loc.LocationTypeId
         WHERE upper(rtrim(lt.Name)) = 'ATM'),
 {p}x AS (SELECT r.*, coalesce(r.LocationId IN (SELECT ID FROM {p}atm), false) AS is_atm FROM ({rows}) r
       WHERE r.AccountId IN (SELECT ID FROM bank_account)),
-{p}dd AS (SELECT AccountId, TransactionDate AS DateKey, sum(Amount) AS net,
+{p}dd AS (SELECT AccountId, {period} AS DateKey, sum(Amount) AS net,
          count(*) FILTER (WHERE Amount > 0) AS ic, coalesce(sum(Amount) FILTER (WHERE Amount > 0), 0) AS ia,
          count(*) FILTER (WHERE Amount < 0) AS oc, coalesce(sum(Amount) FILTER (WHERE Amount < 0), 0) AS oa,
          count(*) FILTER (WHERE Amount < 0 AND is_atm) AS ac,
@@ -311,10 +332,11 @@ def daily_measures_sql(rows: str, p: str = "") -> str:
 {p}dmc AS (SELECT * FROM {p}dm WHERE DateKey BETWEEN DATE '2000-01-01' AND DATE '2029-12-31')"""
 
 
-def _daily_snapshot_sql() -> str:
+def _daily_snapshot_sql(period: str = "TransactionDate") -> str:
     from kontora.plans.changes import ACCOUNT_HISTORY_CTES
 
-    return ACCOUNT_HISTORY_CTES + ",\n" + daily_measures_sql("SELECT DISTINCT * FROM account_details") + """
+    return ACCOUNT_HISTORY_CTES + ",\n" + daily_measures_sql(
+        "SELECT DISTINCT * FROM account_details", period=period) + """
 SELECT coalesce(
          (SELECT min_by(h.AccountKey, h.valid_from) FROM h WHERE h.AccountID = dmc.AccountID
             AND h.valid_from <= dmc.DateKey AND (h.valid_to IS NULL OR dmc.DateKey < h.valid_to)),
@@ -326,6 +348,8 @@ FROM dmc
 
 DAILY_SNAPSHOT_SQL = _daily_snapshot_sql()
 
+MONTHLY_SNAPSHOT_VERSIONED_SQL = _daily_snapshot_sql("last_day(TransactionDate)")
+
 MONTHLY_SNAPSHOT_BACKFILL_BY_MONTH_SQL = """
 WITH atm AS (SELECT loc.ID FROM bank_location loc JOIN location_type lt ON lt.ID = loc.LocationTypeId
              WHERE upper(rtrim(lt.Name)) = 'ATM'),
