@@ -7,8 +7,9 @@ with exactly-once effects:
 
 * Repeated deliveries are dropped against the job's table of rows already
   taken. Copies of an ID carry the same ``RecordedAt``, so the lookup only
-  reads stored rows inside the batch's ``RecordedAt`` range (pushed down to
-  the Parquet scan), whatever the batch order.
+  reads stored rows inside the batch's ``RecordedAt`` range: segments whose
+  recorded range does not overlap are skipped, and the filter is pushed into
+  the Parquet scan of the rest, whatever the batch order.
 * A batch's new rows, its result rows and the batch id are published in one
   catalog commit. A batch replayed after a stop finds its id already
   committed and is skipped; Spark's checkpoint then moves past it. Hence a
@@ -85,10 +86,12 @@ class LedgerJob:
             with self.store.transaction() as tx:
                 tx.replace(PROGRESS, self.spark.createDataFrame([(batch_id,)], "batch_id bigint"))
             return
+        span = (bounds[0].isoformat(timespec="microseconds"), bounds[1].isoformat(timespec="microseconds"))
         with self.store.transaction() as tx:
-            taken = tx.read(TAKEN).where(F.col("RecordedAt").between(F.lit(bounds[0]), F.lit(bounds[1])))
+            taken = (tx.read(TAKEN, within=span)
+                     .where(F.col("RecordedAt").between(F.lit(bounds[0]), F.lit(bounds[1]))))
             fresh_rows = raw.dropDuplicates(["ID"]).join(taken.select("ID"), "ID", "left_anti")
-            seg = tx.append(TAKEN, fresh_rows, sort_within=["RecordedAt"])
+            seg = tx.append(TAKEN, fresh_rows, sort_within=["RecordedAt"], bounds=span)
             fresh = self.spark.read.schema(SOURCE_SCHEMAS["account_details"]).parquet(f"{self.store.root}/{seg}")
             self.apply(tx, raw, fresh, batch_id)
             tx.replace(PROGRESS, self.spark.createDataFrame([(batch_id,)], "batch_id bigint"))
