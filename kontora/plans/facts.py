@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import CALENDAR_END, CALENDAR_START
 from kontora.functions.flows import FACT_MEASURE_COLUMNS, fact_measures
 from kontora.functions.text import text_key
-from kontora.operators.checks import ConstraintViolation, require_columns, require_unique
+from kontora.operators.checks import require_columns, require_unique
 from kontora.operators.keys import assign_keys
 from kontora.operators.ledger import flag_channel, running_sum
 from kontora.runtime import stage
 from kontora.sources.schemas import (
-    DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_ACCOUNT_DETAILS, MONEY,
+    DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_ACCOUNT_DETAILS,
 )
 
 KEY_COLUMNS = ["CustomerKey", "CurrencyKey", "EmployeeKey", "AccountKey"]
@@ -193,7 +193,7 @@ def empty_fact(spark) -> DataFrame:
 
 
 __all__ = [
-    "ConstraintViolation", "MONEY", "build_monthly_fact", "check_fact", "empty_fact",
-    "incremental_fact_rows", "max_key", "monthly_measures", "monthly_snapshot_fact",
-    "number_incremental_rows", "period_measures",
+    "build_monthly_fact", "check_fact", "empty_fact", "incremental_fact_rows", "max_key",
+    "monthly_fact", "monthly_measures", "monthly_snapshot_fact", "number_incremental_rows",
+    "period_measures", "with_group_balance",
 ]

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontora.functions.dates import (
-    CALENDAR_END, CALENDAR_START, in_calendar, iso_week_start, iso_year, month_start,
+    CALENDAR_START, in_calendar, iso_week_start, iso_year, month_start,
 )
-from kontora.functions.flows import count_where, flow_aggregates, is_inflow, is_outflow, sum_where
+from kontora.functions.flows import count_where, flow_aggregates, is_inflow, is_outflow
 from kontora.functions.text import squeeze_blanks_upper, text_equals
 from kontora.operators.ledger import distinct_transactions, running_sum, spread_over_grid
 from kontora.plans.dimensions import date_dimension
