@@ -155,16 +155,18 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def daily_snapshot_late_restatement(spark: SparkSession, source_dir: str,
-                                    recorded_before: str = "2024-07-01 00:00:00") -> DataFrame:
+                                    recorded_before: str = "2024-07-01T00:00:00") -> DataFrame:
     """Build the daily snapshot from rows recorded before a cut-off, restate it with the
-    rows recorded later, and report which account-days were added or changed.
+    rows recorded later, and report which account-days were added or changed. The
+    cut-off is a UTC time, whatever the session time zone.
 
     The first state is stored, and the restated table is published in place
     of it only after the recomputation succeeded.
     """
     src = Source(spark, source_dir)
     rows = distinct_transactions(src.ledger)
-    cut = F.to_utc_timestamp(F.lit(recorded_before), "UTC")
+    cutoff = _dt.datetime.fromisoformat(recorded_before).replace(tzinfo=_dt.timezone.utc)
+    cut = F.timestamp_micros(F.lit(int(cutoff.timestamp()) * 1_000_000))
     old_rows, new_rows = rows.where(F.col("RecordedAt") < cut), rows.where(F.col("RecordedAt") >= cut)
     store = TableStore(spark, default_warehouse(spark, source_dir) + "/restatement")
     first = daily_measures(old_rows, src.account, src.location_table, src.location_type)

@@ -21,8 +21,6 @@ batch costs work in proportion to its own size.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,15 +79,16 @@ class LedgerJob:
     def on_batch(self, raw: DataFrame, batch_id: int) -> None:
         if batch_id <= self.last_batch():
             return
-        bounds = raw.agg(F.min("RecordedAt"), F.max("RecordedAt")).collect()[0]
+        bounds = raw.agg(F.min(F.unix_micros("RecordedAt")), F.max(F.unix_micros("RecordedAt"))).collect()[0]
         if bounds[0] is None:
             with self.store.transaction() as tx:
                 tx.replace(PROGRESS, self.spark.createDataFrame([(batch_id,)], "batch_id bigint"))
             return
-        span = (bounds[0].isoformat(timespec="microseconds"), bounds[1].isoformat(timespec="microseconds"))
+        span = (int(bounds[0]), int(bounds[1]))
         with self.store.transaction() as tx:
             taken = (tx.read(TAKEN, within=span)
-                     .where(F.col("RecordedAt").between(F.lit(bounds[0]), F.lit(bounds[1]))))
+                     .where(F.col("RecordedAt").between(F.timestamp_micros(F.lit(span[0])),
+                                                        F.timestamp_micros(F.lit(span[1])))))
             fresh_rows = raw.dropDuplicates(["ID"]).join(taken.select("ID"), "ID", "left_anti")
             seg = tx.append(TAKEN, fresh_rows, sort_within=["RecordedAt"], bounds=span)
             fresh = self.spark.read.schema(SOURCE_SCHEMAS["account_details"]).parquet(f"{self.store.root}/{seg}")
@@ -274,10 +273,10 @@ class LargeTransactionAlerts(LedgerJob):
     def apply(self, tx, raw, fresh, batch_id):
         large = fresh.where(F.abs(F.col("Amount")) >= F.lit(self.THRESHOLD).cast(MONEY)).select(
             "ID", "AccountId", "Amount", "RecordedAt", F.lit(True).alias("_new"))
-        lo, hi = raw.agg(F.min("RecordedAt"), F.max("RecordedAt")).collect()[0]
+        lo, hi = raw.agg(F.min(F.unix_micros("RecordedAt")), F.max(F.unix_micros("RecordedAt"))).collect()[0]
+        since = F.timestamp_micros(F.lit(int(lo) - self.WINDOW_SECONDS * 1_000_000))
         earlier = (tx.read(self.ALERTS)
-                   .where(F.col("RecordedAt").between(F.lit(lo - _dt.timedelta(seconds=self.WINDOW_SECONDS)),
-                                                      F.lit(hi)))
+                   .where(F.col("RecordedAt").between(since, F.timestamp_micros(F.lit(int(hi)))))
                    .select("ID", "AccountId", "Amount", "RecordedAt", F.lit(False).alias("_new")))
         both = large.unionByName(earlier).withColumn("_t", F.unix_seconds(F.col("RecordedAt")))
         w = Window.partitionBy("AccountId").orderBy("_t").rangeBetween(-self.WINDOW_SECONDS, 0)
