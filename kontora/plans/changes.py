@@ -28,7 +28,7 @@ ACCOUNT_HISTORY = "dimension.AccountHistory"
 ACCOUNT_MIRROR = "mirror.Account"
 
 
-# ---- parity incremental account dimension ---------------------------------------------
+# ---- incremental account dimension -----------------------------------------------------
 
 def merge_account_dimension(old_dim: DataFrame, source: DataFrame) -> DataFrame:
     """Merge a source account table into the account dimension.

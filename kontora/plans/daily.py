@@ -299,7 +299,7 @@ def incremental_fact_rows_by_run(ledger: DataFrame, src: Source, dims: dict[str,
 
 
 def incremental_fact_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact table after running the parity incremental load once per ledger arrival day."""
+    """Fact table after running the incremental fact load once per ledger arrival day."""
     src = Source(spark, source_dir)
     dims = build_dimensions(src, check=False)
     fact = stage(replayed_fact(src.ledger, src, dims))
