@@ -34,7 +34,7 @@ from kontora.sources.store import TableStore
 
 LEDGER_FILES = "account_details*.parquet"
 TAKEN = "stream.Taken"
-PROGRESS = "stream.Progress"
+PROGRESS = "stream.last_batch"
 
 
 def ledger_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,15 +66,15 @@ class LedgerJob:
 
     # ---- exactly-once batch handling -------------------------------------------------------
     def prepare(self) -> None:
-        if not self.store.exists(PROGRESS):
+        if self.store.property(PROGRESS) is None:
             with self.store.transaction() as tx:
                 tx.set(TAKEN, [], SOURCE_SCHEMAS["account_details"])
-                tx.set(PROGRESS, [], self.spark.createDataFrame([], "batch_id bigint").schema)
                 self.setup(tx)
+                tx.set_property(PROGRESS, "-1")
 
     def last_batch(self) -> int:
-        v = self.store.read(PROGRESS).agg(F.max("batch_id")).collect()[0][0]
-        return -1 if v is None else int(v)
+        """The id of the last batch whose effects are published."""
+        return int(self.store.property(PROGRESS, "-1"))
 
     def on_batch(self, raw: DataFrame, batch_id: int) -> None:
         if batch_id <= self.last_batch():
@@ -82,7 +82,7 @@ class LedgerJob:
         bounds = raw.agg(F.min(F.unix_micros("RecordedAt")), F.max(F.unix_micros("RecordedAt"))).collect()[0]
         if bounds[0] is None:
             with self.store.transaction() as tx:
-                tx.replace(PROGRESS, self.spark.createDataFrame([(batch_id,)], "batch_id bigint"))
+                tx.set_property(PROGRESS, str(batch_id))
             return
         span = (int(bounds[0]), int(bounds[1]))
         with self.store.transaction() as tx:
@@ -93,7 +93,7 @@ class LedgerJob:
             seg = tx.append(TAKEN, fresh_rows, sort_within=["RecordedAt"], bounds=span)
             fresh = self.spark.read.schema(SOURCE_SCHEMAS["account_details"]).parquet(f"{self.store.root}/{seg}")
             self.apply(tx, raw, fresh, batch_id)
-            tx.replace(PROGRESS, self.spark.createDataFrame([(batch_id,)], "batch_id bigint"))
+            tx.set_property(PROGRESS, str(batch_id))
 
     def run(self, landing: str, max_files_per_trigger: int | None = None) -> None:
         """Process every file that has arrived, then stop (resumes from the checkpoint)."""
