@@ -83,8 +83,9 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 def checked(df: DataFrame, spec: TableSpec, freeze: bool = False) -> DataFrame:
     """Fail on NULL required columns or over-long strings, then return the rows.
 
-    Keyed dimensions are already frozen by key assignment, so the check and
-    the later write read the same rows; ``freeze`` stages other inputs first.
+    Keyed dimensions are a deterministic function of their source rows, so
+    the check and a later write see the same rows; ``freeze`` stages inputs
+    that are not.
     """
     rows = conform(df, spec)
     if freeze:
