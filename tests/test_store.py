@@ -73,3 +73,17 @@ def test_a_torn_catalog_file_is_skipped(spark, tmp_path):
     with store.transaction() as tx:
         tx.replace("a.One", spark.range(6))
     assert store.read("a.One").count() == 6
+
+
+def test_writers_of_different_tables_both_commit(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "w"))
+    with store.transaction() as tx:
+        tx.replace("a.One", spark.range(1))
+        tx.replace("a.Two", spark.range(1))
+    first, second = store.transaction(), store.transaction()
+    tx1, tx2 = first.__enter__(), second.__enter__()
+    tx1.replace("a.One", spark.range(3))
+    tx2.replace("a.Two", spark.range(4))
+    first.__exit__(None, None, None)
+    second.__exit__(None, None, None)
+    assert store.read("a.One").count() == 3 and store.read("a.Two").count() == 4
