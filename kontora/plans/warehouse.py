@@ -51,10 +51,18 @@ def initial_build(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 
 
 def warehouse_initial_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the star schema and report each table's row count after the build."""
+    """Build the star schema and report each table's row count after the build.
+
+    The report is one query over the published tables (row counts come from
+    Parquet footers), evaluated when it is read.
+    """
     store = initial_build(spark, source_dir)
-    rows = [(spec.name, store.read(spec.name).count()) for spec in WAREHOUSE_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    counts = [store.read(spec.name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(spec.name).alias("table_name"), "row_count") for spec in WAREHOUSE_TABLES]
+    out = counts[0]
+    for part in counts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str, store: TableStore,
