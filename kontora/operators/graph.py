@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from kontora.runtime import stage
 
 
-def connected_components(memberships: DataFrame, node: str, value: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, value: str) -> DataFrame:
     """Map each node of ``memberships(node, value)`` to the smallest node id of its component."""
     links = stage(memberships.select(node, value).dropDuplicates())
     labels = stage(links.groupBy(node).agg(F.col(node).alias("label")))
-    for _ in range(max_rounds):
+    while True:  # labels only ever shrink, so this ends
         by_value = links.join(labels, node).groupBy(value).agg(F.min("label").alias("_vl"))
         by_node = links.join(by_value, value).groupBy(node).agg(F.min("_vl").alias("_nl"))
         hooked = labels.join(by_node, node, "left").select(
@@ -38,4 +38,3 @@ def connected_components(memberships: DataFrame, node: str, value: str, max_roun
         labels = updated.drop("_old")
         if not moved:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

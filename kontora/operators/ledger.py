@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from kontora.functions.text import text_equals
 
-NULL_SALTS = 64
-
 
 def distinct_transactions(ledger: DataFrame) -> DataFrame:
     """One row per transaction ID; repeated deliveries of an ID are identical copies."""
@@ -43,12 +41,12 @@ def flag_channel(ledger: DataFrame, location: DataFrame, location_type: DataFram
     A left join: rows with no or an unknown location keep their other measures.
     A fifth of the ledger has no location, and a shuffled join would send all
     NULL keys to one task; the join therefore also matches on a salt that is 0
-    for located rows and spreads unlocated rows (which never match) over
-    ``NULL_SALTS`` tasks.
+    for located rows and a hash of the whole row for unlocated ones (which never
+    match), so these spread over all tasks.
     """
     ids = (atm_location_ids(location, location_type, channel)
-           .withColumn("_salt", F.lit(0)).withColumn(flag, F.lit(True)))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in ledger.columns]), F.lit(NULL_SALTS)) + 1
+           .withColumn("_salt", F.lit(0).cast("long")).withColumn(flag, F.lit(True)))
+    spread = F.xxhash64(*[F.col(c) for c in ledger.columns])
     salted = ledger.withColumn("_salt", F.when(F.col("LocationId").isNull(), spread).otherwise(F.lit(0)))
     return (salted.join(ids, ["LocationId", "_salt"], "left").drop("_salt")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))

@@ -92,11 +92,9 @@ GROUP BY 1
 def late_transaction_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, ledger rows recorded after the month had closed (UTC dates)."""
     src = Source(spark, source_dir)
-    l = src.ledger.dropDuplicates(["ID"])
-    recorded = utc_date(F.col("RecordedAt"))
-    late = (l.withColumn("_month_end", F.last_day("TransactionDate"))
-            .withColumn("_days", F.datediff(recorded, F.col("_month_end")))
-            .where(F.col("_days") > 0))
+    days = F.datediff(utc_date(F.col("RecordedAt")), F.last_day("TransactionDate"))
+    # Repeated deliveries are equal in every column, so the filter may come before they collapse.
+    late = src.ledger.where(days > 0).dropDuplicates(["ID"]).withColumn("_days", days)
     per_account = late.groupBy(month_start(F.col("TransactionDate")).alias("month_start"), "AccountId").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("Amount").alias("_amt"), F.max("_days").alias("_days"))
     return per_account.groupBy("month_start").agg(

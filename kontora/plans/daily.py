@@ -208,7 +208,8 @@ def _prepare_backfill(src: Source, store: TableStore) -> None:
                .groupBy(F.col("AccountId").alias("AccountID"))
                .agg(F.sum("Amount").cast(MONEY).alias("balance")))
     with store.transaction() as tx:
-        tx.replace(BACKFILL_LEDGER, in_calendar.repartition("month"), partition_by=["month"])
+        # Rebalancing groups rows by month for few files, and splits large months over tasks.
+        tx.replace(BACKFILL_LEDGER, in_calendar.hint("rebalance", "month"), partition_by=["month"])
         tx.replace(BACKFILL_BALANCES, opening)
         tx.set(BACKFILL_FACT, [], src.spark.createDataFrame([], _snapshot_schema()).schema)
         tx.set_property(DONE_THROUGH, (CALENDAR_START - _dt.timedelta(days=1)).isoformat())
@@ -251,6 +252,8 @@ def backfill_monthly_snapshot(spark: SparkSession, source_dir: str, store: Table
             tx.set_property(DONE_THROUGH, last.isoformat())
         if stop_after is not None and month >= stop_after:
             raise StopRequested(f"stopped after {month}")
+    with store.transaction() as tx:  # finished: the next run starts afresh, with rows that arrived since
+        tx.set_property(DONE_THROUGH, None)
 
 
 def _snapshot_schema() -> str:

@@ -38,9 +38,14 @@ SERIES_START = _dt.date(2018, 1, 1)
 LEDGER_CTE = "WITH l AS (SELECT DISTINCT * FROM account_details)"
 
 
-def _ledger(spark: SparkSession, source_dir: str) -> tuple[Source, DataFrame]:
+def _ledger(spark: SparkSession, source_dir: str, keep: Column | None = None) -> tuple[Source, DataFrame]:
+    """The source and its transactions, each once.
+
+    ``keep`` filters rows before repeated deliveries collapse: they are equal in every
+    column, so the result is the same, and the filter reaches the scan.
+    """
     src = Source(spark, source_dir)
-    return src, distinct_transactions(src.ledger)
+    return src, distinct_transactions(src.ledger if keep is None else src.ledger.where(keep))
 
 
 def _amount() -> Column:
@@ -174,9 +179,8 @@ GROUP BY 1, 2
 
 def atm_share_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per location city and year: outflow amount and the share withdrawn at ATMs."""
-    src, l = _ledger(spark, source_dir)
-    per_location = (l.where(is_outflow(_amount()) & F.col("LocationId").isNotNull())
-                    .groupBy("LocationId", F.year("TransactionDate").alias("year"))
+    src, l = _ledger(spark, source_dir, is_outflow(_amount()) & F.col("LocationId").isNotNull())
+    per_location = (l.groupBy("LocationId", F.year("TransactionDate").alias("year"))
                     .agg(F.sum(_amount()).alias("_out")))
     atm_types = F.broadcast(src.location_type.select(
         F.col("ID").alias("LocationTypeId"), text_equals(F.col("Name"), "ATM").alias("_atm")))
@@ -215,7 +219,7 @@ GROUP BY 1, 2
 
 def employee_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account manager: accounts, customers and their total balance at the end of 2024."""
-    src, l = _ledger(spark, source_dir)
+    src, l = _ledger(spark, source_dir, F.col("TransactionDate") <= F.lit(YEAR_END_2024))
     balances = _balances_upto(l, YEAR_END_2024)
     managed = (src.account.where(F.col("EmployeeId").isNotNull())
                .select(F.col("ID").alias("AccountId"), "EmployeeId", "CustomerId")
@@ -242,7 +246,7 @@ GROUP BY 1, 2
 
 def customer_balance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer and currency: number of accounts, balance and last activity at the end of 2024."""
-    src, l = _ledger(spark, source_dir)
+    src, l = _ledger(spark, source_dir, F.col("TransactionDate") <= F.lit(YEAR_END_2024))
     balances = _balances_upto(l, YEAR_END_2024)
     return (src.account.select(F.col("ID").alias("AccountId"), "CustomerId", "CurrencyId")
             .join(balances, "AccountId", "left")
@@ -316,9 +320,9 @@ WHERE coalesce(x.recent, 0) = 0
 
 def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts without ledger activity from 2024-07-01 to 2024-12-31."""
-    src, l = _ledger(spark, source_dir)
     d = F.col("TransactionDate")
-    activity = (l.where(d <= F.lit(YEAR_END_2024)).groupBy("AccountId").agg(
+    src, l = _ledger(spark, source_dir, d <= F.lit(YEAR_END_2024))
+    activity = (l.groupBy("AccountId").agg(
         count_where(d >= F.lit(_dt.date(2024, 7, 1))).alias("_recent"),
         F.max(F.when(d <= F.lit(_dt.date(2024, 6, 30)), d)).alias("last_transaction_date"),
         F.sum(_amount()).cast(MONEY).alias("balance")))
@@ -389,8 +393,8 @@ GROUP BY ROLLUP (year(TransactionDate), quarter(TransactionDate), month(Transact
 
 def quarterly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inflow and outflow totals rolled up by year, quarter and month, with subtotals."""
-    _, l = _ledger(spark, source_dir)
     d = F.col("TransactionDate")
+    _, l = _ledger(spark, source_dir, in_calendar(d))
     days = _per_day(l, in_calendar(d))
     parts = days.select(F.year(d).alias("year"), F.quarter(d).alias("quarter"),
                         F.month(d).alias("month"), "_in", "_out", "_rows")
@@ -444,9 +448,8 @@ def top_outflow_accounts_per_month(spark: SparkSession, source_dir: str, n: int
     The ``row_number() <= n`` filter lets Spark keep only the top rows per
     month in every task before the shuffle (a partial window group limit).
     """
-    _, l = _ledger(spark, source_dir)
-    outflows = (l.where(is_outflow(_amount()))
-                .groupBy(month_start(F.col("TransactionDate")).alias("month_start"), "AccountId")
+    _, l = _ledger(spark, source_dir, is_outflow(_amount()))
+    outflows = (l.groupBy(month_start(F.col("TransactionDate")).alias("month_start"), "AccountId")
                 .agg(F.sum(_amount()).cast(MONEY).alias("outflow_amount")))
     w = Window.partitionBy("month_start").orderBy(F.col("outflow_amount").asc(), F.col("AccountId").asc())
     return (outflows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
@@ -467,9 +470,8 @@ FROM x JOIN s USING (cohort) GROUP BY 1, 2, 3
 
 def account_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts grouped by the month of their first transaction, active counts per later month."""
-    _, l = _ledger(spark, source_dir)
-    active = (l.where(in_calendar(F.col("TransactionDate")))
-              .groupBy("AccountId", month_start(F.col("TransactionDate")).alias("month"))
+    _, l = _ledger(spark, source_dir, in_calendar(F.col("TransactionDate")))
+    active = (l.groupBy("AccountId", month_start(F.col("TransactionDate")).alias("month"))
               .agg(F.count(F.lit(1)).alias("_n")))
     first = F.min("month").over(Window.partitionBy("AccountId"))
     offsets = active.select("AccountId", first.alias("cohort_month"), "month").select(
@@ -519,10 +521,9 @@ GROUP BY 1
 
 def inactive_customers_with_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers flagged inactive whose accounts moved money in 2024."""
-    src, l = _ledger(spark, source_dir)
     d = F.col("TransactionDate")
-    per_account = (l.where(d.between(F.lit(_dt.date(2024, 1, 1)), F.lit(YEAR_END_2024)))
-                   .groupBy("AccountId").agg(F.count(F.lit(1)).alias("_n"), F.max(d).alias("_last")))
+    src, l = _ledger(spark, source_dir, d.between(F.lit(_dt.date(2024, 1, 1)), F.lit(YEAR_END_2024)))
+    per_account = (l.groupBy("AccountId").agg(F.count(F.lit(1)).alias("_n"), F.max(d).alias("_last")))
     inactive = src.customer.where(~F.col("isActive")).select(F.col("ID").alias("CustomerId"))
     return (per_account.join(src.account.select(F.col("ID").alias("AccountId"), "CustomerId"), "AccountId")
             .join(inactive, "CustomerId", "left_semi")
@@ -805,9 +806,8 @@ GROUP BY 1, 2, 3
 
 def location_usage_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly transactions, distinct accounts and amounts per location, with its type."""
-    src, l = _ledger(spark, source_dir)
-    per_account = (l.where(F.col("LocationId").isNotNull())
-                   .groupBy("LocationId", month_start(F.col("TransactionDate")).alias("month_start"), "AccountId")
+    src, l = _ledger(spark, source_dir, F.col("LocationId").isNotNull())
+    per_account = (l.groupBy("LocationId", month_start(F.col("TransactionDate")).alias("month_start"), "AccountId")
                    .agg(F.count(F.lit(1)).alias("_n"), *_sums()))
     per_location = per_account.groupBy("LocationId", "month_start").agg(
         F.sum("_n").cast("bigint").alias("transactions"), F.count(F.lit(1)).alias("accounts"), *_rolled())
@@ -833,9 +833,8 @@ GROUP BY 1, 2
 
 def teller_activity_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly workload per teller: transactions, distinct accounts, cash in and cash out."""
-    src, l = _ledger(spark, source_dir)
-    per_account = (l.where(F.col("EmployeeId").isNotNull())
-                   .groupBy("EmployeeId", month_start(F.col("TransactionDate")).alias("month_start"), "AccountId")
+    src, l = _ledger(spark, source_dir, F.col("EmployeeId").isNotNull())
+    per_account = (l.groupBy("EmployeeId", month_start(F.col("TransactionDate")).alias("month_start"), "AccountId")
                    .agg(F.count(F.lit(1)).alias("_n"), *_sums()))
     zero = F.lit(0).cast(MONEY_TOTAL)
     per_teller = per_account.groupBy("EmployeeId", "month_start").agg(
@@ -884,8 +883,8 @@ WHERE abs(l.Amount) >= 1000000
 def large_transaction_report(spark: SparkSession, source_dir: str,
                              threshold: str = "1000000.00") -> DataFrame:
     """Transactions of at least ``threshold`` in either direction, with account number and holder."""
-    src, l = _ledger(spark, source_dir)
-    large = l.where(F.abs(_amount()) >= F.lit(threshold).cast(MONEY))
+    limit = F.lit(threshold).cast(MONEY)
+    src, large = _ledger(spark, source_dir, (_amount() >= limit) | (_amount() <= F.lit("-" + threshold).cast(MONEY)))
     acct = src.account.select(F.col("ID").alias("AccountId"), F.col("AccountNumber").alias("account_number"),
                               "CustomerId")
     holders = src.customer.select(
@@ -903,10 +902,9 @@ FROM l WHERE TransactionDate NOT BETWEEN DATE '2000-01-01' AND DATE '2029-12-31'
 
 def out_of_calendar_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions dated outside the default calendar, which fact loads cannot place."""
-    _, l = _ledger(spark, source_dir)
     d = F.col("TransactionDate")
-    return (l.where(~in_calendar(d))
-            .withColumn("side", F.when(d < F.lit(CALENDAR_START), "before").otherwise("after")))
+    _, l = _ledger(spark, source_dir, ~in_calendar(d))
+    return l.withColumn("side", F.when(d < F.lit(CALENDAR_START), "before").otherwise("after"))
 
 
 IDENTICAL_TRANSACTIONS_SQL = LEDGER_CTE + """
@@ -959,9 +957,8 @@ FROM bank_account a
 
 def balance_as_of_date(spark: SparkSession, source_dir: str, as_of: _dt.date = _dt.date(2023, 12, 31)) -> DataFrame:
     """Balance of every source account as of ``as_of``, from all ledger history up to it."""
-    src, l = _ledger(spark, source_dir)
-    balances = (l.where(F.col("TransactionDate") <= F.lit(as_of))
-                .groupBy("AccountId").agg(F.sum(_amount()).cast(MONEY).alias("balance")))
+    src, l = _ledger(spark, source_dir, F.col("TransactionDate") <= F.lit(as_of))
+    balances = l.groupBy("AccountId").agg(F.sum(_amount()).cast(MONEY).alias("balance"))
     return (src.account.select(F.col("ID").alias("AccountId"))
             .join(balances, "AccountId", "left")
             .select(F.col("AccountId").alias("AccountID"), "balance"))
@@ -999,9 +996,8 @@ def approx_top_locations(spark: SparkSession, source_dir: str, share: float = 0.
     whose shuffle holds one row per location and month per task, so it stays
     bounded without a sketch; the threshold join is against one row per month.
     """
-    _, l = _ledger(spark, source_dir)
-    counts = (l.where(F.col("LocationId").isNotNull())
-              .groupBy(month_start(F.col("TransactionDate")).alias("month_start"), "LocationId")
+    _, l = _ledger(spark, source_dir, F.col("LocationId").isNotNull())
+    counts = (l.groupBy(month_start(F.col("TransactionDate")).alias("month_start"), "LocationId")
               .agg(F.count(F.lit(1)).alias("_n")))
     totals = counts.groupBy("month_start").agg(F.sum("_n").alias("_total"))
     return (counts.join(F.broadcast(totals), "month_start")
@@ -1022,7 +1018,7 @@ FROM ids LEFT JOIN x ON x.AccountId = ids.ID
 
 def account_lifetime(spark: SparkSession, source_dir: str, latest_extract: str = "2025-02-03") -> DataFrame:
     """Per account: presence in the first state and the latest extract, and its activity span."""
-    src, l = _ledger(spark, source_dir)
+    src, l = _ledger(spark, source_dir, in_calendar(F.col("TransactionDate")))
     first = src.account.select(F.col("ID").alias("AccountID"), F.lit(True).alias("_first"))
     extract = src.extract.select(F.col("ID").alias("AccountID"),
                                  (F.col("ExtractDate") == F.lit(latest_extract)).alias("_latest"))
@@ -1030,7 +1026,7 @@ def account_lifetime(spark: SparkSession, source_dir: str, latest_extract: str =
            .unionByName(extract.select("AccountID", F.lit(False).alias("_first"), "_latest"))
            .groupBy("AccountID").agg(F.max("_first").alias("in_first_state"),
                                      F.max("_latest").alias("in_latest_extract")))
-    activity = (l.where(in_calendar(F.col("TransactionDate"))).groupBy(F.col("AccountId").alias("AccountID"))
+    activity = (l.groupBy(F.col("AccountId").alias("AccountID"))
                 .agg(F.min("TransactionDate").alias("first_date"), F.max("TransactionDate").alias("last_date"),
                      F.count(F.lit(1)).alias("transactions")))
     return (ids.join(activity, "AccountID", "left")
@@ -1094,9 +1090,8 @@ def unusual_transactions(spark: SparkSession, source_dir: str, min_rows: int = 2
     """
     from kontora.operators.ranks import kth_smallest
 
-    _, l = _ledger(spark, source_dir)
-    amount = _amount()
-    values = l.where(amount.isNotNull() & (amount != 0)).select("ID", "AccountId", "TransactionDate", "Amount")
+    _, l = _ledger(spark, source_dir, _amount() != 0)
+    values = l.select("ID", "AccountId", "TransactionDate", "Amount")
     counts = values.groupBy("AccountId").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
     targets = counts.select("AccountId", F.lit("median").alias("_target"),
                             F.expr("(_n + 1) div 2").alias("_k"))
@@ -1131,9 +1126,8 @@ def atm_outflows_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     from kontora.operators.ledger import atm_location_ids
 
-    src, l = _ledger(spark, source_dir)
-    per_location = (l.where(is_outflow(_amount()) & F.col("LocationId").isNotNull())
-                    .groupBy("LocationId", "AccountId", month_start(F.col("TransactionDate")).alias("month_start"))
+    src, l = _ledger(spark, source_dir, is_outflow(_amount()) & F.col("LocationId").isNotNull())
+    per_location = (l.groupBy("LocationId", "AccountId", month_start(F.col("TransactionDate")).alias("month_start"))
                     .agg(F.count(F.lit(1)).alias("_n"), F.sum(_amount()).alias("_s")))
     atm = atm_location_ids(src.location_table, src.location_type)
     return (per_location.join(atm, "LocationId", "left_semi")

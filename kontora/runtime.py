@@ -45,7 +45,9 @@ def default_warehouse(spark: SparkSession, source_location: str) -> str:
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    digest = hashlib.sha1(os.path.abspath(source_location).encode()).hexdigest()[:12]
+    # Only local paths depend on the working directory.
+    location = source_location.rstrip("/") if "://" in source_location else os.path.abspath(source_location)
+    digest = hashlib.sha1(location.encode()).hexdigest()[:12]
     return work_path(spark, "warehouse", digest)
 
 

@@ -278,8 +278,8 @@ class LargeTransactionAlerts(LedgerJob):
         earlier = (tx.read(self.ALERTS)
                    .where(F.col("RecordedAt").between(since, F.timestamp_micros(F.lit(int(hi)))))
                    .select("ID", "AccountId", "Amount", "RecordedAt", F.lit(False).alias("_new")))
-        both = large.unionByName(earlier).withColumn("_t", F.unix_seconds(F.col("RecordedAt")))
-        w = Window.partitionBy("AccountId").orderBy("_t").rangeBetween(-self.WINDOW_SECONDS, 0)
+        both = large.unionByName(earlier).withColumn("_t", F.unix_micros(F.col("RecordedAt")))
+        w = Window.partitionBy("AccountId").orderBy("_t").rangeBetween(-self.WINDOW_SECONDS * 1_000_000, 0)
         counted = both.withColumn("large_in_7_days", F.count(F.lit(1)).over(w)).where("_new")
         tx.append(self.ALERTS, counted.select("ID", "AccountId", "Amount", "RecordedAt", "large_in_7_days"))
 

@@ -37,8 +37,24 @@ def test_backfill_restarts_without_repeating_a_month(spark, tmp_path):
     got = store.read(daily.BACKFILL_FACT)
     want = monthly_measures(src.ledger, src.account, src.location_table, src.location_type)
     assert rows(got, MEASURES) == rows(want, MEASURES)
-    daily.backfill_monthly_snapshot(spark, location, store)
-    assert store.read(daily.BACKFILL_FACT).count() == got.count()
+
+
+def test_backfill_after_a_finished_run_reads_new_ledger_rows(spark, tmp_path):
+    location = tmp_path / "source"
+    location.mkdir()
+    for name in SOURCE_SCHEMAS:
+        if name != "account_details":
+            (location / f"{name}.parquet").symlink_to(f"{sf_dir('sf0.001')}/{name}.parquet")
+    ledger = Source(spark, sf_dir("sf0.001")).ledger
+    month = lambda start, end: ledger.where(F.col("TransactionDate").between(start, end))
+    month("2024-10-01", "2024-10-31").write.parquet(str(location / "account_details.parquet"))
+    store = TableStore(spark, str(tmp_path / "bf"))
+    daily.backfill_monthly_snapshot(spark, str(location), store)
+    month("2024-11-01", "2024-11-30").write.mode("append").parquet(str(location / "account_details.parquet"))
+    daily.backfill_monthly_snapshot(spark, str(location), store)
+    src = Source(spark, str(location))
+    want = monthly_measures(src.ledger, src.account, src.location_table, src.location_type)
+    assert rows(store.read(daily.BACKFILL_FACT), MEASURES) == rows(want, MEASURES)
 
 
 def test_restatement_equals_full_rebuild_and_is_idempotent(spark):

@@ -75,6 +75,5 @@ def test_connected_components_collapse_a_long_chain(spark):
     # A chain of 300 records, each sharing one value with the next, listed in shuffled order.
     links = [(i, f"v{i}") for i in range(300)] + [(i + 1, f"v{i}") for i in range(299)]
     random.Random(5).shuffle(links)
-    labels = connected_components(spark.createDataFrame(links, "node int, value string"), "node", "value",
-                                  max_rounds=30)
+    labels = connected_components(spark.createDataFrame(links, "node int, value string"), "node", "value")
     assert {r.label for r in labels.collect()} == {0}

@@ -40,3 +40,18 @@ def test_top_k_limits_each_task_before_the_shuffle(spark):
     df.collect()
     plan = plan_text(df)
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name, column", [
+    ("atm_share_by_city", "Amount"), ("atm_outflows_monthly", "LocationId"), ("employee_portfolio", "TransactionDate"),
+    ("customer_balance_summary", "TransactionDate"), ("dormant_accounts", "TransactionDate"),
+    ("quarterly_rollup", "TransactionDate"), ("top_outflow_accounts_per_month", "Amount"),
+    ("account_cohort_activity", "TransactionDate"), ("inactive_customers_with_activity", "TransactionDate"),
+    ("location_usage_monthly", "LocationId"), ("teller_activity_monthly", "EmployeeId"),
+    ("large_transaction_report", "Amount"), ("out_of_calendar_transactions", "TransactionDate"),
+    ("balance_as_of_date", "TransactionDate"), ("approx_top_locations", "LocationId"), ("account_lifetime", "TransactionDate")])
+def test_filters_reach_the_ledger_scan(spark, name, column):
+    scans = ledger_scans(plan_text(getattr(reports, name)(spark, sf_dir("sf0.001"))))
+    assert scans
+    for scan in scans:
+        assert column in scan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
