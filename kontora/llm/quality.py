@@ -202,8 +202,8 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     known = (labels.where(F.col("label").isNotNull() & ~is_held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    sample = documents.join(F.broadcast(known), "doc_id").select("doc_id", "text", "label")
-    rows = (sample.select("label", "text")
+    texts = source_columns(documents, {"doc_id": "doc_id", "text": "text"})
+    rows = (texts.join(F.broadcast(known), "doc_id").select("label", "text")
             .mapInArrow(_sample_features, "label int, columns binary, values binary").toArrow())
     if not rows.num_rows:
         return fit(Features(*[np.zeros(0, dtype=np.int64)] * 2, np.zeros(1, dtype=np.int64)), np.zeros(0))
