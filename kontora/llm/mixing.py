@@ -105,7 +105,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, id_column: str = "doc_id"
     drawn = found.where((F.col("chance") > 0) & (F.col("size") > 0)).select(
         "key", "id", "size", _odds("id", F.col("chance"), seed).alias("odds"))
     ordered = add_total_before(drawn, "size", "before", ["odds", "id", "size"], "key")
-    rest = sources.join(certain, "key").select("key", (F.col("target") - F.col("certain")).alias("rest"))
+    # Written, its size is known: a short list of sources is broadcast, and no source's documents meet in one task.
+    rest = stage(sources.join(certain, "key").select("key", (F.col("target") - F.col("certain")).alias("rest")))
     # A document is taken if that brings the words taken closer to the target.
     last = (ordered.join(rest, "key").where(F.col("before") + F.col("size") / 2 <= F.col("rest"))
             .groupBy("key").agg(F.max("odds").alias("last_odds")))
