@@ -64,12 +64,12 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path), {}
 
 
-def _encoder(tokenizer_json: str, end_id: int):
+def _encoder(tokenizer_json: str, end_id: int, width: str):
     """Ids of whole texts, word by word: the vocabulary's rules never look across white space."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, known = _tokenizer(tokenizer_json)
-        end = np.array([end_id], dtype="<u4").tobytes()
+        end = np.array([end_id], dtype=width).tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
@@ -78,47 +78,51 @@ def _encoder(tokenizer_json: str, end_id: int):
                     known.clear()
                 new = list(set().union(*texts) - known.keys())
                 encoded = tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-                known.update((word, np.array(one.ids, dtype="<u4").tobytes()) for word, one in zip(new, encoded))
+                known.update((word, np.array(one.ids, dtype=width).tobytes()) for word, one in zip(new, encoded))
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.array(
                     [b"".join([*map(known.__getitem__, words), end]) for words in texts], pa.binary())})
     return run
 
 
-def encode_texts(documents: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids`` (unsigned 32-bit, little-endian) of each text and its end id.
+def encode_texts(documents: DataFrame, tokenizer_json: str, end_id: int = END_ID, width: str = "<u4") -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian, ``<u4`` or ``<u2`` as ``width`` says) of each text and its end id.
 
     ``tokenizer_json`` is a file of the tokenizers library that every executor can
     open, with rules that treat white-space-separated words one by one.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(_encoder(tokenizer_json, end_id), "doc_id long, ids binary")
+    return texts.mapInArrow(_encoder(tokenizer_json, end_id, width), "doc_id long, ids binary")
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
-            if len(found) > len(counts):
-                counts = np.concatenate([counts, np.zeros(len(found) - len(counts), dtype=np.int64)])
-            counts[:len(found)] += found
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"id": pa.array(used, pa.int64()), "uses": pa.array(counts[used], pa.int64())})
+def _id_counter(width: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                rows = batch.column("ids").slice(start, 512).to_pylist()
+                found = np.bincount(np.frombuffer(b"".join(rows), dtype=width))
+                if len(found) > len(counts):
+                    counts = np.concatenate([counts, np.zeros(len(found) - len(counts), dtype=np.int64)])
+                counts[:len(found)] += found
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"id": pa.array(used, pa.int64()), "uses": pa.array(counts[used], pa.int64())})
+    return run
 
 
-def _block_writer(ids_by_rank: np.ndarray):
+def _block_writer(ids_by_rank: np.ndarray, width: str):
+    size = np.dtype(width).itemsize
     ranks = np.zeros(int(ids_by_rank.max(initial=0)) + 1, dtype=np.uint32)
     ranks[ids_by_rank] = np.arange(len(ids_by_rank))
 
     def block(part: int, number: int, rows: list[tuple]) -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(ids for _, ids in rows), dtype="<u4")
+        ids = np.frombuffer(b"".join(ids for _, ids in rows), dtype=width)
         control, data = pack_numbers(ranks[ids])
         keys = [key for key, _ in rows]
         values = {
             "part": part, "block": number, "n_documents": len(rows),
             "doc_ids": np.array([key or 0 for key in keys], dtype="<i8").tobytes(),
             "has_id": np.array([key is not None for key in keys]).tobytes(),
-            "lengths": np.array([len(ids) // 4 for _, ids in rows], dtype="<i8").tobytes(), "control": control, "data": data}
+            "lengths": np.array([len(ids) // size for _, ids in rows], dtype="<i8").tobytes(), "control": control, "data": data}
         types = [pa.int32()] * 3 + [pa.binary()] * 5
         return pa.record_batch({name: pa.array([value], kind) for (name, value), kind in zip(values.items(), types)})
 
@@ -127,7 +131,7 @@ def _block_writer(ids_by_rank: np.ndarray):
         for batch in batches:
             for part, key, ids in zip(*(batch.column(name).to_pylist() for name in ("part", "doc_id", "ids"))):
                 rows.append((key, ids))
-                held += len(ids) // 4
+                held += len(ids) // size
                 if held >= BLOCK_IDS:
                     yield block(part, number, rows)
                     number, rows, held = number + 1, [], 0
@@ -136,11 +140,11 @@ def _block_writer(ids_by_rank: np.ndarray):
     return run
 
 
-def write_token_files(encoded: DataFrame, path: str) -> None:
-    """Write ``doc_id`` and ``ids`` as a dataset at ``path``, in order of ids, a NULL id first."""
+def write_token_files(encoded: DataFrame, path: str, width: str = "<u4") -> None:
+    """Write ``doc_id`` and ``ids`` (of ``width``) as a dataset at ``path``, in order of ids, a NULL id first."""
     spark = encoded.sparkSession
     encoded = stage(encoded)
-    uses = (encoded.select("ids").mapInArrow(_count_ids, "id long, uses long")
+    uses = (encoded.select("ids").mapInArrow(_id_counter(width), "id long, uses long")
             .groupBy("id").agg(F.sum("uses").alias("uses"))).toArrow()  # one row per id of the vocabulary
     ids, uses = np.array(uses["id"], dtype=np.int64), np.array(uses["uses"], dtype=np.int64)
     ids = ids[np.lexsort((ids, -uses))]
@@ -148,7 +152,7 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (encoded.repartitionByRange(count, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("ids"))
      .select(F.spark_partition_id().alias("part"), "doc_id", "ids")
-     .mapInArrow(_block_writer(ids), BLOCKS).write.parquet(f"{path}/blocks"))
+     .mapInArrow(_block_writer(ids, width), BLOCKS).write.parquet(f"{path}/blocks"))
 
 
 def _block_reader(ids_by_rank: np.ndarray, digest_only: bool):
@@ -209,5 +213,6 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_json: str | None
     tokenizer_json = tokenizer_json or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = work_path(spark, "token-files", uuid.uuid4().hex)
     documents = source_columns(read_table(spark, folder, "documents"), {"doc_id": "doc_id", "text": "text"})
-    write_token_files(encode_texts(documents, tokenizer_json), path)
+    width = "<u2" if _tokenizer(tokenizer_json)[0].get_vocab_size() <= 1 << 16 else "<u4"  # halves what is shuffled
+    write_token_files(encode_texts(documents, tokenizer_json, width=width), path, width)
     return read_token_files(spark, path, digest_only=True)
