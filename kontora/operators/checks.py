@@ -36,13 +36,6 @@ def count_primary_key_violations(df: DataFrame, key: str) -> DataFrame:
     return counted.agg(primary_key_violations(counted, key).alias("violations"))
 
 
-def missing_parents(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent row."""
-    parents = parent.select(F.col(parent_col).alias("_parent")).dropDuplicates(["_parent"])
-    return (child.where(F.col(child_col).isNotNull())
-            .join(parents, F.col(child_col) == F.col("_parent"), "left_anti"))
-
-
 def any_of(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
@@ -92,9 +85,25 @@ def require_unique(df: DataFrame, table: str, key: str) -> None:
         raise ConstraintViolation(f"{table}: {n} rows with a NULL or repeated {key}")
 
 
+def unknown_references(child: DataFrame, refs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per reference column, the number of rows whose value is NULL or has no parent row.
+
+    ``refs`` maps a column to its parent table and key. Rows are counted per value
+    first, so a value that most rows share costs no more than another.
+    """
+    parts = []
+    for column, (parent, key) in refs.items():
+        values = child.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        parents = parent.select(F.col(key).alias("_parent")).distinct()
+        missing = values.join(parents, F.col("_value") == F.col("_parent"), "left_anti")
+        parts.append(missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
+                     .select(F.lit(column).alias("column_name"), "violations"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def require_parents(child: DataFrame, table: str, refs: dict[str, tuple[DataFrame, str]]) -> None:
-    for col, (parent, parent_col) in refs.items():
-        missing = missing_parents(child, col, parent, parent_col).limit(1).count()
-        nulls = child.where(F.col(col).isNull()).limit(1).count()
-        if missing or nulls:
-            raise ConstraintViolation(f"{table}: {col} has NULL or unknown references")
+    """Fail when a reference is NULL or matches no parent row."""
+    bad = unknown_references(child, refs).where(F.col("violations") > 0).collect()
+    if bad:
+        detail = ", ".join(f"{r.column_name}: {r.violations}" for r in bad)
+        raise ConstraintViolation(f"{table}: NULL or unknown references, {detail}")

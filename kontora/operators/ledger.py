@@ -38,17 +38,23 @@ def flag_channel(ledger: DataFrame, location: DataFrame, location_type: DataFram
                  flag: str = "is_atm", channel: str = "ATM") -> DataFrame:
     """Add a boolean column telling whether the row's location is of the channel's type.
 
-    A left join: rows with no or an unknown location keep their other measures.
-    A fifth of the ledger has no location, and a shuffled join would send all
-    NULL keys to one task; the join therefore also matches on a salt that is 0
-    for located rows and a hash of the whole row for unlocated ones (which never
-    match), so these spread over all tasks.
+    Rows with no or an unknown location keep their other measures.
     """
-    ids = (atm_location_ids(location, location_type, channel)
-           .withColumn("_salt", F.lit(0).cast("long")).withColumn(flag, F.lit(True)))
-    spread = F.xxhash64(*[F.col(c) for c in ledger.columns])
-    salted = ledger.withColumn("_salt", F.when(F.col("LocationId").isNull(), spread).otherwise(F.lit(0)))
-    return (salted.join(ids, ["LocationId", "_salt"], "left").drop("_salt")
+    return flag_known(ledger, "LocationId", atm_location_ids(location, location_type, channel), flag)
+
+
+def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean column telling whether ``column`` is one of ``ids`` (distinct, same column name).
+
+    Many ledger rows have no location or no employee, and a shuffled left join
+    would send all NULL keys to one task; the join therefore also matches on a
+    salt that is 0 for rows with a key and a hash of the whole row for the others
+    (which never match), so these spread over all tasks.
+    """
+    known = ids.withColumn("_salt", F.lit(0).cast("long")).withColumn(flag, F.lit(True))
+    spread = F.xxhash64(*[F.col(c) for c in rows.columns])
+    salted = rows.withColumn("_salt", F.when(F.col(column).isNull(), spread).otherwise(F.lit(0)))
+    return (salted.join(known, [column, "_salt"], "left").drop("_salt")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
@@ -64,6 +70,24 @@ def running_sum(df: DataFrame, partition_cols: list[str], order_col: str, value:
     return df.withColumn(out, F.sum(v).over(w).cast(out_type))
 
 
+def ordered_running_sum(df: DataFrame, key: str, order_cols: list[str], value: Column, bucket: Column,
+                        out: str) -> DataFrame:
+    """Running sum per key in ``order_cols`` order, without one task per key.
+
+    Rows are grouped into ordered buckets (e.g. the minute of arrival): bucket
+    totals give each bucket an offset within its key, and a window inside
+    each (key, bucket) adds the rows before. A key with a third of all rows
+    is thus spread over its buckets.
+    """
+    b = df.withColumn("_b", bucket).withColumn("_v", value)
+    totals = b.groupBy(key, "_b").agg(F.sum("_v").alias("_bt"))
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_b", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(key, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (b.withColumn("_in", F.sum("_v").over(inside)).join(offsets, [key, "_b"])
+            .withColumn(out, F.col("_off") + F.col("_in")).drop("_b", "_v", "_in", "_off"))
+
+
 def spread_over_grid(points: DataFrame, key_cols: list[str], at: str, grid_start: _dt.date,
                      grid_end: _dt.date, out: str, step: str = "day") -> DataFrame:
     """Repeat each point's row on every grid step until the key's next point.

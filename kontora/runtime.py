@@ -6,11 +6,16 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "kontora.warehouse.dir"
 
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -61,5 +66,26 @@ def stage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, "stage", uuid.uuid4().hex)
+    copies = _copies.get()
+    if copies is not None:
+        copies.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def release_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that ``stage`` makes inside the block when it ends.
+
+    For jobs that publish their result inside the block: a DataFrame that still
+    reads such a copy can't be used afterwards.
+    """
+    copies: list[str] = []
+    outer = _copies.set(copies)
+    try:
+        yield
+    finally:
+        _copies.reset(outer)
+        for copy in copies:
+            path = spark._jvm.org.apache.hadoop.fs.Path(copy)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

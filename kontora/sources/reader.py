@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontora.sources.schemas import SOURCE_SCHEMAS
@@ -60,13 +61,24 @@ def read_source(spark: SparkSession, location: str, name: str, verify: bool = Fa
 
 
 class Source:
-    """Lazy handles on all source tables found under one location."""
+    """Lazy handles on all source tables found under one location.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``tables`` gives tables that were read elsewhere (a database over JDBC, a
+    catalog, another format) by name; they take the place of stored ones and are
+    cast to the declared columns.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | None = None, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.location = location
+        self.tables = tables or {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                              for f in SOURCE_SCHEMAS[name].fields])
+        if self.location is None:
+            raise KeyError(f"source table {name} was not given, and there is no folder to read it from")
         return read_source(self.spark, self.location, name)
 
     @cached_property
@@ -81,6 +93,10 @@ class Source:
     def extract(self) -> DataFrame:
         return self.table("account_extract")
 
+    @cached_property
+    def limit_archive(self) -> DataFrame:
+        return self.table("account_limit_archive")
+
     @cached_property
     def customer(self) -> DataFrame:
         return self.table("bank_customer")

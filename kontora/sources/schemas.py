@@ -60,6 +60,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         "ID bigint, AccountNumber string, AllowedOverdraft decimal(10,3), "
         "CustomerId bigint, CurrencyId bigint, EmployeeId bigint, ExtractDate date"
     ),
+    "account_limit_archive": _struct("ID bigint, AllowedOverdraft decimal(10,3), ExtractDate date"),
     "account_details": _struct(
         "ID bigint, AccountId bigint, TransactionDate date, Amount decimal(18,2), "
         "LocationId bigint, EmployeeId bigint, RecordedAt timestamp"

@@ -1,9 +1,12 @@
 """The table store: atomic publishing, rejected loads, concurrent writers and segment skipping."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from kontora.operators.checks import ConstraintViolation
+from kontora.runtime import release_copies, stage
 from kontora.sources.store import CommitConflict, TableStore
 
 
@@ -87,3 +90,20 @@ def test_writers_of_different_tables_both_commit(spark, tmp_path):
     first.__exit__(None, None, None)
     second.__exit__(None, None, None)
     assert store.read("a.One").count() == 3 and store.read("a.Two").count() == 4
+
+
+def test_replaced_segments_of_the_same_run_can_be_dropped(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "w"))
+    for n in (1, 2, 3):
+        with store.transaction(drop_replaced=True) as tx:
+            tx.replace("a.One", spark.range(n))
+    assert store.read("a.One").count() == 3
+    assert len([p for p in (tmp_path / "w" / "a" / "One").iterdir() if p.name.startswith("seg-")]) == 1
+
+
+def test_staged_copies_are_released(spark):
+    with release_copies(spark):
+        copy = stage(spark.range(5))
+        path = copy.inputFiles()[0].removeprefix("file://")
+        assert copy.count() == 5 and os.path.exists(path)
+    assert not os.path.exists(path)
