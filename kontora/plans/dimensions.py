@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontora.functions.dates import DEFAULT_START_YEAR, DEFAULT_YEARS, calendar_bounds, calendar_columns
-from kontora.operators.checks import require_columns
+from kontora.operators.checks import require_columns, require_unique
 from kontora.operators.keys import assign_keys
 from kontora.runtime import default_warehouse, stage
 from kontora.sources.reader import Source
@@ -112,9 +112,10 @@ def build_dimensions(src: Source, start_year: int = DEFAULT_START_YEAR,
 
 
 def column_check(spec: TableSpec):
-    """A check for rows as written: NOT NULL and width rules of ``spec``."""
+    """A check for rows as written: a unique key, and the NOT NULL and width rules of ``spec``."""
     def check(rows: DataFrame) -> None:
         require_columns(rows, spec.name, spec.required, spec.widths)
+        require_unique(rows, spec.name, spec.key)
     return check
 
 

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import CALENDAR_END, CALENDAR_START
 from kontora.functions.flows import FACT_MEASURE_COLUMNS, fact_measures
 from kontora.functions.text import text_key
-from kontora.operators.checks import require_columns, require_unique
+from kontora.operators.checks import require_columns, require_parents, require_unique
 from kontora.operators.keys import assign_keys
 from kontora.operators.ledger import flag_channel, running_sum
 from kontora.runtime import stage
 from kontora.sources.schemas import (
-    DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_ACCOUNT_DETAILS,
+    DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_ACCOUNT_DETAILS, FACT_FOREIGN_KEYS,
 )
 
 KEY_COLUMNS = ["CustomerKey", "CurrencyKey", "EmployeeKey", "AccountKey"]
@@ -77,7 +77,8 @@ def monthly_snapshot_fact(measures: DataFrame, account: DataFrame, dims: dict[st
             .join(F.broadcast(curr), "CurrencyId", "left")
             .join(emp, "EmployeeId", "left")
             .join(acc, "AccountID", "left"))
-    rows = rows.select(*KEY_COLUMNS, "DateKey", "CurrentBalance", *FACT_MEASURE_COLUMNS)
+    # Numbering uses its input twice; a copy of these few rows saves a second pass over the ledger.
+    rows = stage(rows.select(*KEY_COLUMNS, "DateKey", "CurrentBalance", *FACT_MEASURE_COLUMNS))
     keyed = assign_keys(rows, "AccountDetailsKey", ["AccountKey", "DateKey"], key_type="bigint",
                         bucket_by="AccountKey")
     return conform_fact(keyed)
@@ -88,14 +89,15 @@ def conform_fact(df: DataFrame) -> DataFrame:
                        for f in FACT_ACCOUNT_DETAILS.schema.fields])
 
 
-def check_fact(fact: DataFrame) -> None:
-    """NOT NULL on every key and measure, and a unique AccountDetailsKey.
-
-    Each dimension key is taken from that dimension by lookup, so a key that
-    is not NULL always exists there; the NOT NULL check is the reference check.
-    """
-    require_columns(fact, FACT_ACCOUNT_DETAILS.name, FACT_ACCOUNT_DETAILS.required, {})
-    require_unique(fact, FACT_ACCOUNT_DETAILS.name, "AccountDetailsKey")
+def fact_check(dims: dict[str, DataFrame]):
+    """A check for fact rows as written: required columns, a unique AccountDetailsKey, and
+    every dimension key present in the dimension that it points to."""
+    def check(fact: DataFrame) -> None:
+        require_columns(fact, FACT_ACCOUNT_DETAILS.name, FACT_ACCOUNT_DETAILS.required, {})
+        require_unique(fact, FACT_ACCOUNT_DETAILS.name, "AccountDetailsKey")
+        require_parents(fact, FACT_ACCOUNT_DETAILS.name,
+                        {column: (dims[spec.name], spec.key) for column, spec in FACT_FOREIGN_KEYS.items()})
+    return check
 
 
 def monthly_fact(src, dims: dict[str, DataFrame], start: _dt.date = CALENDAR_START,
@@ -106,14 +108,6 @@ def monthly_fact(src, dims: dict[str, DataFrame], start: _dt.date = CALENDAR_STA
     return monthly_snapshot_fact(measures, src.account, dims)
 
 
-def build_monthly_fact(src, dims: dict[str, DataFrame], start: _dt.date = CALENDAR_START,
-                       end: _dt.date = CALENDAR_END) -> DataFrame:
-    """The monthly account fact, frozen and checked; raises ConstraintViolation on bad rows."""
-    fact = stage(monthly_fact(src, dims, start, end))
-    check_fact(fact)
-    return fact
-
-
 # ---- incremental daily fact --------------------------------------------------------------
 
 def incremental_fact_rows(ledger: DataFrame, account: DataFrame, customer: DataFrame,
@@ -193,7 +187,7 @@ def empty_fact(spark) -> DataFrame:
 
 
 __all__ = [
-    "build_monthly_fact", "check_fact", "empty_fact", "incremental_fact_rows", "max_key",
+    "empty_fact", "fact_check", "incremental_fact_rows", "max_key",
     "monthly_fact", "monthly_measures", "monthly_snapshot_fact", "number_incremental_rows",
     "period_measures", "with_group_balance",
 ]

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontora.functions.dates import DEFAULT_START_YEAR, DEFAULT_YEARS, calendar_bounds
-from kontora.operators.checks import ConstraintViolation, any_of, too_long
+from kontora.functions.flows import FACT_MEASURE_COLUMNS
+from kontora.operators.checks import ConstraintViolation, any_of, too_long, unknown_references
 from kontora.plans.dimensions import build_dimensions, column_check
 from kontora.plans.facts import (
-    build_monthly_fact, check_fact, empty_fact, incremental_fact_rows, max_key, monthly_fact,
-    number_incremental_rows,
+    empty_fact, fact_check, incremental_fact_rows, max_key, monthly_fact, number_incremental_rows,
 )
 from kontora.plans.changes import merge_account_dimension
-from kontora.runtime import default_warehouse, stage
+from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source
 from kontora.sources.schemas import (
     DIM_ACCOUNT, DIM_DATE, FACT_ACCOUNT_DETAILS, FACT_FOREIGN_KEYS, WAREHOUSE_TABLES,
@@ -26,6 +26,8 @@ from kontora.sources.schemas import (
 from kontora.sources.store import TableStore
 
 DEFAULT_EXTRACT_DATE = "2025-01-06"
+RECONCILIATION = "report.Reconciliation"
+MONTHLY_REPORT = "report.MonthlyAccounts"
 
 
 def initial_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
@@ -39,17 +41,16 @@ def initial_build(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     store.create_tables(WAREHOUSE_TABLES)
     src = Source(spark, source_dir)
     start, end = calendar_bounds(start_year, years)
-    with store.transaction() as tx:
+    with release_copies(spark), store.transaction() as tx:
         dims = build_dimensions(src, start_year, years, check=False)
         for spec in WAREHOUSE_TABLES[:-1]:
             tx.replace(spec.name, dims[spec.name], check=column_check(spec))
         written = {spec.name: tx.read(spec.name) for spec in WAREHOUSE_TABLES[:-1]}
         tx.replace(FACT_ACCOUNT_DETAILS.name, monthly_fact(src, written, start, end),
-                   sort_within=["AccountKey", "DateKey"], check=check_fact)
+                   sort_within=["AccountKey", "DateKey"], check=fact_check(written))
     return store
 
 
-
 def warehouse_initial_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star schema and report each table's row count after the build.
 
@@ -83,14 +84,14 @@ def incremental_refresh(spark: SparkSession, source_dir: str, store: TableStore,
     start, end = _calendar_range(dims[DIM_DATE.name])
     with store.transaction() as tx:
         new_dim = merge_account_dimension(old_dim, extract)
-        tx.replace(DIM_ACCOUNT.name, new_dim)
+        tx.replace(DIM_ACCOUNT.name, new_dim, check=column_check(DIM_ACCOUNT))
         dims[DIM_ACCOUNT.name] = tx.read(DIM_ACCOUNT.name)
         rows = incremental_fact_rows(src.ledger, extract, src.customer, src.currency,
                                      src.employee, src.location_table, src.location_type,
                                      dims, old_fact, start, end)
         new_rows = number_incremental_rows(rows, max_key(old_fact, "AccountDetailsKey"))
         seg = tx.append(FACT_ACCOUNT_DETAILS.name, new_rows, sort_within=["AccountKey", "DateKey"],
-                        check=check_fact)
+                        check=fact_check(dims))
         dim_after = dims[DIM_ACCOUNT.name].count()
         fact_after = fact_before + spark.read.parquet(f"{store.root}/{seg}").count()
     return [(DIM_ACCOUNT.name, dim_before, dim_after),
@@ -111,15 +112,8 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str,
 
 
 def fact_monthly_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly account fact: empty the fact table, load it, read it back."""
-    store = TableStore(spark, default_warehouse(spark, source_dir))
-    store.create_tables([FACT_ACCOUNT_DETAILS])
-    src = Source(spark, source_dir)
-    dims = build_dimensions(src, check=False)
-    with store.transaction() as tx:
-        tx.replace(FACT_ACCOUNT_DETAILS.name, monthly_fact(src, dims), sort_within=["AccountKey", "DateKey"],
-                   check=check_fact)
-    return store.read(FACT_ACCOUNT_DETAILS.name)
+    """Monthly account fact, loaded into an emptied table together with the dimensions its keys point to."""
+    return initial_build(spark, source_dir).read(FACT_ACCOUNT_DETAILS.name)
 
 
 def load_incremental_fact(spark: SparkSession, source: Source, store: TableStore,
@@ -133,21 +127,26 @@ def load_incremental_fact(spark: SparkSession, source: Source, store: TableStore
                                      source.location_type, dims, loaded, start, end)
         new_rows = number_incremental_rows(rows, max_key(loaded, "AccountDetailsKey"))
         seg = tx.append(FACT_ACCOUNT_DETAILS.name, new_rows, sort_within=["AccountKey", "DateKey"],
-                        check=check_fact)
+                        check=fact_check(dims))
         added = spark.read.parquet(f"{store.root}/{seg}").count()
     return added
 
 
-def fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Incremental daily fact into an emptied fact table, using freshly built dimensions."""
+def incremental_fact_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """Run the incremental load into an emptied fact table, using freshly built dimensions."""
     store = TableStore(spark, default_warehouse(spark, source_dir) + "/incremental")
-    store.create_tables([FACT_ACCOUNT_DETAILS])
     with store.transaction() as tx:
         tx.replace(FACT_ACCOUNT_DETAILS.name, empty_fact(spark))
     src = Source(spark, source_dir)
-    dims = build_dimensions(src, check=False)
-    load_incremental_fact(spark, src, store, dims)
-    return store.read(FACT_ACCOUNT_DETAILS.name)
+    with release_copies(spark):
+        dims = {name: stage(dim) for name, dim in build_dimensions(src, check=False).items()}
+        load_incremental_fact(spark, src, store, dims)
+    return store
+
+
+def fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incremental daily fact: the rows that the load writes into an empty table."""
+    return incremental_fact_store(spark, source_dir).read(FACT_ACCOUNT_DETAILS.name)
 
 
 def fact_in_key_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,13 +172,10 @@ def constraint_report(store: TableStore) -> DataFrame:
         parts.append(keyed.crossJoin(rows).selectExpr(
             f"stack(3, '{spec.name}', 'primary_key', primary_key, '{spec.name}', 'not_null', "
             f"not_null, '{spec.name}', 'width', width) as (table_name, rule, violations)"))
-    fact = store.read(FACT_ACCOUNT_DETAILS.name)
-    for col, dim_spec in FACT_FOREIGN_KEYS.items():
-        parent = store.read(dim_spec.name).select(F.col(dim_spec.key).alias("_k")).dropDuplicates()
-        missing = fact.join(parent, fact[col] == parent["_k"], "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-            F.lit(FACT_ACCOUNT_DETAILS.name).alias("table_name"),
-            F.lit(f"foreign_key:{col}").alias("rule"), "violations"))
+    refs = {col: (store.read(spec.name), spec.key) for col, spec in FACT_FOREIGN_KEYS.items()}
+    parts.append(unknown_references(store.read(FACT_ACCOUNT_DETAILS.name), refs).select(
+        F.lit(FACT_ACCOUNT_DETAILS.name).alias("table_name"),
+        F.concat(F.lit("foreign_key:"), "column_name").alias("rule"), "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -214,16 +210,42 @@ def reconciliation(fact: DataFrame) -> DataFrame:
                      | (F.col("expected_balance") == F.coalesce(F.col("CurrentBalance"), F.lit(0)))).alias("ok")))
 
 
-def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check the monthly fact's arithmetic row by row; fail after reporting if any row is off."""
-    src = Source(spark, source_dir)
-    fact = build_monthly_fact(src, build_dimensions(src, check=False))
-    report = stage(reconciliation(fact))
+def reconcile(store: TableStore) -> DataFrame:
+    """Check the stored fact's arithmetic row by row and publish the report; then fail if any row is off."""
+    with store.transaction() as tx:
+        tx.replace(RECONCILIATION, reconciliation(tx.read(FACT_ACCOUNT_DETAILS.name)))
+    report = store.read(RECONCILIATION)
     if report.where(~F.col("ok")).limit(1).count():
-        raise ConstraintViolation("monthly fact: a closing balance does not follow from the previous one")
+        raise ConstraintViolation(
+            f"monthly fact: a closing balance does not follow from the previous one, see {RECONCILIATION}")
     return report
 
 
+def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the monthly fact and reconcile it as stored."""
+    return reconcile(initial_build(spark, source_dir))
+
+
+def monthly_fact_report_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse and flatten its fact into one wide table for reporting tools.
+
+    Each fact row gets the attributes of the five dimension rows that its keys point to.
+    """
+    store = initial_build(spark, source_dir)
+    table = {spec.name.split(".")[1]: store.read(spec.name) for spec in WAREHOUSE_TABLES}
+    wide = (table["AccountDetails"]
+            .join(table["Account"].select("AccountKey", "AccountID", "AccountNumber"), "AccountKey")
+            .join(table["Customer"].select("CustomerKey", "CustomerId", "isActive", "CityName", "Region"), "CustomerKey")
+            .join(table["Currency"].select("CurrencyKey", F.col("Code").alias("CurrencyCode")), "CurrencyKey")
+            .join(table["Employee"].select("EmployeeKey", "EmployeeID"), "EmployeeKey")
+            .join(table["Date"].select("DateKey", "Year", "QuarterName", "MonthName"), "DateKey"))
+    with store.transaction() as tx:
+        tx.replace(MONTHLY_REPORT, wide.select(
+            "AccountID", "AccountNumber", "CustomerId", "isActive", "CityName", "Region", "CurrencyCode", "EmployeeID",
+            "DateKey", "Year", "QuarterName", "MonthName", "CurrentBalance", *FACT_MEASURE_COLUMNS))
+    return store.read(MONTHLY_REPORT)
+
+
 # ---- reference SQL (DuckDB dialect) --------------------------------------------------------
 
 _FACT_CTES = """
@@ -346,8 +368,13 @@ UNION ALL
 SELECT 'fact.AccountDetails', (SELECT count(*) FROM f), (SELECT count(*) FROM f) + (SELECT count(*) FROM r)
 """
 
-__all__ = [
-    "ConstraintViolation", "constraint_report", "reconciliation", "snapshot_reconciliation", "fact_in_key_order", "fact_incremental",
-    "fact_monthly_snapshot", "incremental_refresh", "initial_build", "load_incremental_fact",
-    "warehouse_constraint_check", "warehouse_incremental_refresh", "warehouse_initial_build",
-]
+MONTHLY_FACT_REPORT_TABLE_SQL = _FACT_CTES + """
+SELECT a.ID AS AccountID, a.AccountNumber, cu.ID AS CustomerId, cu.isActive, c.CityName, c.Region, cr.Code AS CurrencyCode,
+  a.EmployeeId AS EmployeeID, f.DateKey, CAST(year(f.DateKey) AS INTEGER) AS Year,
+  ['First', 'Second', 'Third', 'Fourth'][quarter(f.DateKey)] AS QuarterName, monthname(f.DateKey) AS MonthName,
+  f.CurrentBalance, f.InflowTransactionsQuantity, f.InflowAmount, f.OutflowTransactionsQuantity, f.OutflowAmount,
+  f.OutflowTransactionsQuantityATM, f.OutflowAmountATM
+FROM f JOIN dac ON dac.k = f.AccountKey JOIN bank_account a ON a.ID = dac.ID
+  JOIN bank_customer cu ON cu.ID = a.CustomerId JOIN bank_city c ON c.ID = cu.CityId
+  JOIN bank_currency cr ON cr.ID = a.CurrencyId
+"""
