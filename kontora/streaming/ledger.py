@@ -21,13 +21,16 @@ batch costs work in proportion to its own size.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontora.functions.dates import month_start, utc_date
 from kontora.functions.flows import count_where, is_inflow, is_outflow
+from kontora.operators.ledger import ordered_running_sum
 from kontora.plans.daily import SNAPSHOT_COLUMNS, daily_measures_sql, restate
-from kontora.runtime import default_warehouse
+from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source, read_source
 from kontora.sources.schemas import MONEY, OVERDRAFT, SOURCE_SCHEMAS
 from kontora.sources.store import TableStore
@@ -49,6 +52,8 @@ class LedgerJob:
     """A stream job: what to do with each batch's raw rows and its new rows."""
 
     tables: dict[str, str] = {}
+    #: Columns of taken rows that later batches need.
+    taken_columns = ["ID", "RecordedAt"]
 
     def __init__(self, spark: SparkSession, store: TableStore):
         self.spark = spark
@@ -68,7 +73,8 @@ class LedgerJob:
     def prepare(self) -> None:
         if self.store.property(PROGRESS) is None:
             with self.store.transaction() as tx:
-                tx.set(TAKEN, [], SOURCE_SCHEMAS["account_details"])
+                ledger = self.spark.createDataFrame([], SOURCE_SCHEMAS["account_details"])
+                tx.set(TAKEN, [], ledger.select(*self.taken_columns).schema)
                 self.setup(tx)
                 tx.set_property(PROGRESS, "-1")
 
@@ -85,14 +91,13 @@ class LedgerJob:
                 tx.set_property(PROGRESS, str(batch_id))
             return
         span = (int(bounds[0]), int(bounds[1]))
-        with self.store.transaction() as tx:
+        with release_copies(self.spark), self.store.transaction(drop_replaced=True) as tx:
             taken = (tx.read(TAKEN, within=span)
                      .where(F.col("RecordedAt").between(F.timestamp_micros(F.lit(span[0])),
                                                         F.timestamp_micros(F.lit(span[1])))))
-            fresh_rows = raw.dropDuplicates(["ID"]).join(taken.select("ID"), "ID", "left_anti")
-            seg = tx.append(TAKEN, fresh_rows, sort_within=["RecordedAt"], bounds=span)
-            fresh = self.spark.read.schema(SOURCE_SCHEMAS["account_details"]).parquet(f"{self.store.root}/{seg}")
+            fresh = stage(raw.dropDuplicates(["ID"]).join(taken.select("ID"), "ID", "left_anti").select(*raw.columns))
             self.apply(tx, raw, fresh, batch_id)
+            tx.append(TAKEN, fresh.select(*self.taken_columns), sort_within=["RecordedAt"], bounds=span)
             tx.set_property(PROGRESS, str(batch_id))
 
     def run(self, landing: str, max_files_per_trigger: int | None = None) -> None:
@@ -110,6 +115,8 @@ class LedgerJob:
 class LedgerIngest(LedgerJob):
     """Clean ledger table: each transaction ID once, seven columns unchanged."""
 
+    taken_columns = SOURCE_SCHEMAS["account_details"].names
+
     def apply(self, tx, raw, fresh, batch_id):
         return None
 
@@ -175,8 +182,12 @@ class ArrivalMonitor(LedgerJob):
 
 class MonthlyFlowsWithLateness(LedgerJob):
     DELTAS = "stream.MonthlyFlowParts"
+    CLOSED = "stream.ClosedMonths"
+    CLOSED_BEFORE = "stream.closed_before"
     CLOSE_AFTER_DAYS = 35
-    tables = {DELTAS: "AccountId bigint, month_start date, inflow_amount decimal(28,2), "
+    tables = {CLOSED: "AccountId bigint, month_start date, inflow_amount decimal(18,2), "
+                      "outflow_amount decimal(18,2), on_time_rows bigint",
+              DELTAS: "AccountId bigint, month_start date, inflow_amount decimal(28,2), "
                       "outflow_amount decimal(28,2), on_time_rows bigint, dropped_rows bigint"}
 
     def apply(self, tx, raw, fresh, batch_id):
@@ -190,41 +201,41 @@ class MonthlyFlowsWithLateness(LedgerJob):
             .alias("outflow_amount"),
             count_where(F.col("_ok")).alias("on_time_rows"), count_where(~F.col("_ok")).alias("dropped_rows"))
         tx.append(self.DELTAS, part)
+        self._close_months(tx, raw)
+
+    def _close_months(self, tx, raw: DataFrame) -> None:
+        """Write the final flows of months that the latest arrival closes, each month once."""
+        seen = raw.agg(F.max(utc_date(F.col("RecordedAt")))).collect()[0][0]
+        # The month of this day is the first that is still open.
+        open_from = (seen - _dt.timedelta(days=self.CLOSE_AFTER_DAYS)).replace(day=1)
+        before = tx.properties.get(self.CLOSED_BEFORE)
+        if before and open_from.isoformat() <= before:
+            return
+        closing = F.col("month_start") < F.lit(open_from)
+        if before:
+            closing &= F.col("month_start") >= F.lit(before).cast("date")
+        final = self._rolled_up(tx.read(self.DELTAS).where(closing))
+        tx.append(self.CLOSED, final.where("on_time_rows > 0").drop("dropped_rows"))
+        tx.set_property(self.CLOSED_BEFORE, open_from.isoformat())
 
     def result(self) -> DataFrame:
-        return self.store.read(self.DELTAS).groupBy("AccountId", "month_start").agg(
+        return self._rolled_up(self.store.read(self.DELTAS))
+
+    @staticmethod
+    def _rolled_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("AccountId", "month_start").agg(
             F.sum("inflow_amount").cast(MONEY).alias("inflow_amount"),
             F.sum("outflow_amount").cast(MONEY).alias("outflow_amount"),
             F.sum("on_time_rows").cast("bigint").alias("on_time_rows"),
             F.sum("dropped_rows").cast("bigint").alias("dropped_rows"))
 
     def closed_months(self) -> DataFrame:
-        """Rows of months already closed by the latest arrival: their flows are final."""
-        seen = self.store.read(TAKEN).agg(F.max(utc_date(F.col("RecordedAt")))).collect()[0][0]
-        closes = F.date_add(F.last_day("month_start"), self.CLOSE_AFTER_DAYS)
-        return self.result().where(closes < F.lit(seen)) if seen else self.result().limit(0)
+        """Months written when they closed: their flows are final."""
+        return self.store.read(self.CLOSED)
 
 
 # ---- overdraft alerts in arrival order ----------------------------------------------------------
 
-def ordered_running_sum(df: DataFrame, key: str, order_cols: list[str], value: Column, bucket: Column,
-                        out: str) -> DataFrame:
-    """Running sum per key in ``order_cols`` order, without one task per key.
-
-    Rows are grouped into ordered buckets (e.g. the minute of arrival): bucket
-    totals give each bucket an offset within its key, and a window inside
-    each (key, bucket) adds the rows before. A key with a third of all rows
-    is thus spread over its buckets.
-    """
-    b = df.withColumn("_b", bucket).withColumn("_v", value)
-    totals = b.groupBy(key, "_b").agg(F.sum("_v").alias("_bt"))
-    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_b", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(key, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    return (b.withColumn("_in", F.sum("_v").over(inside)).join(offsets, [key, "_b"])
-            .withColumn(out, F.col("_off") + F.col("_in")).drop("_b", "_v", "_in", "_off"))
-
-
 class OverdraftAlerts(LedgerJob):
     ALERTS = "stream.OverdraftAlerts"
     BALANCES = "stream.RunningBalances"
@@ -278,9 +289,18 @@ class LargeTransactionAlerts(LedgerJob):
         earlier = (tx.read(self.ALERTS)
                    .where(F.col("RecordedAt").between(since, F.timestamp_micros(F.lit(int(hi)))))
                    .select("ID", "AccountId", "Amount", "RecordedAt", F.lit(False).alias("_new")))
-        both = large.unionByName(earlier).withColumn("_t", F.unix_micros(F.col("RecordedAt")))
-        w = Window.partitionBy("AccountId").orderBy("_t").rangeBetween(-self.WINDOW_SECONDS * 1_000_000, 0)
-        counted = both.withColumn("large_in_7_days", F.count(F.lit(1)).over(w)).where("_new")
+        both = large.unionByName(earlier).withColumn("_t", F.unix_micros("RecordedAt"))
+        # A row's count is the account's running count at its time, less the one just before the seven days.
+        marks = F.array(F.struct(F.col("_t").alias("at"), F.lit(0).alias("mark"), F.lit(1).alias("adds")),
+                        *[F.struct(at.alias("at"), F.lit(1).alias("mark"), F.lit(0).alias("adds")) for at in
+                          (F.when(F.col("_new"), F.col("_t")),
+                           F.when(F.col("_new"), F.col("_t") - self.WINDOW_SECONDS * 1_000_000 - 1))])
+        events = both.select("ID", "AccountId", "_t", F.explode(marks).alias("_e")).select(
+            "ID", "AccountId", "_t", "_e.*").where(F.col("at").isNotNull())
+        day = F.floor(F.col("at") / 86_400_000_000)
+        ran = ordered_running_sum(events, "AccountId", ["at", "mark"], F.col("adds"), day, "_count").where("mark = 1")
+        counts = ran.groupBy("ID").agg((F.max("_count") - F.min("_count")).cast("bigint").alias("large_in_7_days"))
+        counted = large.join(counts, "ID")
         tx.append(self.ALERTS, counted.select("ID", "AccountId", "Amount", "RecordedAt", "large_in_7_days"))
 
     def result(self) -> DataFrame:
@@ -291,6 +311,7 @@ class LargeTransactionAlerts(LedgerJob):
 
 class DailySnapshotUpsert(LedgerJob):
     SNAPSHOT = "stream.DailySnapshot"
+    taken_columns = SOURCE_SCHEMAS["account_details"].names  # restating an account needs its older rows
     tables = {SNAPSHOT: "AccountID bigint, DateKey date, CurrentBalance decimal(18,2), "
                         "InflowTransactionsQuantity int, InflowAmount decimal(18,2), "
                         "OutflowTransactionsQuantity int, OutflowAmount decimal(18,2), "
