@@ -1,6 +1,7 @@
 """Approximate queries against exact answers, and the models against held-out data."""
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from kontora.plans import models, reports
@@ -69,3 +70,18 @@ def test_forecast_and_segments_cover_accounts_once(spark, location):
     segments = models.account_segments(spark, location)
     assert segments.count() == segments.select("AccountID").distinct().count()
     assert segments.select("segment").distinct().count() == 4
+
+
+def test_every_account_gets_a_forecast_for_the_same_month(spark, sf0001):
+    forecast = models.overdraft_breach_forecast(spark, sf0001)
+    rows = forecast.collect()
+    assert len(rows) == Source(spark, sf0001).account.count() == len({row.AccountID for row in rows})
+    assert {str(row.as_of_month) for row in rows} == {"2024-12-01"}
+    assert all(0 <= row.breach_probability <= 1 and row.breached_in_month is not None for row in rows)
+
+
+def test_forecast_beats_headroom_alone(spark, sf001):
+    held_out = models.breach_examples(Source(spark, sf001)).where("month >= '2024-01-01' and month < '2024-12-01'")
+    alone = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(
+        held_out.selectExpr("label", "-headroom as score"))
+    assert models.breach_model_quality(spark, sf001) > alone
