@@ -11,10 +11,12 @@ in each bucket, every class is compared with the bucket's centre, a star instead
 all pairs, and the links are confirmed on the full sets.
 
 A star can miss a link between two of its leaves, if neither is like the centre. So
-classes in buckets that are not joined up yet go to finer buckets, which need two
-equal bands and hold little but true neighbours. Each round puts a star around another
-centre there and compares it with the classes of other components, until two rounds
-in a row find no link. No bucket has a size limit, and no round forms all pairs.
+the classes in buckets that are not joined up yet are searched exactly: two sets as
+similar as asked have a shingle in common among the few that come first in each, in any
+order that all sets share. Shingles of a single component come first in that order, as
+they can't lead to another one, then the rarest. Classes of different components that
+meet there are compared, unless their counts already rule a link out. So a link is only
+missed if its two ends share no band at all. No bucket has a size limit.
 """
 
 from __future__ import annotations
@@ -24,8 +26,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from kontora.llm.tables import read_table, source_columns
 from kontora.llm.words import hash_words, mix, shingle_words
@@ -36,10 +39,8 @@ from kontora.runtime import stage
 BANDS = 30
 BAND_ROWS = 5
 BINS = BANDS * BAND_ROWS
-#: Finer buckets join each band with the bands at these distances after it.
-STEPS = (1, 2)
-#: Rounds in a row without a link after which the search ends.
-QUIET_ROUNDS = 2
+#: Classes with a common shingle are paired in blocks of about this many, so that tasks share the work.
+BLOCK = 256
 ROWS_AT_ONCE = 512
 
 _EDGES = np.array([(bin_ << 64) // BINS for bin_ in range(BINS)], dtype=np.uint64)
@@ -117,17 +118,51 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends, "node", "centre")
 
 
-def _finer_buckets(classes: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``key`` and ``node``: buckets of two equal bands, for the classes of buckets that are not joined up."""
+def _shingler(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                sets = [one.view(np.int64) for one in shingle_sets(part.column("text"), width)]
+                yield pa.record_batch({"node": part.column("node"), "label": part.column("label"),
+                                       "shingles": pa.array(sets, pa.list_(pa.int64()))})
+    return run
+
+
+def _open_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``node`` and ``label`` of the classes in buckets that hold several components."""
     known = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     open_ = (known.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .where(F.col("low") != F.col("high")).select("band", "key"))
-    nodes = known.join(open_, ["band", "key"]).select("node").distinct()
-    pairs = [F.xxhash64(F.lit(band), F.lit(step), F.get("bands", F.lit(band)), F.get("bands", F.lit((band + step) % BANDS)))
-             for step in STEPS for band in range(BANDS)]
-    keyed = stage(classes.join(nodes, "node").select("node", F.explode(F.array(*pairs)).alias("key")))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
-    return stage(keyed.join(shared, "key"))
+    return known.join(open_, ["band", "key"]).select("node", "label").distinct()
+
+
+def _possible_links(classes: DataFrame, texts: DataFrame, width: int, similarity_percent: int) -> DataFrame:
+    """Pairs (``member``, ``centre``) of ``classes`` that include every link between different components."""
+    chosen = texts.join(classes, "node").select("node", "label", "text")
+    schema = chosen.select("node", "label").schema.add("shingles", ArrayType(LongType()))
+    sets = stage(chosen.mapInArrow(_shingler(width), schema))
+    each = sets.select("node", "label", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    between = each.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("uses"), F.min("label").alias("low"), F.max("label").alias("high")
+    ).where(F.col("low") != F.col("high")).select("shingle", "uses")
+    # "left" counts a set's shingles from this one to the last. A link has at least the given share of
+    # either set in common, so its first common shingle has that many left on both sides.
+    order = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("shingle"))
+    first = stage(each.join(between, "shingle").withColumn("left", F.row_number().over(order).cast("long"))
+                  .where(100 * F.col("left") >= similarity_percent * F.col("n")))
+    blocks = F.ceil(F.col("uses") / BLOCK)
+    one = first.select("shingle", F.pmod(F.xxhash64("node"), blocks).alias("block"), F.struct("node", "label", "n", "left").alias("one"))
+    other = first.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
+                         F.struct("node", "label", "n", "left").alias("other"))
+    return (one.join(other, ["shingle", "block"])
+            .where((F.col("one.node") > F.col("other.node")) & (F.col("one.label") != F.col("other.label"))
+                   & (100 * F.least("one.n", "other.n") >= similarity_percent * F.greatest("one.n", "other.n")))
+            .groupBy(F.col("one.node").alias("member"), F.col("other.node").alias("centre"))
+            .agg(F.first(F.col("one.n") + F.col("other.n")).alias("both"),
+                 (F.count(F.lit(1)) - 1 + F.least(F.min("one.left"), F.min("other.left"))).alias("most"))
+            .where((100 + similarity_percent) * F.col("most") >= similarity_percent * F.col("both"))
+            .select("member", "centre"))
 
 
 def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
@@ -158,23 +193,9 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
                   .select(F.col("node").alias("member"), F.col("first").alias("centre")).distinct())
     links = _confirm(pairs, texts, width, similarity_percent)
     labels = _components(links)
-    finer = _finer_buckets(classes, members, labels)
-    tested, rounds, quiet = pairs, 0, 0
-    while quiet < QUIET_ROUNDS:
-        # Stars compare other components only, around a member that each round draws anew.
-        known = finer.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        turn = F.xxhash64("node", F.lit(rounds))
-        centres = known.groupBy("key").agg(
-            F.min_by(F.struct("node", "label"), turn).alias("centre"),
-            F.min("label").alias("low"), F.max("label").alias("high")).where(F.col("low") != F.col("high"))
-        fresh = stage(known.join(centres, "key").where(F.col("label") != F.col("centre.label"))
-                      .select(F.greatest("node", "centre.node").alias("member"), F.least("node", "centre.node").alias("centre"))
-                      .distinct().join(tested, ["member", "centre"], "left_anti"))
-        found = _confirm(fresh, texts, width, similarity_percent)
-        tested, rounds, quiet = tested.unionByName(fresh), rounds + 1, quiet + 1
-        if found.limit(1).count():
-            links, quiet = links.unionByName(found), 0
-            labels = _components(links)
+    possible = _possible_links(_open_classes(members, labels), texts, width, similarity_percent)
+    missed = _confirm(stage(possible.join(pairs, ["member", "centre"], "left_anti")), texts, width, similarity_percent)
+    labels = _components(links.unionByName(missed))
 
     groups = classes.join(labels, "node", "left").select(
         "digest", F.coalesce("label", "node").getField("doc_id").alias("component"), F.lit(True).alias("linked"))
