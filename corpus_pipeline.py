@@ -4,8 +4,8 @@ Each stage takes all documents that the one before kept and returns a DataFrame,
 is written as Parquet and read again as the next stage's input, so a stage can be
 rerun by itself. All stages but the last return the columns of ``documents``.
 
-Decisions are joined back by ``doc_id``: rows that share an id share its fate, and rows
-without an id are never dropped as duplicates.
+Both stages that drop duplicates number the rows of their input and decide by that number,
+so exactly one row of each group stays, also where ids repeat or are missing.
 """
 
 from __future__ import annotations
@@ -28,19 +28,25 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_documents(docs, model, score_column="_score").where(F.col("_score") >= THRESHOLD).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A written copy of the rows with a number for each, so that every later read finds the same numbers."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with the same text."""
-    return _without(docs, group_duplicates(docs))
+    rows = _numbered(docs)
+    # Rows that share the owner's id and length are all marked; the first of them stays.
+    marked = stage(group_duplicates(rows, row_column="_row").where("kept").select("text_sha256", "row"))
+    kept = marked.groupBy("text_sha256").agg(F.min("row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, link_similar(docs))
-
-
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    dropped = stage(decisions.where(~F.col("kept")).select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    dropped = stage(link_similar(rows, row_column="_row").where("not kept").select(F.col("row").alias("_row")))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

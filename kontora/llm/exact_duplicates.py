@@ -192,7 +192,8 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
         "owner": pa.array(owner, pa.int64()), "copies": pa.array(copies, pa.int64())})
 
 
-def group_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def group_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                     row_column: str | None = None) -> DataFrame:
     """For each document, the one that stays of all documents with the same text.
 
     Texts are the same if they are identical after deleting ASCII white space;
@@ -201,12 +202,14 @@ def group_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256`` (of the compared text). Repeated rows each count; those
     with the owner's id and length are all ``kept``. Other columns are ignored,
-    and an empty table gives an empty result.
+    but for ``row_column``, which the result has as ``row``, to tell such rows
+    apart. An empty table gives an empty result.
     """
-    rows = source_columns(documents, {"doc_id": id_column, "text": text_column})
-    rows = rows.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    row = ["row"] if row_column else []
+    rows = source_columns(documents, {"doc_id": id_column, "text": text_column} | dict.fromkeys(row, row_column))
+    rows = rows.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *row)
     texts = rows.select(
-        "doc_id", F.length("text").cast("long").alias("characters"),
+        "doc_id", *row, F.length("text").cast("long").alias("characters"),
         F.regexp_replace("text", WHITE_SPACE, "").cast("binary").alias("content"))
     texts = texts.select("*", F.octet_length("content").cast("long").alias("size"),
                          F.unhex(F.sha2("content", 256)).alias("digest"))
@@ -216,12 +219,12 @@ def group_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
               .repartition("size", "digest")
               .mapInArrow(_merge_texts, OWNERS)
               .select("size", "digest", "longest", "owner", "copies"))
-    return (texts.select("doc_id", "characters", "size", "digest")
+    return (texts.select("doc_id", *row, "characters", "size", "digest")
             .join(owners, ["size", "digest"])
             .select("doc_id", F.col("owner").alias("keep_id"), F.col("copies").alias("group_size"),
                     (F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("characters") == F.col("longest")))
                     .alias("kept"),
-                    F.lower(F.hex("digest")).alias("text_sha256")))
+                    F.lower(F.hex("digest")).alias("text_sha256"), *row))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

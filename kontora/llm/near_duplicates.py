@@ -166,7 +166,7 @@ def _possible_links(classes: DataFrame, texts: DataFrame, width: int, similarity
 
 
 def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
-                 similarity_percent: int = 80) -> DataFrame:
+                 similarity_percent: int = 80, row_column: str | None = None) -> DataFrame:
     """Group documents that are linked by similarity, directly or through others.
 
     Two documents are linked if their sets of ``width``-word shingles have a Jaccard
@@ -176,9 +176,13 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     ``component_id`` (the smallest id reachable, itself included) and ``kept`` (whether
     that is its own id). A NULL id comes first in that order. Repeated rows are copies of
     each other, and an empty table gives an empty result.
+
+    Ids may repeat. If ``row_column`` names a column with a different whole number in each
+    row, the result has it as ``row``, and exactly one row of each group is ``kept``.
     """
-    rows = source_columns(documents, {"doc_id": id_column, "text": text_column}).select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
+    names = {"doc_id": id_column, "text": text_column} | ({"row": row_column} if row_column else {})
+    rows = source_columns(documents, names).select(
+        F.col("doc_id").cast("long"), (F.col("row").cast("long") if row_column else F.xxhash64("text")).alias("content"), "text")
     sketches = stage(rows.mapInArrow(_sketcher(width), SKETCH))
     node = F.struct("doc_id", "content")
     classes = stage(sketches.where("n_shingles > 0").groupBy("digest").agg(
@@ -198,11 +202,13 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     labels = _components(links.unionByName(missed))
 
     groups = classes.join(labels, "node", "left").select(
-        "digest", F.coalesce("label", "node").getField("doc_id").alias("component"), F.lit(True).alias("linked"))
-    return (sketches.join(groups, "digest", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("linked"), F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+        "digest", F.coalesce("label", "node").alias("first"))
+    found = sketches.join(groups, "digest", "left").withColumn("first", F.coalesce("first", node))
+    component = F.col("first.doc_id")
+    if row_column:
+        return found.select("doc_id", "n_shingles", component.alias("component_id"), (node == F.col("first")).alias("kept"),
+                            F.col("content").alias("row"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
