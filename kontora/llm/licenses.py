@@ -3,8 +3,11 @@
 A document's words that also occur in some wording mark where to look: stretches with
 enough of them close together. There, text and wording are aligned. Words that occur
 once in both are anchors, the longest run of anchors in the same order is kept, and the
-gaps between anchors are aligned the same way. The share of the wording's words that
-found a partner is its coverage.
+gaps between anchors are aligned the same way; a gap without anchors gets its longest
+common subsequence. The share of the wording's words that found a partner is its coverage.
+
+Every place where a notice can begin is tried by itself, so neither stray words nor
+another notice nearby hide one.
 """
 
 from __future__ import annotations
@@ -82,9 +85,30 @@ def align(left: list, right: list) -> list[tuple[int, int]]:
         bounds = [(a - 1, c - 1), *kept, (b, d)]
         if kept:
             pending += [(p + 1, q, r + 1, s) for (p, r), (q, s) in zip(bounds, bounds[1:])]
+        else:
+            pairs += [(a + at, c + place) for at, place in _common_subsequence(left[a:b], right[c:d])]
     return sorted(pairs)
 
 
+def _common_subsequence(left: list, right: list) -> list[tuple[int, int]]:
+    """Index pairs of the longest common subsequence, as early in ``left`` as possible."""
+    # best[i][j]: its length for left[i:] and right[j:]
+    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for i in range(len(left) - 1, -1, -1):
+        for j in range(len(right) - 1, -1, -1):
+            best[i][j] = best[i + 1][j + 1] + 1 if left[i] == right[j] else max(best[i + 1][j], best[i][j + 1])
+    pairs, i, j = [], 0, 0
+    while i < len(left) and j < len(right):
+        if left[i] == right[j]:
+            pairs.append((i, j))
+            i, j = i + 1, j + 1
+        elif best[i][j + 1] >= best[i + 1][j]:
+            j += 1
+        else:
+            i += 1
+    return pairs
+
+
 def _longest_increasing(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest subsequence with increasing second parts."""
     tops: list[int] = []
@@ -119,14 +143,24 @@ def _scanner(wordings: list[tuple[str, str]], coverage: float, gap: int):
             counts = np.bincount(found[stretch], minlength=len(vocabulary))
             if np.minimum(counts, uses[number]).sum() < reach[number]:
                 continue
-            # A stretch may hold several notices: look around each place of the rarest word that it has.
-            rarest = min(wording[counts[wording] > 0].tolist(), key=lambda word: counts[word])
-            for at in stretch[found[stretch] == rarest]:
-                near = stretch[np.abs(hits[stretch] - hits[at]) <= len(wording) + gap]
-                pairs = align(found[near].tolist(), wording.tolist())
+            # The first aligned word of a notice is one of these, as too many would be missing before any other.
+            opening = np.isin(found[stretch], wording[:len(wording) - reach[number] + 1])
+            places, size = hits[stretch], len(wording)
+            ends = np.searchsorted(places, places + 2 * (size + gap), side="right")
+            for at in np.flatnonzero(opening):
+                wide = found[stretch[at:ends[at]]]
+                if np.minimum(np.bincount(wide, minlength=len(vocabulary)), uses[number]).sum() < reach[number]:
+                    continue
+                # As many words as the wording has, then more, for notices with other words between their own.
+                pairs = align(wide[:size].tolist(), wording.tolist())
+                more = align(wide.tolist(), wording.tolist())
+                last = places[at + pairs[-1][0]] if len(pairs) >= reach[number] else None
+                # What follows a found notice belongs to it only if it is too short for another one.
+                if len(more) > len(pairs) and (last is None or places[at + more[-1][0]] - last < reach[number]):
+                    pairs = more
                 if len(pairs) >= reach[number]:
-                    yield (len(pairs), wordings[number][0], len(pairs) / len(wording),
-                           int(hits[near[pairs[0][0]]]), int(hits[near[pairs[-1][0]]]))
+                    yield (len(pairs), wordings[number][0], len(pairs) / size,
+                           int(places[at + pairs[0][0]]), int(places[at + pairs[-1][0]]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,9 +189,9 @@ def _scanner(wordings: list[tuple[str, str]], coverage: float, gap: int):
 
 
 def _best(notices: list[tuple]) -> list[tuple]:
-    """Of overlapping notices, the one with most aligned words, then the best covered, in order of place."""
+    """Of overlapping notices, the one with most aligned words, then the best covered, then the shortest, in order of place."""
     kept: list[tuple] = []
-    for one in sorted(set(notices), key=lambda notice: (-notice[0], -notice[2], notice)):
+    for one in sorted(set(notices), key=lambda notice: (-notice[0], -notice[2], notice[4] - notice[3], notice)):
         if all(one[4] < other[3] or one[3] > other[4] for other in kept):
             kept.append(one)
     return sorted(kept, key=lambda notice: notice[3])

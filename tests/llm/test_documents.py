@@ -189,7 +189,18 @@ def test_licenses(spark):
     assert found[0].first_word == 500 and found[0].last_word == 504 and found[2].coverage < 1
 
 
+def test_licenses_beside_stray_words_and_other_notices(spark):
+    # Made-up texts around usual notices.
+    gpl = "This software is licensed under the GNU General Public License, version 3."
+    rows = [(1, f"{gpl} {'this is the text and ' * 8} work of this kind", "a"), (2, f"this is the work {'and this is the text ' * 8} {gpl}", "a"),
+            (3, "The code is released under the MIT License. Docs are released under the MIT License. See the file", "a")]
+    found = licenses.find_licenses(documents(spark, rows)).orderBy("doc_id", "first_word").collect()
+    assert [(r.doc_id, r.license, r.first_word, r.last_word) for r in found] == [
+        (1, "GPL-3.0", 0, 11), (2, "GPL-3.0", 44, 55), (3, "MIT", 3, 7), (3, "MIT", 10, 14)]
+
+
 def test_patience_alignment():
+    assert licenses.align(list("abab"), list("bbaa")) in ([(0, 2), (2, 3)], [(1, 0), (3, 1)], [(1, 0), (2, 2)])
     assert licenses.align(list("xabcyd"), list("abczd")) == [(1, 0), (2, 1), (3, 2), (5, 4)]
     assert licenses.align([], [1]) == []
 
