@@ -30,6 +30,23 @@ COVERAGE = 0.85
 #: Foreign words in a row that may interrupt a notice, such as names and years.
 GAP = 12
 
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as
+    published by the Free Software Foundation, {}"""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution. """
+_BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission. """
+_BSD_WARRANTY = """This software is provided by the copyright holders and contributors "as is" and any express or implied
+    warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular
+    purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect,
+    incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of substitute
+    goods or services; loss of use, data, or profits; or business interruption) however caused and on any theory of
+    liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of
+    the use of this software, even if advised of the possibility of such damage."""
+
 #: Usual wordings of licence notices.
 WORDINGS = [
     ("MIT", "Released under the MIT License."),
@@ -45,17 +62,25 @@ WORDINGS = [
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version."""),
-    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met: Redistributions of source code must retain the above copyright
-        notice, this list of conditions and the following disclaimer."""),
+    *[(name, _GNU.format(title, version)) for name, title, number in [
+        ("GPL-2.0", "General Public", "2"), ("GPL-3.0", "General Public", "3"), ("LGPL-2.1", "Lesser General Public", "2.1"),
+        ("LGPL-3.0", "Lesser General Public", "3"), ("AGPL-3.0", "Affero General Public", "3")]
+      for version in (f"version {number} of the License.",
+                      f"either version {number} of the License, or (at your option) any later version.")],
+    ("BSD-2-Clause", _BSD), ("BSD-2-Clause", _BSD + _BSD_WARRANTY),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES), ("BSD-3-Clause", _BSD + _BSD_NAMES + _BSD_WARRANTY),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 ]
+#: Words that tell a licence from its siblings: a notice needs all of them that its wording has.
+TELLING = {"GPL-2.0": "2", "GPL-3.0": "3", "LGPL-2.1": "lesser 2 1", "LGPL-3.0": "lesser 3", "AGPL-3.0": "affero 3",
+           "BSD-3-Clause": "endorse promote", "CC-BY-SA-4.0": "sa", "CC-BY-NC-4.0": "nc", "CC-BY-ND-4.0": "nd",
+           "CC-BY-NC-SA-4.0": "nc sa", "CC-BY-NC-ND-4.0": "nc nd"}
 
 #: Between words: everything but letters and digits of ASCII, and characters beyond ASCII.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -130,6 +155,8 @@ def _scanner(wordings: list[tuple[str, str]], coverage: float, gap: int):
     words, offsets = hash_words(plain)
     known = [words[offsets[i]:offsets[i + 1]] for i in range(len(wordings))]
     vocabulary = np.unique(words)
+    telling = [set(np.flatnonzero(np.isin(wording, hash_words(pa.array([TELLING.get(name, "")]))[0])).tolist())
+               for (name, _), wording in zip(wordings, known)]
     # How often each wording has each known word.
     uses = np.stack([np.bincount(np.searchsorted(vocabulary, wording), minlength=len(vocabulary)) for wording in known])
     reach = np.ceil(coverage * np.array([len(wording) for wording in known]) - 1e-9).astype(int)
@@ -158,7 +185,7 @@ def _scanner(wordings: list[tuple[str, str]], coverage: float, gap: int):
                 # What follows a found notice belongs to it only if it is too short for another one.
                 if len(more) > len(pairs) and (last is None or places[at + more[-1][0]] - last < reach[number]):
                     pairs = more
-                if len(pairs) >= reach[number]:
+                if len(pairs) >= reach[number] and telling[number].issubset(place for _, place in pairs):
                     yield (len(pairs), wordings[number][0], len(pairs) / size,
                            int(places[at + pairs[0][0]]), int(places[at + pairs[-1][0]]))
 

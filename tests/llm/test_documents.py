@@ -199,6 +199,23 @@ def test_licenses_beside_stray_words_and_other_notices(spark):
         (1, "GPL-3.0", 0, 11), (2, "GPL-3.0", 44, 55), (3, "MIT", 3, 7), (3, "MIT", 10, 14)]
 
 
+def test_licenses_with_similar_wordings(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published "
+              "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    two = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+        the following disclaimer in the documentation and/or other materials provided with the distribution."""
+    three = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission."""
+    texts = {"GPL-2.0": header.format("General Public", "2"), "GPL-3.0": header.format("General Public", "3"),
+             "LGPL-2.1": header.format("Lesser General Public", "2.1"), "LGPL-3.0": header.format("Lesser General Public", "3"),
+             "AGPL-3.0": header.format("Affero General Public", "3"), "BSD-2-Clause": two, "BSD-3-Clause": f"{two} {three}",
+             "CC-BY-4.0": "Licensed under CC BY 4.0.", "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0."}
+    found = licenses.find_licenses(documents(spark, [(i, text, "a") for i, text in enumerate(texts.values())])).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.license) for r in found] == list(enumerate(texts))
+
+
 def test_patience_alignment():
     assert licenses.align(list("abab"), list("bbaa")) in ([(0, 2), (2, 3)], [(1, 0), (3, 1)], [(1, 0), (2, 2)])
     assert licenses.align(list("xabcyd"), list("abczd")) == [(1, 0), (2, 1), (3, 2), (5, 4)]
