@@ -10,6 +10,9 @@ address is blocked, else the default holds.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +58,34 @@ def apply_rules(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
     return urls.withColumns({"rule": rule, "decision": decision})
 
 
+def _join(page: str | None, base: str, target: str) -> str:
+    """A target as an absolute URL, seen from a page and the base that it states."""
+    try:
+        return urljoin(urljoin(page or "", base), target)
+    except ValueError:  # not a URL, such as an unclosed bracket in the host
+        return ""
+
+
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """``url`` and ``target`` of the canonical links and immediate redirects that pages state, if absolute."""
+    """``url`` and ``target`` of the canonical links and redirects that pages state.
+
+    Relative targets are resolved against the page's base, which is its own URL if it states
+    no other. Targets that are no http(s) address then are left out.
+    """
     tags = F.regexp_extract_all(html_column, F.lit(
         r"""(?is)<(?:link\b[^>]*\brel\s*=\s*["']?canonical\b|meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*>"""), F.lit(0))
     before = F.regexp_extract_all(html_column, F.lit(r"""(?is)<link\b[^>]*\bhref[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""), F.lit(0))
-    found = pages.select(F.col(url_column).alias("url"), F.explode(F.array_union(tags, before)).alias("tag"))
-    target = F.regexp_extract("tag", r"""(?is)\b(?:href|url)\s*=\s*["']?\s*(https?://[^"'\s>]+)""", 1)
-    return found.select("url", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("target")).where("target != ''")
+
+    @F.arrow_udf("string")
+    def resolve(page: pa.Array, base: pa.Array, target: pa.Array) -> pa.Array:
+        return pa.array(map(_join, page.to_pylist(), base.to_pylist(), target.to_pylist()), pa.string())
+
+    base = F.regexp_extract(html_column, r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?\s*([^"'\s>]+)""", 1)
+    found = pages.select(F.col(url_column).alias("url"), base.alias("base"), F.explode(F.array_union(tags, before)).alias("tag"))
+    target = F.regexp_extract("tag", r"""(?is)\b(?:href|url)\s*=\s*["']?\s*([^"'\s>]+)""", 1)
+    plain = [F.replace(one, F.lit("&amp;"), F.lit("&")) for one in (F.col("base"), target)]
+    return (found.where(target != "").select("url", resolve("url", *plain).alias("target"))
+            .where(F.col("target").rlike("(?i)^https?://[^/?#]")))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]], url_column: str = "url",

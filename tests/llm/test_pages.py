@@ -51,3 +51,15 @@ def test_links_that_pages_state(spark):
         ("http://a.org/7", "<link rel=stylesheet href='http://a.org/8'>"), ("http://a.org/9", None)], "url string, html string")
     assert {(r.url[-1], r.target) for r in url_rules.page_links(pages).collect()} == {
         ("1", "http://a.org/2"), ("3", "http://a.org/4?b=1&c=2"), ("5", "http://a.org/6")}
+
+
+def test_relative_links_that_pages_state(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [("http://a.org/x/1?q", canonical.format("/en/1"), "http://a.org/en/1"), ("http://a.org/x/2", refresh.format("new"), "http://a.org/x/new"),
+            ("https://a.org/x/3", canonical.format("//b.org/3"), "https://b.org/3"), ("http://a.org/x/4", refresh.format("../4"), "http://a.org/4"),
+            ("http://a.org/5", '<base href="/en/">' + canonical.format("5"), "http://a.org/en/5"), ("http://a.org", canonical.format("6"), "http://a.org/6"),
+            ("http://a.org/7", canonical.format("mailto:a"), None), (None, canonical.format("/8"), None), ("http://a.org/9", canonical.format("http://[x"), None)]
+    pages = spark.createDataFrame([row[:2] for row in rows], "url string, html string")
+    assert {tuple(row) for row in url_rules.page_links(pages).collect()} == {(url, target) for url, _, target in rows if target}
+    blocked = spark.createDataFrame([("http://e.org/1", canonical.format("//b.net/es/1"))], "url string, html string")
+    assert url_rules.judge_urls(blocked, url_rules.page_links(blocked), url_rules.RULES).first().verdict == "block"
