@@ -10,13 +10,20 @@ Documents with equal sets are one class, whatever their number. Only classes go
 in each bucket, every class is compared with the bucket's centre, a star instead of
 all pairs, and the links are confirmed on the full sets.
 
-A star can miss a link between two of its leaves, if neither is like the centre. So
-the classes in buckets that are not joined up yet are searched exactly: two sets as
-similar as asked have a shingle in common among the few that come first in each, in any
-order that all sets share. Shingles of a single component come first in that order, as
-they can't lead to another one, then the rarest. Classes of different components that
-meet there are compared, unless their counts already rule a link out. So a link is only
-missed if its two ends share no band at all. No bucket has a size limit.
+A star can miss a link between two of its leaves, if neither is like the centre. So the
+classes in buckets that are not joined up yet are dealt again, into many finer buckets: each
+combines more values of the sketch, picked at random, and has three centres of its own. Documents that
+merely share a passage part there, and similar ones still meet many times. The number of
+comparisons stays in proportion to the number of classes, whatever the size of a group.
+
+With ``exact``, those classes are searched for every link instead: two sets as similar as asked have a
+shingle in common among the few that come first in each, in any order that all sets share.
+Shingles of a single component come first in that order, as they can't lead to another
+one, then the rarest. Classes of different components that meet there are compared, unless
+their counts already rule a link out. That takes time with the square of a group of half-similar
+documents. A link is then only missed if its two ends share no band at all.
+
+No bucket has a size limit.
 """
 
 from __future__ import annotations
@@ -42,6 +49,8 @@ BINS = BANDS * BAND_ROWS
 #: Classes with a common shingle are paired in blocks of about this many, so that tasks share the work.
 BLOCK = 256
 ROWS_AT_ONCE = 512
+#: Values of the sketch that each finer bucket combines. Half of the buckets are finer still, for very large groups.
+FINER = [np.random.default_rng(table).permutation(BINS)[:10 if table < 100 else 20] for table in range(200)]
 
 _EDGES = np.array([(bin_ << 64) // BINS for bin_ in range(BINS)], dtype=np.uint64)
 #: For each bin, the order in which it tries the others while it is empty.
@@ -50,8 +59,16 @@ _PROBES = np.stack([np.random.default_rng(bin_).permutation(BINS) for bin_ in ra
 SKETCH = "doc_id long, content long, n_shingles long, digest binary, bands array<long>"
 
 
+def combine(columns: np.ndarray) -> np.ndarray:
+    """One key for each row of values."""
+    keys = np.zeros(len(columns), dtype=np.uint64)
+    for column in columns.T:
+        keys = mix(keys * np.uint64(31) + column)
+    return keys
+
+
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Band keys of a sorted array of distinct 64-bit hashes, not empty."""
+    """One value for each bin of a sorted array of distinct 64-bit hashes, not empty."""
     first = np.searchsorted(shingles, _EDGES)
     filled = first < np.append(first[1:], len(shingles))
     values = shingles[np.minimum(first, len(shingles) - 1)]
@@ -59,10 +76,16 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
         empty = np.flatnonzero(~filled)
         lent = _PROBES[empty]
         values[empty] = values[lent[np.arange(len(empty)), filled[lent].argmax(axis=1)]]
-    keys = np.zeros(BANDS, dtype=np.uint64)
-    for column in values.reshape(BANDS, BAND_ROWS).T:
-        keys = mix(keys * np.uint64(31) + column)
-    return keys
+    return values
+
+
+def bands(shingles: np.ndarray) -> np.ndarray:
+    return combine(sketch(shingles).reshape(BANDS, BAND_ROWS))
+
+
+def finer_keys(shingles: np.ndarray) -> np.ndarray:
+    values = sketch(shingles)
+    return np.concatenate([combine(values[np.stack(FINER[:100])]), combine(values[np.stack(FINER[100:])])])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -81,7 +104,7 @@ def _sketcher(width: int):
                     "doc_id": part.column("doc_id"), "content": part.column("content"),
                     "n_shingles": pa.array([len(one) for one in sets], pa.int64()),
                     "digest": pa.array([hashlib.blake2b(one.tobytes(), digest_size=16).digest() for one in sets]),
-                    "bands": pa.array([sketch(one).view(np.int64) if len(one) else None for one in sets],
+                    "bands": pa.array([bands(one).view(np.int64) if len(one) else None for one in sets],
                                       pa.list_(pa.int64()))})
     return run
 
@@ -137,6 +160,35 @@ def _open_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
     return known.join(open_, ["band", "key"]).select("node", "label").distinct()
 
 
+def _finer_keyer(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                sets = shingle_sets(part.column("text"), width)
+                yield pa.record_batch({"node": part.column("node"), "label": part.column("label"),
+                                       "n": pa.array([len(one) for one in sets], pa.int64()),
+                                       "keys": pa.array([finer_keys(one).view(np.int64) for one in sets], pa.list_(pa.int64()))})
+    return run
+
+
+def _finer_stars(classes: DataFrame, texts: DataFrame, width: int, similarity_percent: int) -> DataFrame:
+    """Pairs (``member``, ``centre``) of ``classes`` of different components that share a finer bucket."""
+    chosen = texts.join(classes, "node").select("node", "label", "text")
+    schema = chosen.select("node", "label").schema.add("n", LongType()).add("keys", ArrayType(LongType()))
+    keyed = stage(chosen.mapInArrow(_finer_keyer(width), schema)).select(
+        F.struct("node", "label", "n").alias("one"), F.posexplode("keys").alias("table", "key"))
+    # Each bucket picks its centres anew, so that two leaves of one are less likely to be leaves of the next.
+    draw = F.xxhash64("one.node", "table")
+    centres = keyed.groupBy("table", "key").agg(
+        F.array(F.min_by("one", draw), F.max_by("one", draw), F.min_by("one", F.xxhash64(draw))).alias("centres"),
+        F.min("one.label").alias("low"), F.max("one.label").alias("high")).where(F.col("low") != F.col("high"))
+    return (keyed.join(centres.select("table", "key", F.explode("centres").alias("centre")), ["table", "key"])
+            .where((F.col("one.label") != F.col("centre.label"))
+                   & (100 * F.least("one.n", "centre.n") >= similarity_percent * F.greatest("one.n", "centre.n")))
+            .select(F.col("one.node").alias("member"), F.col("centre.node").alias("centre")).distinct())
+
+
 def _possible_links(classes: DataFrame, texts: DataFrame, width: int, similarity_percent: int) -> DataFrame:
     """Pairs (``member``, ``centre``) of ``classes`` that include every link between different components."""
     chosen = texts.join(classes, "node").select("node", "label", "text")
@@ -166,7 +218,7 @@ def _possible_links(classes: DataFrame, texts: DataFrame, width: int, similarity
 
 
 def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
-                 similarity_percent: int = 80, row_column: str | None = None) -> DataFrame:
+                 similarity_percent: int = 80, row_column: str | None = None, exact: bool = False) -> DataFrame:
     """Group documents that are linked by similarity, directly or through others.
 
     Two documents are linked if their sets of ``width``-word shingles have a Jaccard
@@ -177,6 +229,9 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     that is its own id). A NULL id comes first in that order. Repeated rows are copies of
     each other, and an empty table gives an empty result.
 
+    Very large groups of texts that are half alike may hide a link between two of them; ``exact`` finds it, at a
+    cost that grows with the square of such a group.
+
     Ids may repeat. If ``row_column`` names a column with a different whole number in each
     row, the result has it as ``row``, and exactly one row of each group is ``kept``.
     """
@@ -197,7 +252,8 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
                   .select(F.col("node").alias("member"), F.col("first").alias("centre")).distinct())
     links = _confirm(pairs, texts, width, similarity_percent)
     labels = _components(links)
-    possible = _possible_links(_open_classes(members, labels), texts, width, similarity_percent)
+    search = _possible_links if exact else _finer_stars
+    possible = search(_open_classes(members, labels), texts, width, similarity_percent)
     missed = _confirm(stage(possible.join(pairs, ["member", "centre"], "left_anti")), texts, width, similarity_percent)
     labels = _components(links.unionByName(missed))
 

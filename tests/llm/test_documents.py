@@ -82,7 +82,8 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(sets[i]), component[i], component[i] == i) for i in sets}
 
 
-def test_near_duplicates_find_every_link_among_half_similar_texts(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_near_duplicates_find_every_link_among_half_similar_texts(spark, exact):
     # Made-up texts of 24 passages with two versions each, most of them just too different to be linked.
     pick, passages = random.Random(1), [(prose(i, 5), prose(100 + i, 5)) for i in range(24)]
     texts = sorted({" ".join(rare if pick.random() < 0.12 else usual for usual, rare in passages) for _ in range(1200)})
@@ -94,7 +95,7 @@ def test_near_duplicates_find_every_link_among_half_similar_texts(spark):
     linked = 100 * common >= 80 * (sizes[:, None] + sizes - common)
     for _ in texts:
         component = np.where(linked, component, len(texts)).min(axis=1)
-    got = near_duplicates.link_similar(documents(spark, [(i, text, "a") for i, text in enumerate(texts)]), width=3).collect()
+    got = near_duplicates.link_similar(documents(spark, [(i, text, "a") for i, text in enumerate(texts)]), width=3, exact=exact).collect()
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component.tolist()))
 
 
