@@ -147,5 +147,5 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = stage(read_table(spark, folder, "documents").select(
         "doc_id", "source", word_count(F.col("text")).alias("size")))
     mixed = mix_sources(documents, cyclic_weights(documents, "source", WEIGHTS))
-    return mixed.select("doc_id", "source", "size", "source_size", "target",
-                        (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")

@@ -204,7 +204,8 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     texts = source_columns(documents, {"doc_id": "doc_id", "text": "text"})
     rows = (texts.join(F.broadcast(known), "doc_id").select("label", "text")
-            .mapInArrow(_sample_features, "label int, columns binary, values binary").toArrow())
+            .mapInArrow(_sample_features, "label int, columns binary, values binary")
+            .limit(sample_rows).toArrow())  # ids may repeat
     if not rows.num_rows:
         return fit(Features(*[np.zeros(0, dtype=np.int64)] * 2, np.zeros(1, dtype=np.int64)), np.zeros(0))
     columns = [np.frombuffer(row, dtype=np.int32) for row in rows["columns"].to_pylist()]

@@ -1,5 +1,9 @@
 """HTML extraction and URL rules on small made-up pages."""
 
+import time
+
+import pytest
+
 from kontora.llm import extraction, url_rules
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body>
@@ -18,6 +22,35 @@ def test_main_text_leaves_out_page_furniture():
         "Another paragraph with a fair number of words in it.")
 
 
+BODY = """<h1>Title</h1><p>A first paragraph with quite a few plain words in it.<p class="alert">Mind this warning.
+<p>A second one follows, and has some more of them."""
+TEXT = ("Title\n\nA first paragraph with quite a few plain words in it.\n\nMind this warning.\n\n"
+        "A second one follows, and has some more of them.")
+LINKS = "<ul><li><a href=1>One page</a><li><a href=2>Two pages</a><li><a href=3>Three pages</a></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap">{}</div>', '<div class="page no-sidebar">{}</div>', "<form>{}</form>",
+    "<form id=search><main>{}</main></form>", '<section class="widget"><article>{}</article></section>',
+    LINKS + "<div>{}</div>", LINKS + "{}", "{}" + LINKS, "<div><a href=1>One</a> <a href=2>Two</a> <a href=3>Three</a></div>{}",
+    '<div class="page no-sidebar"><div>{}</div><div id=comments><article><p>' + "A reader thinks so too. " * 50 + "</article></div></div>"])
+def test_article_survives_its_surroundings(page):
+    assert extraction.main_text("<body><header>Site</header>" + page.format(BODY) + "<footer>Imprint</footer>") == TEXT
+
+
+def test_title_in_the_header_of_an_article_stays():
+    html = f'<nav>{LINKS}</nav><article><header class="entry-header"><h1>First</h1></header>{BODY}{LINKS}</article>'
+    assert extraction.main_text(html) == f"First\n\n{TEXT}\n\nOne page\n\nTwo pages\n\nThree pages"
+
+
+def test_deep_pages_take_linear_time():
+    def seconds(depth):
+        start = time.process_time()
+        assert extraction.main_text("<div>some words" * depth).count("some words") == depth
+        return time.process_time() - start
+    assert seconds(50_000) < 60 * max(seconds(5_000), 0.05)
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>"), (4, "plain words only"), (5, "<article><p>" + "word " * 50_000 + "</article>"), (5, "<<<&#xZ;")]
     pages = spark.createDataFrame([(i, html, "old") for i, html in rows], "page_id int, html string, text string")
