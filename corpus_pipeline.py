@@ -53,9 +53,10 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until each source has its target share of words."""
     sizes = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("_size")))
     weights = cyclic_weights(sizes, "source", WEIGHTS)
-    mixed = mix_sources(docs.withColumn("_size", word_count(F.col("text"))), weights, size_column="_size")
+    # Whole rows travel as one column, so that their names can't clash with the mix's own.
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("_size"), F.struct(*docs.columns).alias("_document"))
     copies = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
-    return mixed.where("copies > 0").select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    return mix_sources(rows, weights, size_column="_size").where("copies > 0").select("_document", copies).select("_document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
