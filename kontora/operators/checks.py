@@ -79,10 +79,52 @@ def require_columns(df: DataFrame, table: str, required: list[str], widths: dict
         raise ConstraintViolation(f"{table}: {detail}")
 
 
-def require_unique(df: DataFrame, table: str, key: str) -> None:
-    n = count_primary_key_violations(df, key).collect()[0]["violations"]
-    if n:
-        raise ConstraintViolation(f"{table}: {n} rows with a NULL or repeated {key}")
+def ruled(df: DataFrame, table: str, required: list[str], widths: dict[str, int]) -> DataFrame:
+    """The same rows, but the job that writes them fails on a NULL in a required column or an over-long string.
+
+    So the rules cost no pass of their own, and a rejected load stops at its first bad row.
+    """
+    def fail(column: str, rule: str) -> Column:
+        return F.raise_error(F.lit(f"{table}: {column} {rule}"))
+
+    columns = []
+    for name in df.columns:
+        value = F.col(name)
+        if name in widths:
+            value = F.when(too_long(name, widths[name]), fail(name, "too_long")).otherwise(value)
+        if name in required:
+            value = F.when(F.col(name).isNull(), fail(name, "null")).otherwise(value)
+        columns.append(value.alias(name))
+    return df.select(*columns)
+
+
+def _number(df: DataFrame, column: str) -> Column:
+    """A key as a whole number, so that keys of all kinds fit into one column."""
+    return (F.unix_date(column) if dict(df.dtypes)[column] == "date" else F.col(column)).cast("bigint")
+
+
+def require_keys(rows: DataFrame, table: str, key: str, refs: dict[str, tuple[DataFrame, str]] | None = None) -> int | None:
+    """Fail when a key is NULL or repeated, or a reference is NULL or matches no parent row; return the highest key.
+
+    ``refs`` maps a column to its parent table and key. The rows are read once: key and references are
+    counted per value together, so a value that most rows share costs no more than another.
+    """
+    refs = refs or {}
+    values = F.array(*[F.struct(F.lit(name).alias("column"), _number(rows, name).alias("value")) for name in [key, *refs]])
+    counted = rows.select(F.explode(values).alias("one")).groupBy("one.column", "one.value").agg(F.count(F.lit(1)).alias("n"))
+    broken = F.col("value").isNull() | (F.col("n") > 1)
+    if refs:
+        parents = reduce(DataFrame.unionByName, [
+            parent.select(F.lit(name).alias("column"), _number(parent, parent_key).alias("value"), F.lit(True).alias("known")).distinct()
+            for name, (parent, parent_key) in refs.items()])
+        counted = counted.join(parents, ["column", "value"], "left")
+        broken = F.when(F.col("column") == key, broken).otherwise(F.col("known").isNull())
+    found = counted.groupBy("column").agg(
+        F.sum(F.when(broken, F.col("n")).otherwise(0)).alias("violations"), F.max("value").alias("highest")).collect()
+    bad = [f"{row.column}: {row.violations}" for row in sorted(found) if row.violations]
+    if bad:
+        raise ConstraintViolation(f"{table}: NULL, repeated or unknown keys, {', '.join(bad)}")
+    return next((row.highest for row in found if row.column == key), None)
 
 
 def unknown_references(child: DataFrame, refs: dict[str, tuple[DataFrame, str]]) -> DataFrame:

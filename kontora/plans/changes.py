@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from kontora.functions.text import changed, changed_null_safe, text_key
 from kontora.operators.keys import assign_keys
-from kontora.plans.dimensions import account_dimension, column_check, conform
-from kontora.runtime import default_warehouse, stage
+from kontora.plans.dimensions import account_dimension, by_rules, conform, key_check
+from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source
 from kontora.sources.schemas import ACCOUNT_COLUMNS, DIM_ACCOUNT, OVERDRAFT
 from kontora.sources.store import TableStore
@@ -83,12 +83,12 @@ def dim_account_incremental(spark: SparkSession, source_dir: str,
     store = TableStore(spark, default_warehouse(spark, source_dir) + "/scd")
     store.create_tables([DIM_ACCOUNT])
     with store.transaction() as tx:
-        tx.replace(DIM_ACCOUNT.name, conform(account_dimension(src.account), DIM_ACCOUNT),
-                   check=column_check(DIM_ACCOUNT))
-    extract = stage(src.extract.where(F.col("ExtractDate") == F.lit(extract_date)))
-    with store.transaction() as tx:
+        tx.replace(DIM_ACCOUNT.name, by_rules(conform(account_dimension(src.account), DIM_ACCOUNT), DIM_ACCOUNT),
+                   check=key_check(DIM_ACCOUNT))
+    with release_copies(spark), store.transaction() as tx:
+        extract = stage(src.extract.where(F.col("ExtractDate") == F.lit(extract_date)))
         merged = conform(merge_account_dimension(tx.read(DIM_ACCOUNT.name), extract), DIM_ACCOUNT)
-        tx.replace(DIM_ACCOUNT.name, merged, check=column_check(DIM_ACCOUNT))
+        tx.replace(DIM_ACCOUNT.name, by_rules(merged, DIM_ACCOUNT), check=key_check(DIM_ACCOUNT))
     return store.read(DIM_ACCOUNT.name)
 
 

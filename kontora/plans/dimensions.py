@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontora.functions.dates import DEFAULT_START_YEAR, DEFAULT_YEARS, calendar_bounds, calendar_columns
-from kontora.operators.checks import require_columns, require_unique
+from kontora.operators.checks import require_columns, require_keys, ruled
 from kontora.operators.keys import assign_keys
 from kontora.runtime import default_warehouse, stage
 from kontora.sources.reader import Source
@@ -111,19 +111,21 @@ def build_dimensions(src: Source, start_year: int = DEFAULT_START_YEAR,
     return {name: checked(df, spec) if check else conform(df, spec) for name, (df, spec) in built.items()}
 
 
-def column_check(spec: TableSpec):
-    """A check for rows as written: a unique key, and the NOT NULL and width rules of ``spec``."""
-    def check(rows: DataFrame) -> None:
-        require_columns(rows, spec.name, spec.required, spec.widths)
-        require_unique(rows, spec.name, spec.key)
-    return check
+def by_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows whose write fails on the first one that breaks a NOT NULL or width rule of ``spec``."""
+    return ruled(df, spec.name, spec.required, spec.widths)
+
+
+def key_check(spec: TableSpec):
+    """A check for rows as written: a unique key. Returns the highest one."""
+    return lambda rows: require_keys(rows, spec.name, spec.key)
 
 
 def _load_one(spark: SparkSession, source_dir: str, spec: TableSpec, build) -> DataFrame:
     src = Source(spark, source_dir)
     store = TableStore(spark, default_warehouse(spark, source_dir))
     with store.transaction() as tx:
-        tx.replace(spec.name, conform(build(src), spec), check=column_check(spec))
+        tx.replace(spec.name, by_rules(conform(build(src), spec), spec), check=key_check(spec))
     return store.read(spec.name)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import CALENDAR_END, CALENDAR_START
 from kontora.functions.flows import FACT_MEASURE_COLUMNS, fact_measures
 from kontora.functions.text import text_key
-from kontora.operators.checks import require_columns, require_parents, require_unique
+from kontora.operators.checks import require_keys, ruled
 from kontora.operators.keys import assign_keys
 from kontora.operators.ledger import flag_channel, running_sum
 from kontora.runtime import stage
@@ -89,15 +89,27 @@ def conform_fact(df: DataFrame) -> DataFrame:
                        for f in FACT_ACCOUNT_DETAILS.schema.fields])
 
 
+#: The stored fact has a folder for each year, so that a load reads the years it adds to.
+FACT_YEAR = "year(DateKey)"
+
+
+def fact_by_rules(df: DataFrame) -> DataFrame:
+    """Fact rows whose write fails on the first NULL in a required column."""
+    return ruled(df, FACT_ACCOUNT_DETAILS.name, FACT_ACCOUNT_DETAILS.required, {})
+
+
 def fact_check(dims: dict[str, DataFrame]):
-    """A check for fact rows as written: required columns, a unique AccountDetailsKey, and
-    every dimension key present in the dimension that it points to."""
-    def check(fact: DataFrame) -> None:
-        require_columns(fact, FACT_ACCOUNT_DETAILS.name, FACT_ACCOUNT_DETAILS.required, {})
-        require_unique(fact, FACT_ACCOUNT_DETAILS.name, "AccountDetailsKey")
-        require_parents(fact, FACT_ACCOUNT_DETAILS.name,
-                        {column: (dims[spec.name], spec.key) for column, spec in FACT_FOREIGN_KEYS.items()})
-    return check
+    """A check for fact rows as written: a unique AccountDetailsKey, and every dimension key
+    present in the dimension that it points to. Returns the highest AccountDetailsKey."""
+    return lambda fact: require_keys(
+        fact, FACT_ACCOUNT_DETAILS.name, "AccountDetailsKey",
+        {column: (dims[spec.name], spec.key) for column, spec in FACT_FOREIGN_KEYS.items()})
+
+
+def ledger_years(ledger: DataFrame, start: _dt.date, end: _dt.date) -> list[int]:
+    """The calendar years that the ledger has rows in."""
+    dates = ledger.where(F.col("TransactionDate").between(F.lit(start), F.lit(end)))
+    return sorted(row[0] for row in dates.select(F.year("TransactionDate")).distinct().collect())
 
 
 def monthly_fact(src, dims: dict[str, DataFrame], start: _dt.date = CALENDAR_START,
@@ -187,7 +199,7 @@ def empty_fact(spark) -> DataFrame:
 
 
 __all__ = [
-    "empty_fact", "fact_check", "incremental_fact_rows", "max_key",
+    "FACT_YEAR", "empty_fact", "fact_by_rules", "fact_check", "incremental_fact_rows", "ledger_years", "max_key",
     "monthly_fact", "monthly_measures", "monthly_snapshot_fact", "number_incremental_rows",
     "period_measures", "with_group_balance",
 ]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import DEFAULT_START_YEAR, DEFAULT_YEARS, calendar_bounds
 from kontora.functions.flows import FACT_MEASURE_COLUMNS
 from kontora.operators.checks import ConstraintViolation, any_of, too_long, unknown_references
-from kontora.plans.dimensions import build_dimensions, column_check
+from kontora.plans.dimensions import build_dimensions, by_rules, key_check
 from kontora.plans.facts import (
-    empty_fact, fact_check, incremental_fact_rows, max_key, monthly_fact, number_incremental_rows,
+    FACT_YEAR, empty_fact, fact_by_rules, fact_check, incremental_fact_rows, ledger_years, max_key, monthly_fact,
+    number_incremental_rows,
 )
 from kontora.plans.changes import merge_account_dimension
 from kontora.runtime import default_warehouse, release_copies, stage
@@ -28,6 +29,8 @@ from kontora.sources.store import TableStore
 DEFAULT_EXTRACT_DATE = "2025-01-06"
 RECONCILIATION = "report.Reconciliation"
 MONTHLY_REPORT = "report.MonthlyAccounts"
+#: Published with the fact: its highest key, after which the next load goes on numbering.
+LAST_FACT_KEY = "fact.AccountDetails.last_key"
 
 
 def initial_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
@@ -44,13 +47,32 @@ def initial_build(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     with release_copies(spark), store.transaction() as tx:
         dims = build_dimensions(src, start_year, years, check=False)
         for spec in WAREHOUSE_TABLES[:-1]:
-            tx.replace(spec.name, dims[spec.name], check=column_check(spec))
+            tx.replace(spec.name, by_rules(dims[spec.name], spec), check=key_check(spec))
         written = {spec.name: tx.read(spec.name) for spec in WAREHOUSE_TABLES[:-1]}
-        tx.replace(FACT_ACCOUNT_DETAILS.name, monthly_fact(src, written, start, end),
-                   sort_within=["AccountKey", "DateKey"], check=fact_check(written))
+        tx.replace(FACT_ACCOUNT_DETAILS.name, fact_by_rules(monthly_fact(src, written, start, end)),
+                   sort_within=["AccountKey", "DateKey"], check=fact_check(written), split_by=FACT_YEAR)
+        tx.set_property(LAST_FACT_KEY, str(tx.checked[FACT_ACCOUNT_DETAILS.name] or 0))
     return store
 
 
+def append_incremental_facts(tx, source: Source, account: DataFrame, dims: dict[str, DataFrame]) -> int:
+    """Append fact rows for the (account, date) pairs that the fact doesn't hold yet; return their number.
+
+    Only the years that the ledger has rows in are read from the stored fact.
+    """
+    start, end = _calendar_range(dims[DIM_DATE.name])
+    loaded = tx.read(FACT_ACCOUNT_DETAILS.name, parts=ledger_years(source.ledger, start, end))
+    rows = incremental_fact_rows(source.ledger, account, source.customer, source.currency, source.employee,
+                                 source.location_table, source.location_type, dims, loaded, start, end)
+    last = tx.properties.get(LAST_FACT_KEY)
+    last = int(last) if last else max_key(tx.read(FACT_ACCOUNT_DETAILS.name), "AccountDetailsKey")
+    tx.append(FACT_ACCOUNT_DETAILS.name, fact_by_rules(number_incremental_rows(rows, last)),
+              sort_within=["AccountKey", "DateKey"], check=fact_check(dims))
+    highest = tx.checked[FACT_ACCOUNT_DETAILS.name] or last
+    tx.set_property(LAST_FACT_KEY, str(highest))
+    return highest - last  # keys have no gaps
+
+
 def warehouse_initial_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star schema and report each table's row count after the build.
 
@@ -74,28 +96,24 @@ def incremental_refresh(spark: SparkSession, source_dir: str, store: TableStore,
     dimension merge and the fact load see the same rows. Both tables are
     published in one commit.
     """
-    src = Source(spark, source_dir)
+    with release_copies(spark):
+        return _refresh(spark, Source(spark, source_dir), store, extract_date)
+
+
+def _refresh(spark: SparkSession, src: Source, store: TableStore, extract_date: str) -> list[tuple[str, int, int]]:
     extract = stage(src.extract.where(F.col("ExtractDate") == F.lit(extract_date))
                     .drop("ExtractDate"))
     old_dim = store.read(DIM_ACCOUNT.name)
-    old_fact = store.read(FACT_ACCOUNT_DETAILS.name)
     dims = {spec.name: store.read(spec.name) for spec in WAREHOUSE_TABLES[:-1]}
-    dim_before, fact_before = old_dim.count(), old_fact.count()
-    start, end = _calendar_range(dims[DIM_DATE.name])
+    dim_before, fact_before = old_dim.count(), store.read(FACT_ACCOUNT_DETAILS.name).count()
     with store.transaction() as tx:
         new_dim = merge_account_dimension(old_dim, extract)
-        tx.replace(DIM_ACCOUNT.name, new_dim, check=column_check(DIM_ACCOUNT))
+        tx.replace(DIM_ACCOUNT.name, by_rules(new_dim, DIM_ACCOUNT), check=key_check(DIM_ACCOUNT))
         dims[DIM_ACCOUNT.name] = tx.read(DIM_ACCOUNT.name)
-        rows = incremental_fact_rows(src.ledger, extract, src.customer, src.currency,
-                                     src.employee, src.location_table, src.location_type,
-                                     dims, old_fact, start, end)
-        new_rows = number_incremental_rows(rows, max_key(old_fact, "AccountDetailsKey"))
-        seg = tx.append(FACT_ACCOUNT_DETAILS.name, new_rows, sort_within=["AccountKey", "DateKey"],
-                        check=fact_check(dims))
+        added = append_incremental_facts(tx, src, extract, dims)
         dim_after = dims[DIM_ACCOUNT.name].count()
-        fact_after = fact_before + spark.read.parquet(f"{store.root}/{seg}").count()
     return [(DIM_ACCOUNT.name, dim_before, dim_after),
-            (FACT_ACCOUNT_DETAILS.name, fact_before, fact_after)]
+            (FACT_ACCOUNT_DETAILS.name, fact_before, fact_before + added)]
 
 
 def _calendar_range(calendar: DataFrame):
@@ -119,24 +137,16 @@ def fact_monthly_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_incremental_fact(spark: SparkSession, source: Source, store: TableStore,
                           dims: dict[str, DataFrame]) -> int:
     """Append fact rows for unloaded (account, date) pairs; returns rows appended."""
-    start, end = _calendar_range(dims[DIM_DATE.name])
     with store.transaction() as tx:
-        loaded = tx.read(FACT_ACCOUNT_DETAILS.name)
-        rows = incremental_fact_rows(source.ledger, source.account, source.customer,
-                                     source.currency, source.employee, source.location_table,
-                                     source.location_type, dims, loaded, start, end)
-        new_rows = number_incremental_rows(rows, max_key(loaded, "AccountDetailsKey"))
-        seg = tx.append(FACT_ACCOUNT_DETAILS.name, new_rows, sort_within=["AccountKey", "DateKey"],
-                        check=fact_check(dims))
-        added = spark.read.parquet(f"{store.root}/{seg}").count()
-    return added
+        return append_incremental_facts(tx, source, source.account, dims)
 
 
 def incremental_fact_store(spark: SparkSession, source_dir: str) -> TableStore:
     """Run the incremental load into an emptied fact table, using freshly built dimensions."""
     store = TableStore(spark, default_warehouse(spark, source_dir) + "/incremental")
     with store.transaction() as tx:
-        tx.replace(FACT_ACCOUNT_DETAILS.name, empty_fact(spark))
+        tx.replace(FACT_ACCOUNT_DETAILS.name, empty_fact(spark), split_by=FACT_YEAR)
+        tx.set_property(LAST_FACT_KEY, "0")
     src = Source(spark, source_dir)
     with release_copies(spark):
         dims = {name: stage(dim) for name, dim in build_dimensions(src, check=False).items()}

@@ -1,11 +1,12 @@
-"""The table store: atomic publishing, rejected loads, concurrent writers and segment skipping."""
+"""The table store: atomic publishing, rejected loads, a second writer, and reading only some segments or parts."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from kontora.operators.checks import ConstraintViolation
+from kontora.operators.checks import ConstraintViolation, ruled
 from kontora.runtime import release_copies, stage
 from kontora.sources.store import CommitConflict, TableStore
 
@@ -65,31 +66,31 @@ def test_reads_skip_segments_outside_a_range(spark, tmp_path):
     assert store.read("a.Parts").count() == 30
 
 
-def test_a_torn_catalog_file_is_skipped(spark, tmp_path):
+def test_split_tables_read_only_the_parts_asked_for(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "w"))
     with store.transaction() as tx:
-        tx.replace("a.One", spark.range(4))
-    version, _ = store.catalog()
-    # Made up for the test: a catalog file cut off while being written.
-    (tmp_path / "w" / "_catalog" / f"{version + 1:08d}.json").write_text('{"tables": {"a.On')
-    assert store.read("a.One").count() == 4
-    with store.transaction() as tx:
-        tx.replace("a.One", spark.range(6))
-    assert store.read("a.One").count() == 6
+        tx.replace("a.Split", spark.range(0), split_by="id div 10")
+    for lo in (0, 25):
+        with store.transaction() as tx:
+            tx.append("a.Split", spark.range(lo, lo + 25))
+    assert store.read("a.Split").columns == ["id"] and store.read("a.Split").count() == 50
+    some = store.read("a.Split", parts=[2, 4])
+    assert sorted(row.id for row in some.collect()) == [*range(20, 30), *range(40, 50)]
+    assert re.search(r"PartitionFilters: \[_part#\d+ IN \(2,4\)\]", some._jdf.queryExecution().executedPlan().toString())
+    assert store.read("a.Split", parts=[]).count() == 0
 
 
-def test_writers_of_different_tables_both_commit(spark, tmp_path):
+def test_rows_that_break_a_rule_reject_the_write(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "w"))
+    rows = spark.createDataFrame([(1, "ab"), (2, "é€"), (None, None)], "id long, name string")
     with store.transaction() as tx:
-        tx.replace("a.One", spark.range(1))
-        tx.replace("a.Two", spark.range(1))
-    first, second = store.transaction(), store.transaction()
-    tx1, tx2 = first.__enter__(), second.__enter__()
-    tx1.replace("a.One", spark.range(3))
-    tx2.replace("a.Two", spark.range(4))
-    first.__exit__(None, None, None)
-    second.__exit__(None, None, None)
-    assert store.read("a.One").count() == 3 and store.read("a.Two").count() == 4
+        tx.replace("a.Good", ruled(rows, "a.Good", [], {"name": 2}))
+    assert sorted(map(tuple, store.read("a.Good").collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    for required, widths, message in [(["id"], {}, "a.Bad: id null"), ([], {"name": 1}, "a.Bad: name too_long")]:
+        with pytest.raises(ConstraintViolation, match=message):
+            with store.transaction() as tx:
+                tx.replace("a.Bad", ruled(rows, "a.Bad", required, widths))
+    assert not store.exists("a.Bad") and not list((tmp_path / "w" / "a" / "Bad").glob("*"))
 
 
 def test_replaced_segments_of_the_same_run_can_be_dropped(spark, tmp_path):

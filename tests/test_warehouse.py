@@ -1,6 +1,7 @@
 """Warehouse jobs on the hand-worked bank, and their properties on generated tables."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from kontora.plans.changes import merge_account_dimension
 from kontora.plans.dimensions import account_dimension, date_dimension
 from kontora.plans.facts import incremental_fact_rows
 from kontora.sources.reader import Source
-from kontora.sources.schemas import FACT_ACCOUNT_DETAILS, SOURCE_SCHEMAS
+from kontora.sources.schemas import FACT_ACCOUNT_DETAILS, SOURCE_SCHEMAS, WAREHOUSE_TABLES
 from kontora.sources.store import TableStore
 from tests import golden
 from tests.conftest import sf_dir
@@ -181,3 +182,27 @@ def test_refresh_on_generated_tables(spark):
     dim_before, dim_after = out["dimension.Account"]
     fact_before, fact_after = out["fact.AccountDetails"]
     assert dim_after > dim_before and fact_after > fact_before
+
+
+def test_incremental_load_reads_only_the_years_of_its_ledger(spark, sf0001, tmp_path, monkeypatch):
+    store = warehouse.initial_build(spark, sf0001, str(tmp_path / "w"))
+    before = store.read(FACT_ACCOUNT_DETAILS.name).count()
+    full = Source(spark, sf0001)
+    ledger = full.ledger.where("year(TransactionDate) IN (2021, 2023)")
+    source = Source(spark, sf0001, tables={"account_details": ledger})
+    dims = {spec.name: store.read(spec.name) for spec in WAREHOUSE_TABLES[:-1]}
+    seen = []
+    rows_of = warehouse.incremental_fact_rows
+
+    def watched(*args):
+        seen.append(args[8])
+        return rows_of(*args)
+
+    monkeypatch.setattr(warehouse, "incremental_fact_rows", watched)
+    added = warehouse.load_incremental_fact(spark, source, store, dims)
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[_part#\d+ IN \(2021,2023\)\]", plan), plan
+    fact = store.read(FACT_ACCOUNT_DETAILS.name)
+    assert added > 0 and fact.count() == before + added
+    assert fact.agg({"AccountDetailsKey": "max"}).first()[0] == before + added
+    assert warehouse.load_incremental_fact(spark, source, store, dims) == 0  # all pairs are loaded now
