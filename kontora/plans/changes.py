@@ -10,6 +10,7 @@ so even a long extract history stays a small partition per account.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ FIRST_STATE_DATE = _dt.date(2024, 12, 31)
 DEFAULT_EXTRACT_DATE = "2025-01-06"
 ACCOUNT_HISTORY = "dimension.AccountHistory"
 ACCOUNT_MIRROR = "mirror.Account"
+APPLIED_STATES = "mirror.applied_states"
 
 
 # ---- incremental account dimension -----------------------------------------------------
@@ -152,15 +154,31 @@ def account_mirror(states: DataFrame, last_state: _dt.date) -> DataFrame:
                          "last_seen")
 
 
+def upsert_states(store: TableStore, states: DataFrame) -> None:
+    """Take the states that the stored mirror has not seen yet; without any, nothing is written.
+
+    A row's ``last_seen`` says how new its values are, so the mirror itself serves as a state
+    to which the new ones are added. The outcome is that of applying all states in date order.
+    """
+    applied = json.loads(store.property(APPLIED_STATES) or "[]")
+    found = [row.state_date for row in states.select("state_date").distinct().collect()]  # one date per extract
+    due = [day for day in found if day is not None and day.isoformat() not in applied]
+    if not due:
+        return
+    applied = sorted([*applied, *[day.isoformat() for day in due]])
+    rows = states.where(F.col("state_date").isin(due))
+    if store.exists(ACCOUNT_MIRROR):
+        rows = rows.unionByName(store.read(ACCOUNT_MIRROR).select(*ACCOUNT_COLUMNS, F.col("last_seen").alias("state_date")))
+    with store.transaction(drop_replaced=True) as tx:
+        tx.replace(ACCOUNT_MIRROR, account_mirror(rows, _dt.date.fromisoformat(applied[-1])))
+        tx.set_property(APPLIED_STATES, json.dumps(applied))
+
+
 def account_mirror_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mirror of the source account table after upserting every extract in date order."""
+    """Mirror of the source account table, brought up to date with the extracts that arrived since the last run."""
     src = Source(spark, source_dir)
-    states = stage(account_states(src.account, src.extract))
-    last_state = states.agg(F.max("state_date")).collect()[0][0]
-    mirror = account_mirror(states, last_state)
     store = TableStore(spark, default_warehouse(spark, source_dir) + "/mirror")
-    with store.transaction() as tx:
-        tx.replace(ACCOUNT_MIRROR, mirror)
+    upsert_states(store, account_states(src.account, src.extract))
     return store.read(ACCOUNT_MIRROR)
 
 

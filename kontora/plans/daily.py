@@ -21,12 +21,14 @@ from kontora.operators.ledger import distinct_transactions, flag_channel
 from kontora.plans.changes import account_history, account_states
 from kontora.plans.dimensions import build_dimensions
 from kontora.plans.facts import conform_fact, incremental_fact_rows, period_measures, with_group_balance
-from kontora.runtime import default_warehouse, stage
+from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source
 from kontora.sources.schemas import FACT_ACCOUNT_DETAILS, MONEY
-from kontora.sources.store import TableStore
+from kontora.sources.store import TableStore, bucket
 
 DAILY_SNAPSHOT = "fact.DailyAccountSnapshot"
+FIRST_SNAPSHOT = "fact.FirstDailyAccountSnapshot"
+RECORDED_BEFORE = "snapshot.recorded_before"
 MONTHLY_SNAPSHOT = "fact.MonthlyAccountSnapshot"
 SNAPSHOT_COLUMNS = ["AccountID", "DateKey", "CurrentBalance", *FACT_MEASURE_COLUMNS]
 
@@ -154,29 +156,57 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             .select("AccountID", "DateKey", "change_kind", *SNAPSHOT_COLUMNS[2:]))
 
 
+def restate_stored(tx, table: str, old_rows: DataFrame, new_rows: DataFrame, account: DataFrame, source: Source) -> None:
+    """Restate a stored snapshot that is split by account; folders without new rows stay as they are."""
+    known = new_rows.join(account.select(F.col("ID").alias("AccountId")), "AccountId", "left_semi")
+    tx.replace_touched(table, known.select(F.col("AccountId").alias("AccountID")), lambda snapshot: restate(
+        snapshot, old_rows, known, account, source.location_table, source.location_type),
+        sort_within=["AccountID", "DateKey"])
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
+def take_late_rows(source: Source, store: TableStore, first_before: int) -> None:
+    """Bring the stored daily snapshot up to date with the ledger.
+
+    The first run builds the snapshot from rows recorded before ``first_before`` (microseconds
+    since 1970, UTC) and keeps that state under a name of its own. Every run then adds the rows
+    recorded since the last one. The snapshot and the time up to which it holds all rows are
+    published together, so a stopped run starts again without counting a row twice, and
+    a run without new rows writes nothing.
+    """
+    rows = distinct_transactions(source.ledger)
+    if store.property(RECORDED_BEFORE) is None:
+        first = daily_measures(rows.where(F.col("RecordedAt") < _instant(first_before)), source.account,
+                               source.location_table, source.location_type)
+        with store.transaction() as tx:
+            tx.replace(DAILY_SNAPSHOT, first, sort_within=["AccountID", "DateKey"], split_by=bucket("AccountID"))
+            tx.tables[FIRST_SNAPSHOT] = tx.tables[DAILY_SNAPSHOT]  # the same files; later changes write new ones
+            tx.set_property(RECORDED_BEFORE, str(first_before))
+    since = int(store.property(RECORDED_BEFORE))
+    latest = source.ledger.where(F.col("RecordedAt") >= _instant(since)).agg(F.max(F.unix_micros("RecordedAt"))).collect()[0][0]
+    if latest is None:
+        return
+    recorded = F.col("RecordedAt")
+    new_rows = rows.where((recorded >= _instant(since)) & (recorded <= _instant(latest)))
+    with release_copies(store.spark), store.transaction() as tx:
+        restate_stored(tx, DAILY_SNAPSHOT, rows.where(recorded < _instant(since)), stage(new_rows), source.account, source)
+        tx.set_property(RECORDED_BEFORE, str(latest + 1))
+
+
 def daily_snapshot_late_restatement(spark: SparkSession, source_dir: str,
                                     recorded_before: str = "2024-07-01T00:00:00") -> DataFrame:
-    """Build the daily snapshot from rows recorded before a cut-off, restate it with the
-    rows recorded later, and report which account-days were added or changed. The
-    cut-off is a UTC time, whatever the session time zone.
+    """Account-days that rows recorded from a cut-off on have added to the daily snapshot, or changed in it.
 
-    The first state is stored, and the restated table is published in place
-    of it only after the recomputation succeeded.
+    The cut-off is a UTC time, whatever the session time zone. The snapshot is stored and
+    goes on from where the last run with the same cut-off ended.
     """
-    src = Source(spark, source_dir)
-    rows = distinct_transactions(src.ledger)
-    cutoff = _dt.datetime.fromisoformat(recorded_before).replace(tzinfo=_dt.timezone.utc)
-    cut = F.timestamp_micros(F.lit(int(cutoff.timestamp()) * 1_000_000))
-    old_rows, new_rows = rows.where(F.col("RecordedAt") < cut), rows.where(F.col("RecordedAt") >= cut)
-    store = TableStore(spark, default_warehouse(spark, source_dir) + "/restatement")
-    first = daily_measures(old_rows, src.account, src.location_table, src.location_type)
-    with store.transaction() as tx:
-        tx.replace(DAILY_SNAPSHOT, stage(first))
-    before = store.read(DAILY_SNAPSHOT)
-    after = stage(restate(before, old_rows, new_rows, src.account, src.location_table, src.location_type))
-    with store.transaction() as tx:
-        tx.replace(DAILY_SNAPSHOT, after)
-    return snapshot_changes(before, store.read(DAILY_SNAPSHOT))
+    cutoff = int(_dt.datetime.fromisoformat(recorded_before).replace(tzinfo=_dt.timezone.utc).timestamp()) * 1_000_000
+    store = TableStore(spark, f"{default_warehouse(spark, source_dir)}/restatement/{cutoff}")
+    take_late_rows(Source(spark, source_dir), store, cutoff)
+    return snapshot_changes(store.read(FIRST_SNAPSHOT), store.read(DAILY_SNAPSHOT))
 
 
 # ---- monthly snapshot, one month at a time -----------------------------------------------------

@@ -15,8 +15,10 @@ with exactly-once effects:
   committed and is skipped; Spark's checkpoint then moves past it. Hence a
   restart neither loses nor double counts rows.
 
-Results are kept as appended partial aggregates and rolled up on read, so a
-batch costs work in proportion to its own size.
+Monthly flows and arrivals are kept as appended partial aggregates and rolled up on
+read. Daily flows, balances and the daily snapshot are current tables, split by month or
+by the hash of the account; a batch rewrites only the folders that it touches. Either
+way a batch costs work in proportion to what it brings.
 """
 
 from __future__ import annotations
@@ -29,11 +31,11 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import month_start, utc_date
 from kontora.functions.flows import count_where, is_inflow, is_outflow
 from kontora.operators.ledger import ordered_running_sum
-from kontora.plans.daily import SNAPSHOT_COLUMNS, daily_measures_sql, restate
+from kontora.plans.daily import daily_measures_sql, restate_stored
 from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source, read_source
 from kontora.sources.schemas import MONEY, OVERDRAFT, SOURCE_SCHEMAS
-from kontora.sources.store import TableStore
+from kontora.sources.store import TableStore, bucket
 
 LEDGER_FILES = "account_details*.parquet"
 TAKEN = "stream.Taken"
@@ -127,28 +129,30 @@ class LedgerIngest(LedgerJob):
 # ---- per-account daily flows ---------------------------------------------------------------
 
 class DailyFlows(LedgerJob):
-    DELTAS = "stream.DailyFlowParts"
-    tables = {DELTAS: "AccountId bigint, TransactionDate date, inflow_count bigint, "
-                      "inflow_amount decimal(28,2), outflow_count bigint, outflow_amount decimal(28,2), "
-                      "rows bigint"}
+    """One table of totals, split by month: a batch rewrites the months that its rows fall into."""
+
+    TOTALS = "stream.DailyFlows"
+    SCHEMA = ("AccountId bigint, TransactionDate date, inflow_count bigint, inflow_amount decimal(18,2), "
+              "outflow_count bigint, outflow_amount decimal(18,2), rows bigint")
+    MONTH = "coalesce(12 * year(TransactionDate) + month(TransactionDate), 0)"
+
+    def setup(self, tx) -> None:
+        tx.set(self.TOTALS, [], self.spark.createDataFrame([], self.SCHEMA).schema, split_by=self.MONTH)
 
     def apply(self, tx, raw, fresh, batch_id):
         a = F.col("Amount")
-        part = fresh.groupBy("AccountId", "TransactionDate").agg(
-            count_where(is_inflow(a)).alias("inflow_count"),
-            F.coalesce(F.sum(F.when(is_inflow(a), a)), F.lit(0)).cast("decimal(28,2)").alias("inflow_amount"),
-            count_where(is_outflow(a)).alias("outflow_count"),
-            F.coalesce(F.sum(F.when(is_outflow(a), a)), F.lit(0)).cast("decimal(28,2)").alias("outflow_amount"),
-            F.count(F.lit(1)).alias("rows"))
-        tx.append(self.DELTAS, part)
+        batch = fresh.select(
+            "AccountId", "TransactionDate", is_inflow(a).cast("int").alias("inflow_count"),
+            F.when(is_inflow(a), a).alias("inflow_amount"), is_outflow(a).cast("int").alias("outflow_count"),
+            F.when(is_outflow(a), a).alias("outflow_amount"), F.lit(1).alias("rows"))
+        measures = batch.columns[2:]
+        types = {field.name: field.dataType for field in tx.read(self.TOTALS).schema}
+        sums = [F.coalesce(F.sum(name), F.lit(0)).cast(types[name]).alias(name) for name in measures]
+        tx.replace_touched(self.TOTALS, fresh, lambda totals: totals.unionByName(batch).groupBy(
+            "AccountId", "TransactionDate").agg(*sums))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.DELTAS).groupBy("AccountId", "TransactionDate").agg(
-            F.sum("inflow_count").cast("bigint").alias("inflow_count"),
-            F.sum("inflow_amount").cast(MONEY).alias("inflow_amount"),
-            F.sum("outflow_count").cast("bigint").alias("outflow_count"),
-            F.sum("outflow_amount").cast(MONEY).alias("outflow_amount"),
-            F.sum("rows").cast("bigint").alias("rows"))
+        return self.store.read(self.TOTALS)
 
 
 # ---- arrival monitor -------------------------------------------------------------------------
@@ -236,6 +240,17 @@ class MonthlyFlowsWithLateness(LedgerJob):
 
 # ---- overdraft alerts in arrival order ----------------------------------------------------------
 
+def split_balances(tx, name: str) -> None:
+    """Let an empty table of balances be split by account."""
+    tx.set(name, [], tx.read(name).schema, split_by=bucket("AccountId"))
+
+
+def add_to_balances(tx, name: str, moves: DataFrame) -> None:
+    """Add amounts (``AccountId``, ``balance``) to the stored balances of their accounts."""
+    tx.replace_touched(name, moves, lambda balances: balances.unionByName(moves).groupBy("AccountId").agg(
+        F.sum("balance").cast(MONEY).alias("balance")))
+
+
 class OverdraftAlerts(LedgerJob):
     ALERTS = "stream.OverdraftAlerts"
     BALANCES = "stream.RunningBalances"
@@ -248,6 +263,10 @@ class OverdraftAlerts(LedgerJob):
         self.limits = accounts.select(F.col("ID").alias("AccountId"),
                                       F.coalesce(F.col("AllowedOverdraft"), F.lit(0)).cast(OVERDRAFT).alias("limit"))
 
+    def setup(self, tx) -> None:
+        super().setup(tx)
+        split_balances(tx, self.BALANCES)
+
     def apply(self, tx, raw, fresh, batch_id):
         rows = fresh.join(self.limits, "AccountId")
         prior = tx.read(self.BALANCES)
@@ -262,11 +281,7 @@ class OverdraftAlerts(LedgerJob):
             F.col("AccountId").alias("AccountID"), "ID", "RecordedAt",
             F.col("_after").cast(MONEY).alias("balance_after"), "limit")
         tx.append(self.ALERTS, alerts)
-        moved = rows.groupBy("AccountId").agg(F.sum(amount).alias("_moved"))
-        balances = (prior.join(moved, "AccountId", "full_outer")
-                    .select("AccountId", (F.coalesce(F.col("balance"), F.lit(0)) +
-                                          F.coalesce(F.col("_moved"), F.lit(0))).cast(MONEY).alias("balance")))
-        tx.replace(self.BALANCES, balances)
+        add_to_balances(tx, self.BALANCES, rows.select("AccountId", amount.alias("balance")))
 
     def result(self) -> DataFrame:
         return self.store.read(self.ALERTS)
@@ -321,11 +336,12 @@ class DailySnapshotUpsert(LedgerJob):
         super().__init__(spark, store)
         self.source = source
 
+    def setup(self, tx) -> None:
+        super().setup(tx)
+        tx.set(self.SNAPSHOT, [], tx.read(self.SNAPSHOT).schema, split_by=bucket("AccountID"))
+
     def apply(self, tx, raw, fresh, batch_id):
-        taken_before = self.store.read(TAKEN)
-        merged = restate(tx.read(self.SNAPSHOT), taken_before, fresh, self.source.account,
-                         self.source.location_table, self.source.location_type)
-        tx.replace(self.SNAPSHOT, merged.select(*SNAPSHOT_COLUMNS), sort_within=["AccountID", "DateKey"])
+        restate_stored(tx, self.SNAPSHOT, self.store.read(TAKEN), fresh, self.source.account, self.source)
 
     def result(self) -> DataFrame:
         return self.store.read(self.SNAPSHOT)

@@ -14,7 +14,7 @@ from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source
 from kontora.sources.schemas import MONEY, OVERDRAFT, SOURCE_SCHEMAS
 from kontora.sources.store import TableStore
-from kontora.streaming.ledger import LedgerJob
+from kontora.streaming.ledger import LedgerJob, add_to_balances, split_balances
 
 DAY_MICROS = 86_400_000_000
 
@@ -49,6 +49,10 @@ class LimitAwareOverdraftAlerts(LedgerJob):
         super().__init__(spark, store)
         self.read_states = read_states
 
+    def setup(self, tx) -> None:
+        super().setup(tx)
+        split_balances(tx, self.BALANCES)
+
     def apply(self, tx, raw, fresh, batch_id):
         self._advance(tx, fresh, raw.agg(F.max(F.unix_micros("RecordedAt"))).collect()[0][0])
 
@@ -89,9 +93,7 @@ class LimitAwareOverdraftAlerts(LedgerJob):
         tx.append(self.ALERTS, ran.where((F.col("after") < -F.col("limit")) & ~was_below).select(
             F.col("AccountId").alias("AccountID"), F.timestamp_micros("at").alias("alerted_at"), "ID",
             F.col("after").cast(MONEY).alias("balance_after"), "limit"))
-        moved = events.where("order = 1").groupBy("AccountId").agg(F.sum("amount").alias("moved"))
-        tx.replace(self.BALANCES, balances.join(moved, "AccountId", "full_outer").select(
-            "AccountId", (F.coalesce("balance", F.lit(0)) + F.coalesce("moved", F.lit(0))).cast(MONEY).alias("balance")))
+        add_to_balances(tx, self.BALANCES, events.where("order = 1").select("AccountId", F.col("amount").alias("balance")))
         tx.set_property(self.APPLIED, json.dumps(sorted(applied + due)))
 
     def result(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import utc_date
 from kontora.operators.ledger import distinct_transactions
 from kontora.plans import daily, dimensions
-from kontora.plans.changes import account_history, account_mirror, account_states
+from kontora.plans.changes import ACCOUNT_MIRROR, account_history, account_mirror, account_states, upsert_states
 from kontora.plans.facts import incremental_fact_rows, monthly_measures, number_incremental_rows
 from kontora.sources.reader import Source
 from kontora.sources.schemas import FACT_ACCOUNT_DETAILS, SOURCE_SCHEMAS
@@ -71,6 +71,52 @@ def test_restatement_equals_full_rebuild_and_is_idempotent(spark):
     assert daily.snapshot_changes(full, again).count() == 0
 
 
+def test_late_rows_are_taken_once_and_rewrite_only_their_accounts(spark, tmp_path):
+    stored = Source(spark, sf_dir("sf0.001"))
+    ledger = stored.ledger
+    names = ["bank_account", "account_extract", "bank_location", "location_type"]
+    cut = lambda year: int(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    until = lambda year: ledger.where(F.unix_micros("RecordedAt") < cut(year))
+    store = TableStore(spark, str(tmp_path / "w"))
+
+    def run(rows):
+        source = Source(spark, tables={**{name: stored.table(name) for name in names}, "account_details": rows})
+        daily.take_late_rows(source, store, cut(2022))
+        assert rows_of(store.read(daily.DAILY_SNAPSHOT)) == rows_of(rebuilt(rows))
+
+    rebuilt = lambda rows: daily.daily_measures(rows, stored.account, stored.location_table, stored.location_type)
+    rows_of = lambda df: rows(df, MEASURES)
+    run(until(2022))
+    run(until(2023))
+    version, parts = store.catalog()[0], set(store.segments(daily.DAILY_SNAPSHOT))
+    run(until(2023))
+    assert store.catalog()[0] == version
+    one = until(2023).where("Amount is not null").join(stored.account.select(F.col("ID").alias("AccountId")), "AccountId").first()
+    late = spark.createDataFrame([(10**9, one.AccountId, one.TransactionDate, Decimal(1), None, None, dt.datetime(2023, 5, 1))],
+                                 "ID long, AccountId long, TransactionDate date, Amount decimal(18,2), LocationId long, "
+                                 "EmployeeId long, RecordedAt timestamp").select(*ledger.columns)
+    run(until(2023).unionByName(late))
+    assert parts <= set(store.segments(daily.DAILY_SNAPSHOT))  # all other folders still count
+    assert rows_of(store.read(daily.FIRST_SNAPSHOT)) == rows_of(rebuilt(until(2022)))
+
+
+def test_mirror_takes_each_state_once(spark, tmp_path):
+    src = Source(spark, sf_dir("sf0.001"))
+    states = account_states(src.account, src.extract)
+    dates = sorted(row[0] for row in states.select("state_date").distinct().collect())
+    store = TableStore(spark, str(tmp_path / "w"))
+    for last in dates:
+        upsert_states(store, states.where(F.col("state_date") <= F.lit(last)))
+        assert rows(store.read(ACCOUNT_MIRROR)) == rows(account_mirror(states.where(F.col("state_date") <= F.lit(last)), last))
+    version = store.catalog()[0]
+    upsert_states(store, states)
+    assert store.catalog()[0] == version
+    late = TableStore(spark, str(tmp_path / "late"))  # the middle state arrives last
+    upsert_states(late, states.where(F.col("state_date") != F.lit(dates[1])))
+    upsert_states(late, states)
+    assert rows(late.read(ACCOUNT_MIRROR)) == rows(store.read(ACCOUNT_MIRROR))
+
+
 def test_daily_snapshot_picks_the_version_valid_on_the_day(spark):
     schema = SOURCE_SCHEMAS["account_extract"]
     account = spark.createDataFrame(golden.ACCOUNT, SOURCE_SCHEMAS["bank_account"])

@@ -80,6 +80,35 @@ def test_split_tables_read_only_the_parts_asked_for(spark, tmp_path):
     assert store.read("a.Split", parts=[]).count() == 0
 
 
+def test_a_change_replaces_only_the_parts_it_touches(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "w"))
+    totals = lambda: {row.id: row.n for row in store.read("a.Totals").collect()}
+    ones = lambda *ids: spark.createDataFrame([(i, 1) for i in ids], "id long, n long")
+
+    def add(changes):
+        with store.transaction(drop_replaced=True) as tx:
+            tx.replace_touched("a.Totals", changes, lambda old: old.unionByName(changes).groupBy("id").agg(F.sum("n").alias("n")))
+
+    with store.transaction() as tx:
+        tx.set("a.Totals", [], ones(0).schema, split_by="coalesce(id div 10, 0)")
+    add(ones(1, 2, 11, 21, None))
+    first = store.segments("a.Totals")
+    add(ones(1, 12))
+    assert totals() == {1: 2, 2: 1, 11: 1, 12: 1, 21: 1, None: 1}
+    assert len(store.segments("a.Totals")) == 2
+    files = [name.split("/a/Totals/")[1] for name in store.read("a.Totals", parts=[2]).inputFiles()]
+    assert files and all(name.startswith(first[0].rsplit("/", 1)[1]) for name in files)
+    version = store.catalog()[0]
+    add(ones())
+    assert store.catalog()[0] == version
+    add(ones(21))  # nothing of the first segment is left
+    assert totals()[21] == 2 and first[0] not in store.segments("a.Totals")
+    assert not (tmp_path / "w" / first[0]).exists()
+    with store.transaction() as tx:
+        tx.append("a.Totals", ones(31))
+    assert totals() == {1: 2, 2: 1, 11: 1, 12: 1, 21: 2, 31: 1, None: 1}
+
+
 def test_rows_that_break_a_rule_reject_the_write(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "w"))
     rows = spark.createDataFrame([(1, "ab"), (2, "é€"), (None, None)], "id long, name string")
