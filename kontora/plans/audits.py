@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontora.functions.dates import month_start, utc_date
@@ -39,39 +39,39 @@ FROM r GROUP BY 1
 def ledger_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly data-quality profile of the raw ledger.
 
-    The ID collapse counts copies at the same time. Reference checks are made
-    on pre-aggregated (month, id) counts, so each join sees one row per month
-    and referenced id rather than one per transaction.
+    The ledger is collapsed by ID once, which also counts the copies. Its rows are then
+    counted by month and account and by month and location, so that one join, with one
+    row per month and referenced id, tells which ids are unknown.
     """
     src = Source(spark, source_dir)
     per_id = src.ledger.groupBy("ID").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("AccountId").alias("AccountId"),
-        F.first("TransactionDate").alias("TransactionDate"), F.first("Amount").alias("Amount"),
-        F.first("LocationId").alias("LocationId"), F.first("EmployeeId").alias("EmployeeId"))
-    rows = per_id.withColumn("month_start", month_start(F.col("TransactionDate")))
-    base = rows.groupBy("month_start").agg(
-        F.sum("_copies").cast("bigint").alias("total_rows"), F.count(F.lit(1)).alias("distinct_ids"),
-        F.count(F.when(F.col("Amount").isNull(), 1)).alias("null_amounts"),
-        F.count(F.when(F.col("Amount") == 0, 1)).alias("zero_amounts"),
-        F.count(F.when(F.col("LocationId").isNull(), 1)).alias("null_locations"),
-        F.count(F.when(F.col("EmployeeId").isNull(), 1)).alias("null_employees"))
-    per_location = (rows.where(F.col("LocationId").isNotNull())
-                    .groupBy("month_start", "LocationId").agg(F.count(F.lit(1)).alias("_n")))
-    unknown_loc = (per_location.join(src.location_table.select(F.col("ID").alias("LocationId")),
-                                     "LocationId", "left_anti")
-                   .groupBy("month_start").agg(F.sum("_n").cast("bigint").alias("unknown_locations")))
-    known = (src.account.select("ID").unionByName(src.extract.select("ID"))
-             .select(F.col("ID").alias("AccountId")).dropDuplicates())
-    per_account = rows.groupBy("month_start", "AccountId").agg(F.count(F.lit(1)).alias("_n"))
-    unknown_acc = (per_account.join(known, "AccountId", "left_anti")
-                   .groupBy("month_start").agg(F.sum("_n").cast("bigint").alias("unknown_accounts")))
-    return (base.join(unknown_loc, "month_start", "left").join(unknown_acc, "month_start", "left")
-            .select("month_start", "total_rows", "distinct_ids",
-                    (F.col("total_rows") - F.col("distinct_ids")).alias("repeated_rows"),
-                    "null_amounts", "zero_amounts", "null_locations",
-                    F.coalesce(F.col("unknown_locations"), F.lit(0)).alias("unknown_locations"),
-                    "null_employees",
-                    F.coalesce(F.col("unknown_accounts"), F.lit(0)).alias("unknown_accounts")))
+        F.count(F.lit(1)).alias("copies"),
+        *[F.first(name).alias(name) for name in ("AccountId", "TransactionDate", "Amount", "LocationId", "EmployeeId")])
+    rows = per_id.select("*", month_start(F.col("TransactionDate")).alias("month_start"), F.col("AccountId").alias("account"),
+                         F.col("LocationId").alias("location"))
+    counted = {"total_rows": F.sum("copies"), "distinct_ids": F.count(F.lit(1)),
+               "null_amounts": F.count_if(F.col("Amount").isNull()), "zero_amounts": F.count_if(F.col("Amount") == 0),
+               "null_locations": F.count_if(F.col("LocationId").isNull()),
+               "null_employees": F.count_if(F.col("EmployeeId").isNull())}
+    month, account, location = F.col("month_start"), F.col("account"), F.col("location")
+    grouped = rows.groupingSets([[month, account], [month, location]], month, account, location).agg(
+        F.grouping("account").alias("by_location"), *[value.alias(name) for name, value in counted.items()])
+    known = (src.account.select("ID").unionByName(src.extract.select("ID")).withColumn("by_location", F.lit(0))
+             .unionByName(src.location_table.select("ID", F.lit(1).alias("by_location")))
+             .select(F.col("ID").alias("id"), F.col("by_location").cast("byte"), F.lit(True).alias("known")).distinct())
+    flagged = grouped.withColumn("id", F.coalesce("account", "location")).join(known, ["id", "by_location"], "left")
+    unknown = F.col("id").isNotNull() & F.col("known").isNull()
+
+    def total(name: str, condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0)).cast("bigint")
+
+    by_account = F.col("by_location") == 0
+    return flagged.groupBy("month_start").agg(
+        *[total(name, by_account).alias(name) for name in counted],
+        total("distinct_ids", unknown & ~by_account).alias("unknown_locations"),
+        total("distinct_ids", unknown & by_account).alias("unknown_accounts")).select(
+        "month_start", "total_rows", "distinct_ids", (F.col("total_rows") - F.col("distinct_ids")).alias("repeated_rows"),
+        "null_amounts", "zero_amounts", "null_locations", "unknown_locations", "null_employees", "unknown_accounts")
 
 
 # ---- late arrivals ------------------------------------------------------------------------

@@ -1,9 +1,11 @@
 """Physical plans: one pruned ledger scan, no Python evaluation, no Cartesian products,
 and per-task limits before the top-k shuffle."""
 
+import re
+
 import pytest
 
-from kontora.plans import facts, reports
+from kontora.plans import audits, facts, reports
 from kontora.sources.reader import Source
 from tests.conftest import sf_dir
 
@@ -35,6 +37,12 @@ def test_reports_stay_in_the_jvm(spark, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_the_quality_profile_collapses_the_ledger_once(spark):
+    plan = plan_text(audits.ledger_quality_profile(spark, sf_dir("sf0.001")))
+    assert len(ledger_scans(plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(ID#\d+L, \d+\)", plan)) == 1
+
+
 def test_top_k_limits_each_task_before_the_shuffle(spark):
     df = reports.top_outflow_accounts_per_month(spark, sf_dir("sf0.01"))
     df.collect()
