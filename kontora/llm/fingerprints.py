@@ -11,11 +11,10 @@ counted backwards, so that the smallest number is the right choice by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kontora.llm.ordering import add_neighbours
-from kontora.llm.tables import read_table, source_columns
+from kontora.llm.tables import source_columns
 
 GRAM = 5
 WINDOW = 16
@@ -23,7 +22,6 @@ _POSITION_BITS = 31
 _LAST = (1 << _POSITION_BITS) - 1
 
 
-
 def _bound(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, although lambdas inside refer to it for every element."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -91,44 +89,11 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(common / F.nullif(F.size(one) + F.size(other) - common, F.lit(0)), F.lit(1.0))
 
 
-def compare_with_next(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Fingerprints of each text and of an edited text, and how alike they and the next text are.
+def fingerprint_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id``, ``n_chars`` and ``fingerprint`` (as text) of every row, repeated rows and NULL ids included.
 
-    The edited text ends with the start of the next document's text (in order of ids,
-    the first after the last) instead of its own second half. A NULL id comes first,
-    NULL texts are empty, and of rows that share an id the one with the smallest hash
-    of its text serves as the next document. Fingerprints and texts are dealt by id
-    once; the start that the document before needs moves once more.
+    NULL texts count as empty. Equal texts have equal fingerprints.
     """
-    null_key = F.lit(-(1 << 63))
-    printed = source_columns(documents, {"id": id_column, "text": text_column}).select(
-        F.coalesce(F.col("id").cast("long"), null_key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    order = add_neighbours(printed.groupBy("key").agg(
-        F.max(F.length("text")).alias("length"), F.count(F.lit(1)).alias("rows"),
-        F.min(F.xxhash64("text")).alias("chosen_text")), "key", "length")
-    last = order.agg(F.max("key").alias("key"), F.max_by("length", "key").alias("length"), F.max("rows").alias("rows")).first()
-    order = order.select(
-        F.col("key").alias("own"), "chosen_text", F.coalesce("previous_key", F.lit(last["key"])).alias("before"),
-        F.coalesce("previous_length", F.lit(last["length"])).alias("length"))
-
-    printed = printed.withColumn("chosen", winnow(F.col("text")))
-    following = printed.join(order, F.col("key") == F.col("own"))
-    if (last["rows"] or 0) > 1:  # ids repeat: one row of each
-        following = following.where(F.xxhash64("text") == F.col("chosen_text")).dropDuplicates(["key"])
-    following = following.select("before", F.expr("left(text, length div 2)").alias("start"),
-                                 hashes(F.col("chosen")).alias("next_hashes"))
-    joined = printed.join(following, F.col("key") == F.col("before")).select(
-        F.nullif("key", null_key).alias("doc_id"), F.length("text").cast("long").alias("n_chars"), "chosen", "next_hashes",
-        F.expr("concat(left(text, length(text) - length(text) div 2), left(start, length(text) div 2))").alias("edited"))
-    edited = joined.select("doc_id", "n_chars", "chosen", "next_hashes", F.sha2("edited", 256).alias("edited_sha256"),
-                           winnow(F.col("edited")).alias("edited_chosen"))
-    return edited.select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("chosen")).alias("fingerprint"),
-        as_text(F.col("edited_chosen")).alias("edited_fingerprint"),
-        likeness(hashes(F.col("chosen")), hashes(F.col("edited_chosen"))).alias("near_edited"),
-        likeness(hashes(F.col("chosen")), F.col("next_hashes")).alias("near_next"))
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of the whole ``documents`` table."""
-    return compare_with_next(read_table(spark, folder, "documents"))
+    text = F.coalesce("text", F.lit(""))
+    return source_columns(documents, {"doc_id": id_column, "text": text_column}).select(
+        "doc_id", F.length(text).cast("long").alias("n_chars"), as_text(winnow(text)).alias("fingerprint"))

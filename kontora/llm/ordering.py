@@ -1,4 +1,4 @@
-"""Running totals and neighbours over a global order, without one task that sees every row.
+"""Running totals over a global order, without one task that sees every row.
 
 Rows are range-partitioned on the order and written once, so that every later
 use sees the same slices. Work inside a slice is an ordinary window; what
@@ -39,28 +39,3 @@ def add_total_before(rows: DataFrame, value: str, name: str, order: list[str],
             .join(slices, keys)
             .withColumn(name, F.col("_offset") + F.col("_within"))
             .drop(SLICE, "_offset", "_within"))
-
-
-def add_neighbours(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add the next row's ``key``, and the previous row's ``key`` and ``value``, in the order of a unique ``key``.
-
-    The columns are ``next_<key>``, ``previous_<key>`` and ``previous_<value>``,
-    NULL at the ends of the order.
-    """
-    frozen = sliced(rows, key)
-    slices = frozen.groupBy(SLICE).agg(
-        F.min(key).alias("_first"), F.max(key).alias("_last"), F.max_by(value, key).alias("_value"))
-    by_slice = Window.orderBy(SLICE)
-    slices = slices.select(
-        SLICE, F.lead("_first").over(by_slice).alias("_first_after"),
-        F.lag("_last").over(by_slice).alias("_last_before"), F.lag("_value").over(by_slice).alias("_value_before"))
-    within = Window.partitionBy(SLICE).orderBy(key)
-    return (frozen.withColumns({
-                "_next": F.lead(key).over(within),
-                "_previous": F.lag(key).over(within), "_previous_value": F.lag(value).over(within)})
-            .join(slices, SLICE)
-            .select(*rows.columns,
-                    F.coalesce("_next", "_first_after").alias(f"next_{key}"),
-                    F.coalesce("_previous", "_last_before").alias(f"previous_{key}"),
-                    F.when(F.col("_previous").isNull(), F.col("_value_before"))
-                    .otherwise(F.col("_previous_value")).alias(f"previous_{value}")))

@@ -164,20 +164,12 @@ def test_winnowing_chooses_rightmost_minima(spark):
         assert [(1 << 31) - 1 - (value & ((1 << 31) - 1)) for value in row.chosen] == want
 
 
-def test_fingerprints_of_edited_texts(spark):
-    rows = [row for row in ODD if row[0] != 8] + [(10, LONG, "a")]
-    got = {r.doc_id: r for r in fingerprints.compare_with_next(documents(spark, rows)).collect()}
-    order = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0))
-    for (doc_id, text, _), (_, after, _) in zip(order, order[1:] + order[:1]):
-        text, after = text or "", after or ""
-        half = len(text) // 2
-        edited = text[:len(text) - half] + after[:half]
-        assert got[doc_id].n_chars == len(text)
-        assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[doc_id].near_edited <= 1 and 0 <= got[doc_id].near_next <= 1
-    assert got[7].fingerprint == got[10].fingerprint
-    assert fingerprints.compare_with_next(documents(spark, ODD)).count() == len(ODD)
-    assert fingerprints.compare_with_next(documents(spark, ODD).limit(0)).count() == 0
+def test_every_document_has_a_fingerprint(spark):
+    got = fingerprints.fingerprint_documents(documents(spark, ODD)).collect()
+    assert sorted(((r.doc_id, r.n_chars) for r in got), key=str) == sorted(((i, len(text or "")) for i, text, _ in ODD), key=str)
+    assert len({r.fingerprint for r in got if r.doc_id in (7, 8)}) == 1  # only white space differs
+    assert {r.fingerprint for r in got if r.doc_id in (4, 5, 6)} == {""}
+    assert fingerprints.fingerprint_documents(documents(spark, ODD).limit(0)).count() == 0
 
 
 def test_licenses(spark):
