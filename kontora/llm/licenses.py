@@ -69,6 +69,15 @@ WORDINGS = [
                       f"either version {number} of the License, or (at your option) any later version.")],
     ("BSD-2-Clause", _BSD), ("BSD-2-Clause", _BSD + _BSD_WARRANTY),
     ("BSD-3-Clause", _BSD + _BSD_NAMES), ("BSD-3-Clause", _BSD + _BSD_NAMES + _BSD_WARRANTY),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at"""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+        alter it and redistribute it freely, subject to the following restrictions:"""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means."""),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -174,7 +183,14 @@ def _scanner(wordings: list[tuple[str, str]], coverage: float, gap: int):
             opening = np.isin(found[stretch], wording[:len(wording) - reach[number] + 1])
             places, size = hits[stretch], len(wording)
             ends = np.searchsorted(places, places + 2 * (size + gap), side="right")
+            past = 0
             for at in np.flatnonzero(opening):
+                if at < past:
+                    continue
+                if np.array_equal(found[stretch[at:at + size]], wording):  # a whole notice: no better one begins inside it
+                    past = at + size
+                    yield size, wordings[number][0], 1.0, int(places[at]), int(places[past - 1])
+                    continue
                 wide = found[stretch[at:ends[at]]]
                 if np.minimum(np.bincount(wide, minlength=len(vocabulary)), uses[number]).sum() < reach[number]:
                     continue

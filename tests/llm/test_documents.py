@@ -204,11 +204,23 @@ def test_licenses_with_similar_wordings(spark):
     texts = {"GPL-2.0": header.format("General Public", "2"), "GPL-3.0": header.format("General Public", "3"),
              "LGPL-2.1": header.format("Lesser General Public", "2.1"), "LGPL-3.0": header.format("Lesser General Public", "3"),
              "AGPL-3.0": header.format("Affero General Public", "3"), "BSD-2-Clause": two, "BSD-3-Clause": f"{two} {three}",
+             "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+                 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+             "ISC": """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby
+                 granted, provided that the above copyright notice and this permission notice appear in all copies.""",
              "CC-BY-4.0": "Licensed under CC BY 4.0.", "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0."}
     found = licenses.find_licenses(documents(spark, [(i, text, "a") for i, text in enumerate(texts.values())])).orderBy("doc_id").collect()
     assert [(r.doc_id, r.license) for r in found] == list(enumerate(texts))
 
 
+def test_repeated_licenses_are_all_found(spark):
+    whole = next(text for name, text in licenses.WORDINGS if name == "MIT" and len(text) > 100)
+    cut = whole.replace("without restriction, ", "")
+    found = licenses.find_licenses(documents(spark, [(1, "\n".join([whole, whole, cut, whole]), "a")])).orderBy("first_word").collect()
+    assert [(r.license, r.coverage == 1) for r in found] == [("MIT", True), ("MIT", True), ("MIT", False), ("MIT", True)]
+    assert licenses.find_licenses(documents(spark, ODD).limit(0)).count() == 0
+
+
 def test_patience_alignment():
     assert licenses.align(list("abab"), list("bbaa")) in ([(0, 2), (2, 3)], [(1, 0), (3, 1)], [(1, 0), (2, 2)])
     assert licenses.align(list("xabcyd"), list("abczd")) == [(1, 0), (2, 1), (3, 2), (5, 4)]
