@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kontora.functions.text import changed, changed_null_safe, text_key
 from kontora.operators.keys import assign_keys
-from kontora.plans.dimensions import account_dimension, by_rules, conform, key_check
+from kontora.plans.dimensions import SPLIT, account_dimension, by_rules, conform, key_check
 from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source
 from kontora.sources.schemas import ACCOUNT_COLUMNS, DIM_ACCOUNT, OVERDRAFT
@@ -32,7 +32,7 @@ APPLIED_STATES = "mirror.applied_states"
 
 # ---- incremental account dimension -----------------------------------------------------
 
-def merge_account_dimension(old_dim: DataFrame, source: DataFrame) -> DataFrame:
+def merge_account_dimension(old_dim: DataFrame, source: DataFrame, last_key: int | None = None) -> DataFrame:
     """Merge a source account table into the account dimension.
 
     1. Every old row takes the source number when both numbers are non-NULL
@@ -41,7 +41,7 @@ def merge_account_dimension(old_dim: DataFrame, source: DataFrame) -> DataFrame:
     3. One new row per (source row, old row) pair of an account whose
        overdrafts are both non-NULL and differ.
     Changes to or from NULL are ignored. Old rows keep their keys; new rows
-    get keys above the old maximum. Repeated source rows count each time.
+    get keys above ``last_key``, by default the old maximum. Repeated source rows count each time.
     """
     s = source.select(F.col("ID").alias("AccountID"), F.col("AccountNumber").alias("s_number"),
                       F.col("AllowedOverdraft").alias("s_overdraft"))
@@ -61,13 +61,31 @@ def merge_account_dimension(old_dim: DataFrame, source: DataFrame) -> DataFrame:
                 .select(F.lit(2).alias("_step"), "AccountID", F.col("AccountKey").alias("_old"),
                         F.col("s_number").alias("AccountNumber"),
                         F.col("s_overdraft").alias("AllowedOverdraft")))
-    after = _max_key(d)
+    after = _max_key(d) if last_key is None else last_key
     new_rows = assign_keys(inserted.unionByName(versions), "AccountKey",
                            ["_step", "AccountID", "_old", "AccountNumber", "AllowedOverdraft"],
                            start=after).drop("_step", "_old")
     return updated.unionByName(new_rows.select(*updated.columns))
 
 
+def merge_into_stored_dimension(tx, source: DataFrame) -> None:
+    """Merge a source account table into the stored account dimension.
+
+    Only accounts that are new or differ take part, and only the folders that hold them are rewritten.
+    """
+    dim = tx.read(DIM_ACCOUNT.name)
+    stored = dim.select(F.col("AccountID").alias("ID"), F.col("AccountNumber").alias("d_number"),
+                        F.col("AllowedOverdraft").alias("d_overdraft"), F.lit(True).alias("known"))
+    differing = source.join(stored, "ID", "left").where(
+        F.col("known").isNull() | changed(text_key(F.col("d_number")), text_key(F.col("AccountNumber")))
+        | changed(F.col("d_overdraft"), F.col("AllowedOverdraft")))
+    changes = stage(source.join(differing.select("ID").distinct(), "ID", "left_semi"))
+    last_key = _max_key(dim)
+    tx.replace_touched(DIM_ACCOUNT.name, changes.select(F.col("ID").alias("AccountID")), lambda rows: by_rules(
+        conform(merge_account_dimension(rows, changes, last_key), DIM_ACCOUNT), DIM_ACCOUNT))
+    key_check(DIM_ACCOUNT)(tx.read(DIM_ACCOUNT.name))
+
+
 def _max_key(dim: DataFrame) -> int:
     v = dim.agg(F.max("AccountKey")).collect()[0][0]
     return int(v) if v is not None else 0
@@ -86,11 +104,10 @@ def dim_account_incremental(spark: SparkSession, source_dir: str,
     store.create_tables([DIM_ACCOUNT])
     with store.transaction() as tx:
         tx.replace(DIM_ACCOUNT.name, by_rules(conform(account_dimension(src.account), DIM_ACCOUNT), DIM_ACCOUNT),
-                   check=key_check(DIM_ACCOUNT))
+                   check=key_check(DIM_ACCOUNT), split_by=SPLIT[DIM_ACCOUNT.name])
     with release_copies(spark), store.transaction() as tx:
         extract = stage(src.extract.where(F.col("ExtractDate") == F.lit(extract_date)))
-        merged = conform(merge_account_dimension(tx.read(DIM_ACCOUNT.name), extract), DIM_ACCOUNT)
-        tx.replace(DIM_ACCOUNT.name, by_rules(merged, DIM_ACCOUNT), check=key_check(DIM_ACCOUNT))
+        merge_into_stored_dimension(tx, extract)
     return store.read(DIM_ACCOUNT.name)
 
 

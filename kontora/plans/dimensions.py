@@ -21,7 +21,7 @@ from kontora.sources.reader import Source
 from kontora.sources.schemas import (
     DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_DATE, DIM_EMPLOYEE, TableSpec,
 )
-from kontora.sources.store import TableStore
+from kontora.sources.store import TableStore, bucket
 
 CITY_ATTRIBUTES = ["CityName", "Region", "Population", "EastWest"]
 
@@ -116,6 +116,10 @@ def by_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
     return ruled(df, spec.name, spec.required, spec.widths)
 
 
+#: How dimensions are split that later loads change in a few places.
+SPLIT = {DIM_ACCOUNT.name: bucket("AccountID")}
+
+
 def key_check(spec: TableSpec):
     """A check for rows as written: a unique key. Returns the highest one."""
     return lambda rows: require_keys(rows, spec.name, spec.key)
@@ -125,7 +129,7 @@ def _load_one(spark: SparkSession, source_dir: str, spec: TableSpec, build) -> D
     src = Source(spark, source_dir)
     store = TableStore(spark, default_warehouse(spark, source_dir))
     with store.transaction() as tx:
-        tx.replace(spec.name, by_rules(conform(build(src), spec), spec), check=key_check(spec))
+        tx.replace(spec.name, by_rules(conform(build(src), spec), spec), check=key_check(spec), split_by=SPLIT.get(spec.name))
     return store.read(spec.name)
 
 

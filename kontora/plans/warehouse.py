@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import DEFAULT_START_YEAR, DEFAULT_YEARS, calendar_bounds
 from kontora.functions.flows import FACT_MEASURE_COLUMNS
 from kontora.operators.checks import ConstraintViolation, any_of, too_long, unknown_references
-from kontora.plans.dimensions import build_dimensions, by_rules, key_check
+from kontora.plans.dimensions import SPLIT, build_dimensions, by_rules, key_check
 from kontora.plans.facts import (
     FACT_YEAR, empty_fact, fact_by_rules, fact_check, incremental_fact_rows, ledger_years, max_key, monthly_fact,
     number_incremental_rows,
 )
-from kontora.plans.changes import merge_account_dimension
+from kontora.plans.changes import merge_into_stored_dimension
 from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source
 from kontora.sources.schemas import (
@@ -47,7 +47,7 @@ def initial_build(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     with release_copies(spark), store.transaction() as tx:
         dims = build_dimensions(src, start_year, years, check=False)
         for spec in WAREHOUSE_TABLES[:-1]:
-            tx.replace(spec.name, by_rules(dims[spec.name], spec), check=key_check(spec))
+            tx.replace(spec.name, by_rules(dims[spec.name], spec), check=key_check(spec), split_by=SPLIT.get(spec.name))
         written = {spec.name: tx.read(spec.name) for spec in WAREHOUSE_TABLES[:-1]}
         tx.replace(FACT_ACCOUNT_DETAILS.name, fact_by_rules(monthly_fact(src, written, start, end)),
                    sort_within=["AccountKey", "DateKey"], check=fact_check(written), split_by=FACT_YEAR)
@@ -107,8 +107,7 @@ def _refresh(spark: SparkSession, src: Source, store: TableStore, extract_date:
     dims = {spec.name: store.read(spec.name) for spec in WAREHOUSE_TABLES[:-1]}
     dim_before, fact_before = old_dim.count(), store.read(FACT_ACCOUNT_DETAILS.name).count()
     with store.transaction() as tx:
-        new_dim = merge_account_dimension(old_dim, extract)
-        tx.replace(DIM_ACCOUNT.name, by_rules(new_dim, DIM_ACCOUNT), check=key_check(DIM_ACCOUNT))
+        merge_into_stored_dimension(tx, extract)
         dims[DIM_ACCOUNT.name] = tx.read(DIM_ACCOUNT.name)
         added = append_incremental_facts(tx, src, extract, dims)
         dim_after = dims[DIM_ACCOUNT.name].count()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from kontora.operators.checks import ConstraintViolation
 from kontora.plans import dimensions, warehouse
-from kontora.plans.changes import merge_account_dimension
+from kontora.plans.changes import merge_account_dimension, merge_into_stored_dimension
 from kontora.plans.dimensions import account_dimension, date_dimension
 from kontora.plans.facts import incremental_fact_rows
 from kontora.sources.reader import Source
-from kontora.sources.schemas import FACT_ACCOUNT_DETAILS, SOURCE_SCHEMAS, WAREHOUSE_TABLES
+from kontora.sources.schemas import DIM_ACCOUNT, FACT_ACCOUNT_DETAILS, SOURCE_SCHEMAS, WAREHOUSE_TABLES
 from kontora.sources.store import TableStore
 from tests import golden
 from tests.conftest import sf_dir
@@ -148,6 +148,18 @@ def test_account_dimension_merge_golden(spark):
     assert merge_account_dimension(twice, higher).count() == 9
 
 
+def test_merging_one_account_rewrites_one_folder(spark, bank, tmp_path):
+    store = warehouse.initial_build(spark, bank, str(tmp_path / "w"))
+    before = {name.rsplit("/", 2)[1] for name in store.read(DIM_ACCOUNT.name).inputFiles()}
+    assert len(before) > 1
+    source = Source(spark, bank).account
+    with store.transaction() as tx:
+        merge_into_stored_dimension(tx, source.withColumn("AccountNumber", F.when(F.col("ID") == 101, "new").otherwise(F.col("AccountNumber"))))
+    first, second = store.segments(DIM_ACCOUNT.name)
+    assert len({name.rsplit("/", 2)[1] for name in store.read(DIM_ACCOUNT.name).inputFiles() if second in name}) == 1
+    assert {r.AccountID: r.AccountNumber for r in store.read(DIM_ACCOUNT.name).collect()} == {100: "A-100", 101: "new", 102: "A-102"}
+
+
 def test_initial_build_counts_and_rerun(spark, bank):
     first = {r.table_name: r.row_count for r in warehouse.warehouse_initial_build(spark, bank).collect()}
     assert first == {"dimension.Date": 10958, "dimension.Currency": 2, "dimension.Employee": 2,
