@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import CALENDAR_END, CALENDAR_START, utc_date
 from kontora.functions.flows import FACT_MEASURE_COLUMNS, fact_measures
 from kontora.operators.keys import assign_keys
-from kontora.operators.ledger import distinct_transactions, flag_channel
+from kontora.operators.ledger import dealt, distinct_transactions, flag_channel
 from kontora.plans.changes import account_history, account_states
 from kontora.plans.dimensions import build_dimensions
-from kontora.plans.facts import conform_fact, incremental_fact_rows, period_measures, with_group_balance
+from kontora.plans.facts import conform_fact, incremental_fact_rows, period_flows, period_measures, with_group_balance
 from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source
 from kontora.sources.schemas import FACT_ACCOUNT_DETAILS, MONEY
@@ -43,8 +43,7 @@ def daily_measures(ledger: DataFrame, account: DataFrame, location: DataFrame,
     count as ordinary flows.
     """
     ids = account.select(F.col("ID").alias("AccountID"))
-    return period_measures(distinct_transactions(ledger), ids, location, location_type,
-                           F.col("TransactionDate"))
+    return period_measures(ledger, ids, location, location_type, F.col("TransactionDate"), once=True)
 
 
 def version_key(rows: DataFrame, history: DataFrame, date_col: str = "DateKey") -> DataFrame:
@@ -65,8 +64,8 @@ def version_key(rows: DataFrame, history: DataFrame, date_col: str = "DateKey")
 
 def build_monthly_snapshot_versioned(src: Source) -> DataFrame:
     ids = src.account.select(F.col("ID").alias("AccountID"))
-    measures = period_measures(distinct_transactions(src.ledger), ids, src.location_table,
-                               src.location_type, F.last_day("TransactionDate"))
+    measures = period_measures(src.ledger, ids, src.location_table, src.location_type,
+                               F.last_day("TransactionDate"), once=True)
     history = account_history(account_states(src.account, src.extract))
     return version_key(measures, history).select("AccountKey", *SNAPSHOT_COLUMNS)
 
@@ -110,36 +109,47 @@ def restate(snapshot: DataFrame, old_rows: DataFrame, new_rows: DataFrame, accou
             location: DataFrame, location_type: DataFrame) -> DataFrame:
     """Bring a daily snapshot (by AccountID) up to date with newly recorded rows.
 
-    Only accounts with new rows are recomputed, and only from their earliest
-    new TransactionDate: the balance carried in is the snapshot's last balance
-    before that date (or, without one, the sum of the older rows before it),
-    and the days from that date on are recomputed from old and new rows.
-    Both row sets must already hold each transaction ID once, and no ID in both.
+    See ``restated``; no ID may be in both row sets.
     """
-    affected = (new_rows.groupBy(F.col("AccountId").alias("AccountID"))
-                .agg(F.min("TransactionDate").alias("_from"))
-                .join(account.select(F.col("ID").alias("AccountID")), "AccountID", "left_semi"))
-    carried = (snapshot.join(affected, "AccountID").where(F.col("DateKey") < F.col("_from"))
-               .groupBy("AccountID").agg(F.max_by("CurrentBalance", "DateKey").alias("_open"),
-                                         F.lit(True).alias("_has_state")))
-    older = (old_rows.withColumnRenamed("AccountId", "AccountID").join(affected, "AccountID")
-             .where(F.col("TransactionDate") < F.col("_from"))
-             .groupBy("AccountID").agg(F.sum("Amount").alias("_older")))
-    opening = (affected.join(carried, "AccountID", "left").join(older, "AccountID", "left")
-               .select("AccountID", F.when(F.col("_has_state"), F.col("_open")).otherwise(F.col("_older"))
-                       .alias("_opening")))
-    recent = (old_rows.unionByName(new_rows).withColumnRenamed("AccountId", "AccountID")
-              .join(affected, "AccountID").where(F.col("TransactionDate") >= F.col("_from"))
-              .drop("_from").withColumnRenamed("AccountID", "AccountId"))
-    ids = affected.select("AccountID")
-    partial = period_measures(recent, ids, location, location_type, F.col("TransactionDate"))
-    recomputed = (partial.join(opening, "AccountID")
-                  .withColumn("CurrentBalance", _add_balances(F.col("_opening"), F.col("CurrentBalance")))
-                  .select(*SNAPSHOT_COLUMNS))
-    kept = (snapshot.join(affected, "AccountID", "left")
-            .where(F.col("_from").isNull() | (F.col("DateKey") < F.col("_from")))
-            .select(*SNAPSHOT_COLUMNS))
-    return kept.unionByName(recomputed)
+    return restated(snapshot, old_rows, new_rows, account, location, location_type).select(*SNAPSHOT_COLUMNS)
+
+
+def restated(snapshot: DataFrame, old_rows: DataFrame, new_rows: DataFrame, account: DataFrame,
+             location: DataFrame, location_type: DataFrame) -> DataFrame:
+    """The snapshot with new rows added, and for each row whether it was there before (``was_there``)
+    and whether any of its measures has changed (``has_changed``).
+
+    The stored days already hold the sums of the older rows, so only the new rows are added up
+    per day. A day's balance is the stored balance up to that day plus the new amounts up to it.
+    Of the older rows only those dated before the calendar are read, since no stored day may
+    follow them yet.
+    """
+    none = F.lit(None).cast(MONEY)
+    stored = snapshot.select("AccountID", "DateKey", F.col("CurrentBalance").alias("_stored"), none.alias("_net"),
+                             *FACT_MEASURE_COLUMNS, F.lit(True).alias("_was"))
+    new = period_flows(new_rows, location, location_type, F.col("TransactionDate"), once=True).select(
+        "AccountID", "DateKey", none.alias("_stored"), "_net", *FACT_MEASURE_COLUMNS, F.lit(False).alias("_was"))
+    # One balance per account for the day before the calendar begins.
+    opening = (distinct_transactions(old_rows.where(F.col("TransactionDate") < F.lit(CALENDAR_START)))
+               .groupBy(F.col("AccountId").alias("AccountID")).agg(F.sum("Amount").cast(MONEY).alias("_stored"))
+               .select("AccountID", F.lit(CALENDAR_START - _dt.timedelta(days=1)).alias("DateKey"), "_stored",
+                       none.alias("_net"), *[F.lit(0).cast(new.schema[c].dataType).alias(c) for c in FACT_MEASURE_COLUMNS],
+                       F.lit(False).alias("_was")))
+    moved = F.col("InflowTransactionsQuantity") + F.col("OutflowTransactionsQuantity") > 0
+    known = account.select(F.col("ID").alias("AccountID"), F.lit(True).alias("_known")).distinct()
+    # An account has at most a few rows for each day, so one shuffle by account serves all that follows.
+    rows = (dealt(stored.unionByName(new).unionByName(opening), "AccountID")
+            .join(known, "AccountID", "left").where(F.col("_was") | F.col("_known")))
+    days = rows.groupBy("AccountID", "DateKey").agg(
+        F.max("_stored").alias("_stored"), F.sum("_net").alias("_net"), F.max("_was").alias("was_there"),
+        F.max(~F.col("_was") & moved).alias("_moved"),
+        *[F.sum(c).cast(new.schema[c].dataType).alias(c) for c in FACT_MEASURE_COLUMNS])
+    so_far = Window.partitionBy("AccountID").orderBy("DateKey").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = _add_balances(F.last("_stored", ignorenulls=True).over(so_far), F.sum("_net").over(so_far))
+    changed = F.col("was_there") & (F.col("_moved") | ~F.col("CurrentBalance").eqNullSafe(F.col("_stored")))
+    return (days.withColumn("CurrentBalance", balance)
+            .where(F.col("DateKey").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)))
+            .select(*SNAPSHOT_COLUMNS, "was_there", changed.alias("has_changed")))
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -158,10 +168,13 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def restate_stored(tx, table: str, old_rows: DataFrame, new_rows: DataFrame, account: DataFrame, source: Source) -> None:
     """Restate a stored snapshot that is split by account; folders without new rows stay as they are."""
-    known = new_rows.join(account.select(F.col("ID").alias("AccountId")), "AccountId", "left_semi")
-    tx.replace_touched(table, known.select(F.col("AccountId").alias("AccountID")), lambda snapshot: restate(
-        snapshot, old_rows, known, account, source.location_table, source.location_type),
-        sort_within=["AccountID", "DateKey"])
+    accounts = new_rows.select(F.col("AccountId").alias("AccountID")).distinct()
+    known = accounts.join(account.select(F.col("ID").alias("AccountID")), "AccountID", "left_semi")
+
+    def merge(snapshot: DataFrame) -> DataFrame:
+        return restate(snapshot, old_rows, new_rows, account, source.location_table, source.location_type)
+
+    tx.replace_touched(table, known, merge, sort_within=["AccountID", "DateKey"])
 
 
 def _instant(micros: int) -> Column:
@@ -177,7 +190,7 @@ def take_late_rows(source: Source, store: TableStore, first_before: int) -> None
     published together, so a stopped run starts again without counting a row twice, and
     a run without new rows writes nothing.
     """
-    rows = distinct_transactions(source.ledger)
+    rows = source.ledger
     if store.property(RECORDED_BEFORE) is None:
         first = daily_measures(rows.where(F.col("RecordedAt") < _instant(first_before)), source.account,
                                source.location_table, source.location_type)
@@ -192,7 +205,7 @@ def take_late_rows(source: Source, store: TableStore, first_before: int) -> None
     recorded = F.col("RecordedAt")
     new_rows = rows.where((recorded >= _instant(since)) & (recorded <= _instant(latest)))
     with release_copies(store.spark), store.transaction() as tx:
-        restate_stored(tx, DAILY_SNAPSHOT, rows.where(recorded < _instant(since)), stage(new_rows), source.account, source)
+        restate_stored(tx, DAILY_SNAPSHOT, rows.where(recorded < _instant(since)), new_rows, source.account, source)
         tx.set_property(RECORDED_BEFORE, str(latest + 1))
 
 

@@ -21,7 +21,7 @@ from kontora.functions.flows import FACT_MEASURE_COLUMNS, fact_measures
 from kontora.functions.text import text_key
 from kontora.operators.checks import require_keys, ruled
 from kontora.operators.keys import assign_keys
-from kontora.operators.ledger import flag_channel, running_sum
+from kontora.operators.ledger import dealt, flag_channel, running_sum
 from kontora.runtime import stage
 from kontora.sources.schemas import (
     DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_ACCOUNT_DETAILS, FACT_FOREIGN_KEYS,
@@ -30,22 +30,34 @@ from kontora.sources.schemas import (
 KEY_COLUMNS = ["CustomerKey", "CurrencyKey", "EmployeeKey", "AccountKey"]
 
 
+def period_flows(ledger: DataFrame, location: DataFrame, location_type: DataFrame, period: Column,
+                 once: bool = False) -> DataFrame:
+    """Net amount (``_net``) and the six flow measures per account and active period.
+
+    With ``once``, each transaction ID counts once. Copies of an ID have the same account and
+    date, so rows dealt by account and period need no second shuffle to be added up.
+    """
+    rows = ledger.select(*(["ID"] if once else []), F.col("AccountId").alias("AccountID"), period.alias("DateKey"),
+                         "Amount", "LocationId")
+    flagged = flag_channel(rows, location, location_type, "is_atm").drop("LocationId")
+    if once:
+        flagged = dealt(flagged, "AccountID", "DateKey").dropDuplicates(["AccountID", "DateKey", "ID"])
+    return flagged.groupBy("AccountID", "DateKey").agg(
+        F.sum("Amount").alias("_net"), *fact_measures(F.col("Amount"), F.col("is_atm")))
+
+
 def period_measures(ledger: DataFrame, account_ids: DataFrame, location: DataFrame,
                     location_type: DataFrame, period: Column, start: _dt.date = CALENDAR_START,
-                    end: _dt.date = CALENDAR_END) -> DataFrame:
+                    end: _dt.date = CALENDAR_END, once: bool = False) -> DataFrame:
     """Closing balance and the six flow measures per account and active period.
 
     ``period`` maps TransactionDate to the period's DateKey (the day itself, or
     the month's last day). Returns AccountID, DateKey, CurrentBalance and the
     measures for accounts in ``account_ids`` (a one-column ``AccountID`` frame)
     and periods whose DateKey lies in [start, end]. Every ledger row given
-    counts; collapse repeated deliveries before calling if they must count once.
+    counts, or each transaction ID once if ``once`` is set.
     """
-    rows = ledger.select("AccountId", "TransactionDate", "Amount", "LocationId")
-    flagged = flag_channel(rows, location, location_type, "is_atm")
-    per_period = (flagged.groupBy(F.col("AccountId").alias("AccountID"), period.alias("DateKey"))
-                  .agg(F.sum("Amount").alias("_net"),
-                       *fact_measures(F.col("Amount"), F.col("is_atm"))))
+    per_period = period_flows(ledger, location, location_type, period, once)
     balanced = running_sum(per_period, ["AccountID"], "DateKey", "_net", "CurrentBalance")
     in_calendar = balanced.where(F.col("DateKey").between(F.lit(start), F.lit(end)))
     return (in_calendar.join(account_ids, "AccountID", "left_semi")
@@ -201,5 +213,5 @@ def empty_fact(spark) -> DataFrame:
 __all__ = [
     "FACT_YEAR", "empty_fact", "fact_by_rules", "fact_check", "incremental_fact_rows", "ledger_years", "max_key",
     "monthly_fact", "monthly_measures", "monthly_snapshot_fact", "number_incremental_rows",
-    "period_measures", "with_group_balance",
+    "period_flows", "period_measures", "with_group_balance",
 ]

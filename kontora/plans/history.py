@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import CALENDAR_END, CALENDAR_START
 from kontora.operators.checks import require_parents
 from kontora.operators.keys import assign_keys
-from kontora.operators.ledger import distinct_transactions, flag_known
 from kontora.plans.changes import ACCOUNT_HISTORY, FIRST_STATE_DATE, account_history, account_states
-from kontora.plans.daily import SNAPSHOT_COLUMNS, restate, version_key
+from kontora.plans.daily import SNAPSHOT_COLUMNS, restated, version_key
 from kontora.plans.dimensions import date_spine
 from kontora.plans.facts import max_key
 from kontora.runtime import default_warehouse, release_copies, stage
@@ -70,6 +69,16 @@ def _change_counts(before: DataFrame, after: DataFrame, key: list[str]) -> tuple
     return before.count(), row[1], row[2], row[0]
 
 
+def _rows_to_add(ledger: DataFrame, known: DataFrame, accounts: DataFrame, since: _dt.date) -> DataFrame:
+    """Ledger rows recorded since a day, and all earlier rows of accounts that are not known yet."""
+    # A copy of these few IDs has a known size, so that Spark need not shuffle the ledger to look them up.
+    new = stage(accounts.join(known.select(F.col("AccountID").alias("ID")), "ID", "left_anti")
+                .select(F.col("ID").alias("AccountId")))
+    recorded = F.col("RecordedAt")
+    earlier = ledger.where(recorded < _start_of(since)).join(new, "AccountId", "left_semi").select(*ledger.columns)
+    return ledger.where(recorded >= _start_of(since)).unionByName(earlier)
+
+
 def refresh_history(store: TableStore, source: Source, state_date: _dt.date, next_date: _dt.date | None = None) -> None:
     """Bring both tables up to the source state of ``state_date``.
 
@@ -88,23 +97,29 @@ def refresh_history(store: TableStore, source: Source, state_date: _dt.date, nex
         history = tx.read(ACCOUNT_HISTORY)
 
         ledger = source.ledger if next_date is None else source.ledger.where(F.col("RecordedAt") < _start_of(next_date))
-        known = history_before.select(F.col("AccountID").alias("AccountId")).distinct()
-        rows = flag_known(distinct_transactions(ledger), "AccountId", known, "_known")
-        # Rows of accounts that are new in this state count as new, however old they are.
-        seen = F.col("_known") & (F.col("RecordedAt") < _start_of(state_date)) if last is not None else F.lit(False)
-        new_rows = stage(rows.where(~seen).drop("_known"))
         accounts = states.select("ID").distinct()
-        snapshot = restate(snapshot_before.select(*SNAPSHOT_COLUMNS), rows.where(seen).drop("_known"), new_rows, accounts,
-                           source.location_table, source.location_type)
-
-        def check(written: DataFrame) -> None:
+        if last is None:
+            old_rows, new_rows = ledger.limit(0), ledger
+        else:
+            known = history_before.select("AccountID").distinct()
+            old_rows = ledger.where((F.col("RecordedAt") < _start_of(state_date)) & (F.col("TransactionDate") < F.lit(CALENDAR_START)))
+            old_rows = old_rows.join(known.withColumnRenamed("AccountID", "AccountId"), "AccountId", "left_semi")
+            new_rows = _rows_to_add(ledger, known, accounts, state_date)
+        snapshot = restated(snapshot_before.select(*SNAPSHOT_COLUMNS), old_rows, new_rows, accounts,
+                            source.location_table, source.location_type)
+
+        def check(written: DataFrame) -> tuple[int, int, int, int]:
             calendar = date_spine(spark, CALENDAR_START, CALENDAR_END + _dt.timedelta(days=1))
             require_parents(written, SNAPSHOT, {"AccountKey": (history, "AccountKey"), "DateKey": (calendar, "DateKey")})
+            return tuple(written.agg(F.count_if("was_there"), F.count_if(~F.col("was_there")), F.count_if("has_changed"),
+                                     F.count(F.lit(1))).collect()[0])
 
-        tx.replace(SNAPSHOT, version_key(snapshot, history).select(*snapshot_before.columns),
-                   sort_within=["AccountID", "DateKey"], check=check)
+        # The files tell which rows are new or changed, so that counting them needs no comparison; readers don't see it.
+        segment = tx.replace(SNAPSHOT, version_key(snapshot, history).select(*snapshot_before.columns, "was_there", "has_changed"),
+                             sort_within=["AccountID", "DateKey"], check=check)
+        tx.set(SNAPSHOT, [segment], snapshot_before.schema)
         report = [(state_date, ACCOUNT_HISTORY, *_change_counts(history_before, history, ["AccountID", "valid_from"])),
-                  (state_date, SNAPSHOT, *_change_counts(snapshot_before, tx.read(SNAPSHOT), ["AccountID", "DateKey"]))]
+                  (state_date, SNAPSHOT, *tx.checked[SNAPSHOT])]
         tx.append(RUNS, spark.createDataFrame(report, RUNS_SCHEMA))
         tx.set_property(LAST_STATE, state_date.isoformat())
 

@@ -71,6 +71,27 @@ def test_restatement_equals_full_rebuild_and_is_idempotent(spark):
     assert daily.snapshot_changes(full, again).count() == 0
 
 
+def test_restatement_reads_no_older_rows_of_the_calendar(spark):
+    # Made-up ledger: account 2 begins before the calendar, account 3 has only NULL amounts at first.
+    cells = [(1, 1, "2024-01-05", "10.00", 1), (2, 1, "2024-03-01", "-4.00", 1), (3, 2, "1999-12-30", "7.00", 1),
+             (4, 3, "2024-02-01", None, 1), (5, 1, "2024-02-01", "-1.50", 2), (5, 1, "2024-02-01", "-1.50", 2),
+             (6, 2, "2024-01-01", None, 2), (7, 3, "2024-02-02", "2.00", 2), (8, 9, "2024-02-02", "2.00", 2), (9, 1, "1999-01-01", "100.00", 2)]
+    ledger = spark.createDataFrame(cells, "ID long, AccountId long, day string, amount string, run int").select(
+        "ID", "AccountId", F.to_date("day").alias("TransactionDate"), F.col("amount").cast("decimal(18,2)").alias("Amount"),
+        F.lit(None).cast("long").alias("LocationId"), "run")
+    src = Source(spark, sf_dir("sf0.001"))
+    account = spark.createDataFrame([(1,), (2,), (3,)], "ID long")
+    old, new = ledger.where("run = 1"), ledger.where("run = 2")
+    first = daily.daily_measures(old, account, src.location_table, src.location_type)
+    want = daily.daily_measures(ledger, account, src.location_table, src.location_type)
+    before_calendar = old.where("TransactionDate < '2000-01-01'")
+    got = daily.restate(first, before_calendar, new, account, src.location_table, src.location_type)
+    assert rows(got, MEASURES) == rows(want, MEASURES)
+    assert {(r.AccountID, str(r.DateKey)): r.CurrentBalance for r in got.collect()} == {
+        (1, "2024-01-05"): Decimal("110.00"), (1, "2024-02-01"): Decimal("108.50"), (1, "2024-03-01"): Decimal("104.50"),
+        (2, "2024-01-01"): Decimal("7.00"), (3, "2024-02-01"): None, (3, "2024-02-02"): Decimal("2.00")}
+
+
 def test_late_rows_are_taken_once_and_rewrite_only_their_accounts(spark, tmp_path):
     stored = Source(spark, sf_dir("sf0.001"))
     ledger = stored.ledger
