@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from kontora.functions.dates import month_start, utc_date
 from kontora.functions.flows import count_where, is_inflow, is_outflow
-from kontora.operators.ledger import ordered_running_sum
+from kontora.operators.ledger import distinct_transactions, ordered_running_sum
 from kontora.plans.daily import daily_measures_sql, restate_stored
 from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source, read_source
@@ -56,6 +56,8 @@ class LedgerJob:
     tables: dict[str, str] = {}
     #: Columns of taken rows that later batches need.
     taken_columns = ["ID", "RecordedAt"]
+    #: Whether ``apply`` needs no other columns of new rows; the table of taken rows then serves as their frozen copy.
+    reads_taken = False
 
     def __init__(self, spark: SparkSession, store: TableStore):
         self.spark = spark
@@ -97,9 +99,15 @@ class LedgerJob:
             taken = (tx.read(TAKEN, within=span)
                      .where(F.col("RecordedAt").between(F.timestamp_micros(F.lit(span[0])),
                                                         F.timestamp_micros(F.lit(span[1])))))
-            fresh = stage(raw.dropDuplicates(["ID"]).join(taken.select("ID"), "ID", "left_anti").select(*raw.columns))
-            self.apply(tx, raw, fresh, batch_id)
-            tx.append(TAKEN, fresh.select(*self.taken_columns), sort_within=["RecordedAt"], bounds=span)
+            fresh = distinct_transactions(raw).join(taken.select("ID"), "ID", "left_anti")
+            if self.reads_taken:
+                fresh = fresh.select(*self.taken_columns)
+                segment = tx.append(TAKEN, fresh, sort_within=["RecordedAt"], bounds=span)
+                self.apply(tx, raw, self.spark.read.schema(fresh.schema).parquet(f"{self.store.root}/{segment}"), batch_id)
+            else:
+                fresh = stage(fresh.select(*raw.columns))
+                self.apply(tx, raw, fresh, batch_id)
+                tx.append(TAKEN, fresh.select(*self.taken_columns), sort_within=["RecordedAt"], bounds=span)
             tx.set_property(PROGRESS, str(batch_id))
 
     def run(self, landing: str, max_files_per_trigger: int | None = None) -> None:
@@ -118,6 +126,7 @@ class LedgerIngest(LedgerJob):
     """Clean ledger table: each transaction ID once, seven columns unchanged."""
 
     taken_columns = SOURCE_SCHEMAS["account_details"].names
+    reads_taken = True
 
     def apply(self, tx, raw, fresh, batch_id):
         return None
@@ -326,7 +335,9 @@ class LargeTransactionAlerts(LedgerJob):
 
 class DailySnapshotUpsert(LedgerJob):
     SNAPSHOT = "stream.DailySnapshot"
-    taken_columns = SOURCE_SCHEMAS["account_details"].names  # restating an account needs its older rows
+    # Restating an account needs its rows from before the calendar.
+    taken_columns = ["ID", "AccountId", "TransactionDate", "Amount", "LocationId", "RecordedAt"]
+    reads_taken = True
     tables = {SNAPSHOT: "AccountID bigint, DateKey date, CurrentBalance decimal(18,2), "
                         "InflowTransactionsQuantity int, InflowAmount decimal(18,2), "
                         "OutflowTransactionsQuantity int, OutflowAmount decimal(18,2), "
