@@ -348,7 +348,7 @@ def incremental_fact_daily_replay(spark: SparkSession, source_dir: str) -> DataF
     """Fact table after running the incremental fact load once per ledger arrival day."""
     src = Source(spark, source_dir)
     dims = build_dimensions(src, check=False)
-    fact = stage(replayed_fact(src.ledger, src, dims))
+    fact = dealt(replayed_fact(src.ledger, src, dims), "AccountKey", "DateKey")
     store = TableStore(spark, default_warehouse(spark, source_dir) + "/replay")
     with store.transaction() as tx:
         tx.replace(FACT_ACCOUNT_DETAILS.name, fact, sort_within=["AccountKey", "DateKey"])

@@ -174,7 +174,8 @@ def incremental_fact_rows(ledger: DataFrame, account: DataFrame, customer: DataF
                     "LocationId", "EmployeeId", *extra)
             .join(acct, "AccountId").join(emp, "EmployeeId").join(loc, "LocationId"))
     pairs = loaded.select("AccountKey", "DateKey")
-    unloaded = rows.join(pairs, ["AccountKey", "DateKey"], "left_anti")
+    # Nearly every row is a group of its own, so rows are dealt before they are grouped.
+    unloaded = dealt(rows, "AccountKey", "DateKey").join(pairs, ["AccountKey", "DateKey"], "left_anti")
     groups = (unloaded.groupBy(*KEY_COLUMNS, "DateKey", "AccountId", "Amount", "TransactionType", *extra)
               .agg(*fact_measures(F.col("Amount"), F.col("TransactionType") == "ATM")))
     if extra:
@@ -190,7 +191,7 @@ def with_group_balance(groups: DataFrame, run_keys: list[str] | None = None) ->
     """
     run = list(run_keys or [])
     days = groups.groupBy("AccountId", *run, "DateKey").agg(F.sum("Amount").alias("_day"))
-    balances = running_sum(days, ["AccountId", *run], "DateKey", "_day", "CurrentBalance").drop("_day")
+    balances = running_sum(dealt(days, "AccountId", *run), ["AccountId", *run], "DateKey", "_day", "CurrentBalance").drop("_day")
     return groups.join(balances, ["AccountId", *run, "DateKey"])
 
 

@@ -4,8 +4,10 @@ and per-task limits before the top-k shuffle."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from kontora.plans import audits, facts, reports
+from kontora.operators.ledger import distinct_transactions
+from kontora.plans import audits, daily, dimensions, facts, reports
 from kontora.sources.reader import Source
 from tests.conftest import sf_dir
 
@@ -43,6 +45,19 @@ def test_the_quality_profile_collapses_the_ledger_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(ID#\d+L, \d+\)", plan)) == 1
 
 
+@pytest.mark.parametrize("make", [
+    lambda src: distinct_transactions(src.ledger),
+    lambda src: daily.daily_measures(src.ledger, src.account, src.location_table, src.location_type),
+    lambda src: daily.incremental_fact_rows_by_run(src.ledger.withColumn("_run", F.to_date("RecordedAt")), src, dimensions.build_dimensions(
+        src, check=False))], ids=["transactions", "days", "runs"])
+def test_ledger_rows_are_dealt_before_they_are_grouped(spark, make):
+    """Grouping rows that hardly repeat would hold a whole input split in memory."""
+    lines = plan_text(make(Source(spark, sf_dir("sf0.001")))).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "account_details" in line)
+    above = [line for line in reversed(lines[:scan]) if "Aggregate" in line or "REPARTITION_BY_NUM" in line]
+    assert "REPARTITION_BY_NUM" in above[0]
+
+
 def test_top_k_limits_each_task_before_the_shuffle(spark):
     df = reports.top_outflow_accounts_per_month(spark, sf_dir("sf0.01"))
     df.collect()
