@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from kontora.functions.dates import month_start, utc_date
 from kontora.functions.flows import count_where, is_inflow, is_outflow
-from kontora.operators.ledger import distinct_transactions, ordered_running_sum
+from kontora.operators.ledger import distinct_transactions, ordered_running_sum, time_slices
 from kontora.plans.daily import daily_measures_sql, restate_stored
 from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source, read_source
@@ -277,12 +277,12 @@ class OverdraftAlerts(LedgerJob):
         split_balances(tx, self.BALANCES)
 
     def apply(self, tx, raw, fresh, batch_id):
-        rows = fresh.join(self.limits, "AccountId")
+        rows = fresh.join(self.limits, "AccountId").withColumn("_at", F.unix_micros("RecordedAt"))
         prior = tx.read(self.BALANCES)
         amount = F.coalesce(F.col("Amount"), F.lit(0).cast(MONEY))
-        minute = F.floor(F.unix_seconds(F.col("RecordedAt")) / 60)
-        ran = ordered_running_sum(rows, "AccountId", ["RecordedAt", "ID"], amount, minute, "_run")
-        ran = ran.join(prior, "AccountId", "left").withColumn(
+        slices, _ = time_slices(fresh.select(F.unix_micros("RecordedAt").alias("_at")), "_at")
+        ran = ordered_running_sum(rows, "AccountId", ["RecordedAt", "ID"], amount, slices, "_run",
+                                  lambda buckets: buckets.join(prior, "AccountId", "left")).withColumn(
             "_after", F.coalesce(F.col("balance"), F.lit(0)) + F.col("_run")).withColumn(
             "_before", F.col("_after") - amount)
         floor = -F.col("limit")

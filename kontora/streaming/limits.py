@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontora.operators.ledger import ordered_running_sum
+from kontora.operators.ledger import ordered_running_sum, time_slices
 from kontora.plans.changes import FIRST_STATE_DATE
 from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source
@@ -44,6 +44,8 @@ class LimitAwareOverdraftAlerts(LedgerJob):
     tables = {ALERTS: "AccountID bigint, alerted_at timestamp, ID bigint, balance_after decimal(18,2), "
                       "limit decimal(10,3)",
               BALANCES: "AccountId bigint, balance decimal(18,2)"}
+    taken_columns = ["ID", "AccountId", "Amount", "RecordedAt"]
+    reads_taken = True
 
     def __init__(self, spark: SparkSession, store: TableStore, read_states: Callable[[], DataFrame]):
         super().__init__(spark, store)
@@ -69,7 +71,7 @@ class LimitAwareOverdraftAlerts(LedgerJob):
         if through is None and not due:
             return
         # A state comes ahead of ledger rows recorded at the same instant.
-        events = stage(
+        events = (
             rows.select("AccountId", F.unix_micros("RecordedAt").alias("at"), F.lit(1).alias("order"), "ID",
                         F.coalesce("Amount", F.lit(0)).cast(MONEY).alias("amount"))
             .unionByName(states.where(F.col("since").isin(due)).select(
@@ -77,9 +79,16 @@ class LimitAwareOverdraftAlerts(LedgerJob):
                 F.lit(0).cast(MONEY).alias("amount"))))
         balances = tx.read(self.BALANCES)
         limits = states.groupBy("AccountId").agg(F.array_sort(F.collect_list(F.struct("since", "limit"))).alias("limits"))
-        minute = F.floor(F.col("at") / 60_000_000)
-        ran = (ordered_running_sum(events, "AccountId", ["at", "order", "ID"], F.col("amount"), minute, "moved")
-               .join(limits, "AccountId").join(balances, "AccountId", "left"))
+        slices, width = time_slices(events, "at")
+
+        def with_limits(buckets: DataFrame) -> DataFrame:
+            """Each account's balance, and its limits in force during the slice."""
+            begun = F.filter("limits", lambda state: state["since"] < F.col("_b") + width)
+            earlier = F.size(F.filter("limits", lambda state: state["since"] < F.col("_b")))
+            return (buckets.join(limits, "AccountId").join(balances, "AccountId", "left")
+                    .withColumn("limits", F.slice(begun, F.greatest(earlier, F.lit(1)), F.size("limits"))))
+
+        ran = ordered_running_sum(events, "AccountId", ["at", "order", "ID"], F.col("amount"), slices, "moved", with_limits)
 
         def limit_when(holds) -> Column:
             return F.try_element_at(F.filter("limits", holds), F.lit(-1))["limit"]

@@ -6,6 +6,7 @@ import pytest
 
 from kontora.operators.graph import connected_components
 from kontora.operators.keys import assign_keys
+from kontora.operators.ledger import TIME_SLICES, ordered_running_sum, time_slices
 from kontora.operators.ranks import kth_smallest
 
 
@@ -34,6 +35,22 @@ def test_assign_keys_equals_global_rank_on_skewed_input(spark):
     assert {(r.a, r.b): r.k for r in keyed.collect()} == want
 
 
+def test_running_sum_in_time_slices_with_known_values(spark):
+    rng = random.Random(4)
+    data = [(0 if i % 3 else rng.randint(1, 20), rng.randint(-10**12, 10**12), i, rng.randint(-9, 9)) for i in range(3000)]
+    rows = spark.createDataFrame(data, "k int, at bigint, id int, v int")
+    known = spark.createDataFrame([(k, 100 * k) for k in range(20)], "k int, opening int")  # key 20 is unknown
+    slices, _ = time_slices(rows, "at")
+    assert TIME_SLICES - 1 <= rows.select(slices).distinct().count() <= TIME_SLICES + 1
+    got = ordered_running_sum(rows, "k", ["at", "id"], rows.v, slices, "total", lambda buckets: buckets.join(known, "k"))
+    want, sums = {}, {}
+    for k, _, i, v in sorted(data):
+        sums[k] = sums.get(k, 0) + v
+        if k < 20:
+            want[i] = (sums[k], 100 * k)
+    assert {r.id: (r.total, r.opening) for r in got.collect()} == want
+
+
 def test_connected_components_match_brute_force(spark):
     # A chain, a star around one shared value, an isolated record and a pair.
     links = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "c"),
