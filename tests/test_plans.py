@@ -45,6 +45,11 @@ def test_the_quality_profile_collapses_the_ledger_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(ID#\d+L, \d+\)", plan)) == 1
 
 
+def test_unusual_transactions_collapse_the_ledger_once(spark):
+    """Counts, medians and deviations all read the frozen copy."""
+    assert ledger_scans(plan_text(reports.unusual_transactions(spark, sf_dir("sf0.001")))) == []
+
+
 @pytest.mark.parametrize("make", [
     lambda src: distinct_transactions(src.ledger),
     lambda src: daily.daily_measures(src.ledger, src.account, src.location_table, src.location_type),
