@@ -63,6 +63,13 @@ def test_ledger_rows_are_dealt_before_they_are_grouped(spark, make):
     assert "REPARTITION_BY_NUM" in above[0]
 
 
+def test_withdrawals_are_added_up_where_they_were_dealt(spark):
+    """Another shuffle of sums would be merged into few large tasks, each with an entry for nearly every row."""
+    plan = plan_text(reports.atm_outflows_monthly(spark, sf_dir("sf0.001")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "AccountId" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+
+
 def test_top_k_limits_each_task_before_the_shuffle(spark):
     df = reports.top_outflow_accounts_per_month(spark, sf_dir("sf0.01"))
     df.collect()
