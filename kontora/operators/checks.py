@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontora.functions.text import code_points
+from kontora.operators.ledger import dealt
 
 
 class ConstraintViolation(RuntimeError):
@@ -103,24 +104,35 @@ def _number(df: DataFrame, column: str) -> Column:
     return (F.unix_date(column) if dict(df.dtypes)[column] == "date" else F.col(column)).cast("bigint")
 
 
+def key_uses(rows: DataFrame, key: str) -> DataFrame:
+    """How many rows (``n``) have each ``value`` of a key that should be unique.
+
+    Such keys hardly repeat: counting them where they are read would hold a whole input split in
+    memory, so they are dealt to small shares first.
+    """
+    values = rows.select(F.lit(key).alias("column"), _number(rows, key).alias("value"))
+    return dealt(values, "value").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def require_keys(rows: DataFrame, table: str, key: str, refs: dict[str, tuple[DataFrame, str]] | None = None) -> int | None:
     """Fail when a key is NULL or repeated, or a reference is NULL or matches no parent row; return the highest key.
 
-    ``refs`` maps a column to its parent table and key. The rows are read once: key and references are
-    counted per value together, so a value that most rows share costs no more than another.
+    ``refs`` maps a column to its parent table and key. References are counted per value where they
+    are read, so a value that most rows share costs no more than another.
     """
-    refs = refs or {}
-    values = F.array(*[F.struct(F.lit(name).alias("column"), _number(rows, name).alias("value")) for name in [key, *refs]])
-    counted = rows.select(F.explode(values).alias("one")).groupBy("one.column", "one.value").agg(F.count(F.lit(1)).alias("n"))
-    broken = F.col("value").isNull() | (F.col("n") > 1)
+    def totals(counted: DataFrame, broken: Column) -> DataFrame:
+        return counted.groupBy("column").agg(
+            F.sum(F.when(broken, F.col("n")).otherwise(0)).alias("violations"), F.max("value").alias("highest"))
+
+    checked = totals(key_uses(rows, key), F.col("value").isNull() | (F.col("n") > 1))
     if refs:
+        values = F.array(*[F.struct(F.lit(name).alias("column"), _number(rows, name).alias("value")) for name in refs])
+        counted = rows.select(F.explode(values).alias("one")).groupBy("one.column", "one.value").agg(F.count(F.lit(1)).alias("n"))
         parents = reduce(DataFrame.unionByName, [
             parent.select(F.lit(name).alias("column"), _number(parent, parent_key).alias("value"), F.lit(True).alias("known")).distinct()
             for name, (parent, parent_key) in refs.items()])
-        counted = counted.join(parents, ["column", "value"], "left")
-        broken = F.when(F.col("column") == key, broken).otherwise(F.col("known").isNull())
-    found = counted.groupBy("column").agg(
-        F.sum(F.when(broken, F.col("n")).otherwise(0)).alias("violations"), F.max("value").alias("highest")).collect()
+        checked = checked.unionByName(totals(counted.join(parents, ["column", "value"], "left"), F.col("known").isNull()))
+    found = checked.collect()
     bad = [f"{row.column}: {row.violations}" for row in sorted(found) if row.violations]
     if bad:
         raise ConstraintViolation(f"{table}: NULL, repeated or unknown keys, {', '.join(bad)}")

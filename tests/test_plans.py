@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kontora.operators import checks
 from kontora.operators.ledger import distinct_transactions
 from kontora.plans import audits, daily, dimensions, facts, reports
 from kontora.sources.reader import Source
@@ -70,6 +71,13 @@ def test_withdrawals_are_added_up_where_they_were_dealt(spark):
     assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
 
 
+def test_unique_keys_are_dealt_before_they_are_counted(spark):
+    rows = Source(spark, sf_dir("sf0.001")).ledger
+    below = [line for line in reversed(plan_text(checks.key_uses(rows, "ID")).splitlines())
+             if "Aggregate" in line or "Exchange" in line]
+    assert "REPARTITION_BY_NUM" in below[0]
+
+
 def test_top_k_limits_each_task_before_the_shuffle(spark):
     df = reports.top_outflow_accounts_per_month(spark, sf_dir("sf0.01"))
     df.collect()
