@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kontora.functions.dates import CALENDAR_END, CALENDAR_START, month_start
 from kontora.functions.flows import is_inflow, is_outflow
 from kontora.operators.checks import ConstraintViolation
-from kontora.operators.ledger import flag_known
+from kontora.operators.ledger import dealt, flag_known
 from kontora.plans.dimensions import build_dimensions
 from kontora.plans.warehouse import incremental_fact_store
 from kontora.runtime import release_copies
@@ -27,15 +27,17 @@ def control_totals(source: Source, dims: dict[str, DataFrame]) -> DataFrame:
     """Per month and outcome: ledger rows and the sums of their inflows and outflows.
 
     The ledger is first added up per month, account, employee and location, so the
-    lookups see far fewer rows and no busy account stands out.
+    lookups see fewer rows and no busy account stands out. Most of these sums have a single row, so
+    rows are dealt to small shares before they are added up.
     """
     def ids(table: DataFrame, column: str, name: str) -> DataFrame:
         return table.select(F.col(column).alias(name)).distinct()
 
     amount = F.col("Amount")
     in_calendar = F.col("TransactionDate").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
-    sums = source.ledger.groupBy(month_start(F.col("TransactionDate")).alias("month_start"), in_calendar.alias("has_date"),
-                                 "AccountId", "EmployeeId", "LocationId").agg(
+    grain = ["month_start", "has_date", "AccountId", "EmployeeId", "LocationId"]
+    rows = source.ledger.withColumns({"month_start": month_start(F.col("TransactionDate")), "has_date": in_calendar})
+    sums = dealt(rows.select(*grain, "Amount"), *grain).groupBy(*grain).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.when(is_inflow(amount), amount)).alias("inflow"),
         F.sum(F.when(is_outflow(amount), amount)).alias("outflow"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kontora.operators import checks
 from kontora.operators.ledger import distinct_transactions
-from kontora.plans import audits, daily, dimensions, facts, reports
+from kontora.plans import audits, daily, dimensions, facts, load_control, reports
 from kontora.sources.reader import Source
 from tests.conftest import sf_dir
 
@@ -55,7 +55,8 @@ def test_unusual_transactions_collapse_the_ledger_once(spark):
     lambda src: distinct_transactions(src.ledger),
     lambda src: daily.daily_measures(src.ledger, src.account, src.location_table, src.location_type),
     lambda src: daily.incremental_fact_rows_by_run(src.ledger.withColumn("_run", F.to_date("RecordedAt")), src, dimensions.build_dimensions(
-        src, check=False))], ids=["transactions", "days", "runs"])
+        src, check=False)),
+    lambda src: load_control.control_totals(src, dimensions.build_dimensions(src, check=False))], ids=["transactions", "days", "runs", "control"])
 def test_ledger_rows_are_dealt_before_they_are_grouped(spark, make):
     """Grouping rows that hardly repeat would hold a whole input split in memory."""
     lines = plan_text(make(Source(spark, sf_dir("sf0.001")))).splitlines()
