@@ -24,7 +24,7 @@ from kontora.plans.facts import conform_fact, incremental_fact_rows, period_flow
 from kontora.runtime import default_warehouse, release_copies, stage
 from kontora.sources.reader import Source
 from kontora.sources.schemas import FACT_ACCOUNT_DETAILS, MONEY
-from kontora.sources.store import TableStore, bucket
+from kontora.sources.store import TableStore, bucket, dealt_to_buckets
 
 DAILY_SNAPSHOT = "fact.DailyAccountSnapshot"
 FIRST_SNAPSHOT = "fact.FirstDailyAccountSnapshot"
@@ -36,14 +36,14 @@ SNAPSHOT_COLUMNS = ["AccountID", "DateKey", "CurrentBalance", *FACT_MEASURE_COLU
 # ---- daily snapshot -------------------------------------------------------------------------
 
 def daily_measures(ledger: DataFrame, account: DataFrame, location: DataFrame,
-                   location_type: DataFrame) -> DataFrame:
+                   location_type: DataFrame, to_buckets: bool = False) -> DataFrame:
     """Per source account and active calendar day: balance and the six flow measures.
 
     Each transaction ID counts once; rows without a known location still
     count as ordinary flows.
     """
     ids = account.select(F.col("ID").alias("AccountID"))
-    return period_measures(ledger, ids, location, location_type, F.col("TransactionDate"), once=True)
+    return period_measures(ledger, ids, location, location_type, F.col("TransactionDate"), once=True, to_buckets=to_buckets)
 
 
 def version_key(rows: DataFrame, history: DataFrame, date_col: str = "DateKey") -> DataFrame:
@@ -138,7 +138,7 @@ def restated(snapshot: DataFrame, old_rows: DataFrame, new_rows: DataFrame, acco
     moved = F.col("InflowTransactionsQuantity") + F.col("OutflowTransactionsQuantity") > 0
     known = account.select(F.col("ID").alias("AccountID"), F.lit(True).alias("_known")).distinct()
     # An account has at most a few rows for each day, so one shuffle by account serves all that follows.
-    rows = (dealt(stored.unionByName(new).unionByName(opening), "AccountID")
+    rows = (dealt_to_buckets(stored.unionByName(new).unionByName(opening), "AccountID")
             .join(known, "AccountID", "left").where(F.col("_was") | F.col("_known")))
     days = rows.groupBy("AccountID", "DateKey").agg(
         F.max("_stored").alias("_stored"), F.sum("_net").alias("_net"), F.max("_was").alias("was_there"),
@@ -174,7 +174,7 @@ def restate_stored(tx, table: str, old_rows: DataFrame, new_rows: DataFrame, acc
     def merge(snapshot: DataFrame) -> DataFrame:
         return restate(snapshot, old_rows, new_rows, account, source.location_table, source.location_type)
 
-    tx.replace_touched(table, known, merge, sort_within=["AccountID", "DateKey"])
+    tx.replace_touched(table, known, merge, sort_within=["AccountID", "DateKey"], gathered=True)
 
 
 def _instant(micros: int) -> Column:
@@ -193,9 +193,9 @@ def take_late_rows(source: Source, store: TableStore, first_before: int) -> None
     rows = source.ledger
     if store.property(RECORDED_BEFORE) is None:
         first = daily_measures(rows.where(F.col("RecordedAt") < _instant(first_before)), source.account,
-                               source.location_table, source.location_type)
+                               source.location_table, source.location_type, to_buckets=True)
         with store.transaction() as tx:
-            tx.replace(DAILY_SNAPSHOT, first, sort_within=["AccountID", "DateKey"], split_by=bucket("AccountID"))
+            tx.replace(DAILY_SNAPSHOT, first, sort_within=["AccountID", "DateKey"], split_by=bucket("AccountID"), gathered=True)
             tx.tables[FIRST_SNAPSHOT] = tx.tables[DAILY_SNAPSHOT]  # the same files; later changes write new ones
             tx.set_property(RECORDED_BEFORE, str(first_before))
     since = int(store.property(RECORDED_BEFORE))

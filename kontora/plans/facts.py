@@ -26,6 +26,7 @@ from kontora.runtime import stage
 from kontora.sources.schemas import (
     DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, FACT_ACCOUNT_DETAILS, FACT_FOREIGN_KEYS,
 )
+from kontora.sources.store import dealt_to_buckets
 
 KEY_COLUMNS = ["CustomerKey", "CurrencyKey", "EmployeeKey", "AccountKey"]
 
@@ -48,16 +49,19 @@ def period_flows(ledger: DataFrame, location: DataFrame, location_type: DataFram
 
 def period_measures(ledger: DataFrame, account_ids: DataFrame, location: DataFrame,
                     location_type: DataFrame, period: Column, start: _dt.date = CALENDAR_START,
-                    end: _dt.date = CALENDAR_END, once: bool = False) -> DataFrame:
+                    end: _dt.date = CALENDAR_END, once: bool = False, to_buckets: bool = False) -> DataFrame:
     """Closing balance and the six flow measures per account and active period.
 
     ``period`` maps TransactionDate to the period's DateKey (the day itself, or
     the month's last day). Returns AccountID, DateKey, CurrentBalance and the
     measures for accounts in ``account_ids`` (a one-column ``AccountID`` frame)
     and periods whose DateKey lies in [start, end]. Every ledger row given
-    counts, or each transaction ID once if ``once`` is set.
+    counts, or each transaction ID once if ``once`` is set. With ``to_buckets``, the rows come
+    dealt to the folders of a table that is split by ``bucket("AccountID")``.
     """
     per_period = period_flows(ledger, location, location_type, period, once)
+    if to_buckets:
+        per_period = dealt_to_buckets(per_period, "AccountID")
     balanced = running_sum(per_period, ["AccountID"], "DateKey", "_net", "CurrentBalance")
     in_calendar = balanced.where(F.col("DateKey").between(F.lit(start), F.lit(end)))
     return (in_calendar.join(account_ids, "AccountID", "left_semi")

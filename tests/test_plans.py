@@ -10,6 +10,7 @@ from kontora.operators import checks
 from kontora.operators.ledger import distinct_transactions
 from kontora.plans import audits, daily, dimensions, facts, load_control, reports
 from kontora.sources.reader import Source
+from kontora.sources.store import bucket
 from tests.conftest import sf_dir
 
 
@@ -79,6 +80,16 @@ def test_unique_keys_are_dealt_before_they_are_counted(spark):
     assert "REPARTITION_BY_NUM" in below[0]
 
 
+def test_snapshot_rows_arrive_in_the_tasks_that_write_their_folders(spark):
+    src = Source(spark, sf_dir("sf0.001"))
+    tables = src.account, src.location_table, src.location_type
+    late = F.col("RecordedAt") >= "2024-07-01"
+    first = daily.daily_measures(src.ledger.where(~late), *tables, to_buckets=True)
+    for rows in (first, daily.restate(first, src.ledger.where(~late), src.ledger.where(late), *tables)):
+        folders = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct(F.expr(bucket("AccountID"))).alias("n"))
+        assert {row.n for row in folders.collect()} == {1}
+
+
 def test_top_k_limits_each_task_before_the_shuffle(spark):
     df = reports.top_outflow_accounts_per_month(spark, sf_dir("sf0.01"))
     df.collect()
